@@ -1,0 +1,21 @@
+"""Replaying history through a streaming job, to see what it would have done as the files came in."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterhouse.streaming.jobs import StreamJob, read_arrivals
+from meterhouse.summaries import distinct_labels
+
+
+def replay_in_file_order(job: StreamJob, published: DataFrame, inbox: str, deliveries: int) -> None:
+    """Deliver the published trips to the ``inbox`` folder in file order, restarting ``job`` each time."""
+    names = distinct_labels(published, "file_name")
+    files_per_delivery = max(math.ceil(len(names) / deliveries), 1)
+    for first in range(0, len(names), files_per_delivery):
+        delivery = names[first : first + files_per_delivery]
+        published.where(F.col("file_name").between(delivery[0], delivery[-1])).write.mode("append").parquet(inbox)
+        job.catch_up(read_arrivals(published.sparkSession, inbox, job.input_schema))
