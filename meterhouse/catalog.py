@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from meterhouse.errors import LoadError
-from meterhouse.operators.dimensional import DIMENSIONS
 from meterhouse.sources.storage import StoragePath
 from meterhouse.warehouse import Warehouse
 
@@ -20,49 +21,52 @@ def qualified_name(warehouse: Warehouse, layer: str, name: str) -> str:
     return f"{database_name(warehouse, layer)}.{_identifier(name)}"
 
 
-def register_view(warehouse: Warehouse, layer: str, name: str, query: str) -> None:
-    """Store a SQL query as a view."""
-    warehouse.spark.sql(f"CREATE VIEW {_vacate(warehouse, layer, name)} AS {query}")
+def store_view(warehouse: Warehouse, layer: str, name: str, query: str) -> None:
+    """Store a SQL query as a view. A query that Spark cannot resolve leaves the old entry in place."""
+    spark, qualified = warehouse.spark, qualified_name(warehouse, layer, name)
+    if _replaceable_entry(warehouse, layer, name) == "TABLE":
+        spark.sql(f"DESCRIBE QUERY {query}")
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
 
 
-def register_table(warehouse: Warehouse, layer: str, name: str) -> None:
-    """Register an unpartitioned table as external, so that the catalog never owns its files."""
-    location = _location(warehouse, layer, name)
-    warehouse.spark.catalog.createTable(_vacate(warehouse, layer, name), location, "parquet")
+def store_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame) -> None:
+    """Replace a table, and register it as external so that the catalog never owns its files."""
+    spark, qualified = warehouse.spark, qualified_name(warehouse, layer, name)
+    entry = _replaceable_entry(warehouse, layer, name)
+    warehouse.table(layer, name).replace(rows)
+    if entry:
+        spark.sql(f"DROP {entry} {qualified}")
+    spark.catalog.createTable(qualified, _location(warehouse, layer, name), "parquet", rows.schema.toNullable())
 
 
-def register_sources(warehouse: Warehouse) -> list[str]:
-    """Register the raw and clean tables that have files, and return their names.
+def register_stored_tables(warehouse: Warehouse) -> None:
+    """Give every stored table that has files, and no name in the catalog yet, the name ``layer.table``.
 
-    They are views over their folders, which show every later load without a partition repair.
+    They become views over their folders, which show every later load without a partition repair.
     """
-    folders = {
-        ("raw", "trips"): warehouse.raw_trips.path,
-        ("raw", "zones"): warehouse.raw_zones.path,
-        ("clean", "fact_trips"): warehouse.fact_trips.path,
-        **{("clean", each.table): f"{warehouse.dimensions.path}/{each.table}" for each in DIMENSIONS},
-    }
-    registered = []
-    for (layer, name), path in folders.items():
-        folder = StoragePath.of(warehouse.spark, path)
-        if folder.children():
-            register_view(warehouse, layer, name, f"SELECT * FROM parquet.{_identifier(str(folder))}")
-            registered.append(f"{warehouse.catalog_prefix}{layer}.{name}")
-    return registered
-
-
-def _vacate(warehouse: Warehouse, layer: str, name: str) -> str:
-    """Create the layer's database if need be, and free the name in it."""
     spark = warehouse.spark
+    dimensions = StoragePath.of(spark, warehouse.dimensions.path)
+    parents = [(layer, StoragePath.of(spark, warehouse.path(layer))) for layer in LAYERS] + [("clean", dimensions)]
+    for layer, parent in parents:
+        for name in parent.children():
+            folder = parent / name
+            is_table = str(folder) != str(dimensions) and folder.children()
+            if is_table and not spark.catalog.tableExists(qualified_name(warehouse, layer, name)):
+                store_view(warehouse, layer, name, f"SELECT * FROM parquet.{_identifier(str(folder))}")
+
+
+def _replaceable_entry(warehouse: Warehouse, layer: str, name: str) -> str | None:
+    """Whether the name is taken by a TABLE or a VIEW. Creates the layer's database on first use."""
+    spark, qualified = warehouse.spark, qualified_name(warehouse, layer, name)
     location = _location(warehouse, layer).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database_name(warehouse, layer)} LOCATION '{location}'")
-    qualified = qualified_name(warehouse, layer, name)
-    if spark.catalog.tableExists(qualified):
-        kind = spark.catalog.getTable(qualified).tableType
-        if kind == "MANAGED":
-            raise LoadError(f"{qualified} is a managed table; replacing it would delete its files")
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
-    return qualified
+    if not spark.catalog.tableExists(qualified):
+        return None
+    kind = spark.catalog.getTable(qualified).tableType
+    if kind == "MANAGED":
+        raise LoadError(f"{qualified} is a managed table; replacing it would delete its files")
+    return "VIEW" if kind == "VIEW" else "TABLE"
 
 
 def _location(warehouse: Warehouse, *parts: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.columns import conform
 from meterhouse.periods import PERIOD_PATTERN, Period
-from meterhouse.schemas import PERIOD, RAW_TRIPS
+from meterhouse.schemas import PERIOD, PUBLISHED_TRIPS, RAW_TRIPS
 
 
 def add_source_period(frame: DataFrame, period: Period | None = None) -> DataFrame:
@@ -28,6 +28,12 @@ def to_raw_trips(published: DataFrame, period: Period | None = None) -> DataFram
     return conform(add_source_period(published, period).where(F.isnotnull("source_year")), RAW_TRIPS)
 
 
+def to_published_trips(raw: DataFrame) -> DataFrame:
+    """Raw trips in the layout that the reports read: integer codes, and the period as ``file_name``."""
+    labelled = raw.withColumn("file_name", F.format_string("trips_%04d-%02d.parquet", *PERIOD))
+    return conform(labelled, PUBLISHED_TRIPS)
+
+
 def in_periods(periods: Iterable[Period]) -> Column:
     """Whether a row belongs to one of the periods, in a form that prunes partitions and row groups."""
     clauses = [

@@ -15,6 +15,7 @@ from meterhouse.quality.audits import raw_quality_report
 from meterhouse.quality.reconciliation import reconcile_files_with_raw
 from meterhouse.schemas import PERIOD, PUBLISHED_TRIP_VALUES, RAW_TRIPS, layout
 from meterhouse.sources.monthly_files import MonthlyFiles
+from meterhouse.sources.tables import scan_parquet
 from meterhouse.summaries import report, small_frame
 from meterhouse.warehouse import Warehouse
 
@@ -100,9 +101,9 @@ def inspect_months(spark: SparkSession, template: str, periods: Iterable[Period]
     )
 
 
-def append_month(warehouse: Warehouse, published: DataFrame, period: Period) -> None:
+def append_month(warehouse: Warehouse, path: str, period: Period) -> None:
     """Append a file's trips to the raw table under ``period``, whatever is stored for it already."""
-    warehouse.raw_trips.append(to_raw_trips(published, period))
+    warehouse.raw_trips.append(to_raw_trips(scan_parquet(warehouse.spark, path), period))
 
 
 def merge_reissued_months(

@@ -9,7 +9,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.catalog import LAYERS, database_name, qualified_name, register_table, register_view
+from meterhouse.catalog import LAYERS, database_name, qualified_name, store_table, store_view
 from meterhouse.operators.cleaning import filter_not_null
 from meterhouse.operators.columns import union_all
 from meterhouse.operators.staging import join_trip_zones, stage_trips, stage_zones
@@ -45,6 +45,7 @@ class Model:
 STAGED_TRIPS = Model("bronze", "staged_trips")
 STAGED_ZONES = Model("bronze", "staged_zones")
 TRIPS_WITH_ZONES = Model("silver", "trips_with_zones", own_kind="table")
+TRIP_MODELS = (STAGED_TRIPS, STAGED_ZONES, TRIPS_WITH_ZONES)
 
 
 class BuiltModels(NamedTuple):
@@ -65,10 +66,9 @@ def materialize_model(warehouse: Warehouse, model: Model, definition: DataFrame
             definition = definition.replace(f"{{{layer}}}", database_name(warehouse, layer))
     if model.kind == "table":
         rows = warehouse.spark.sql(definition) if isinstance(definition, str) else definition
-        warehouse.table(model.layer, model.name).replace(rows)
-        register_table(warehouse, model.layer, model.name)
+        store_table(warehouse, model.layer, model.name, rows)
     elif isinstance(definition, str):
-        register_view(warehouse, model.layer, model.name, definition)
+        store_view(warehouse, model.layer, model.name, definition)
     else:
         raise ValueError(f"the view {model.name} needs a SQL definition; a DataFrame can only be a table")
     return read_model(warehouse, model)

@@ -34,7 +34,7 @@ def append_month_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the newest file, in its newer layout, to the stored raw table, and return that table."""
     sandbox = Sandbox(spark, data_dir)
     sandbox.restore_raw_trips()
-    ingestion.append_month(sandbox.warehouse, sandbox.read("latest_trips"), LATEST_PERIOD)
+    ingestion.append_month(sandbox.warehouse, sandbox.path("latest_trips"), LATEST_PERIOD)
     return sandbox.warehouse.raw_trips.read()
 
 

@@ -25,7 +25,14 @@ def all_queries() -> dict[str, Query]:
 
 
 def equivalent_sql(query: Query) -> str | None:
-    """The DuckDB SQL that states the query's result, if its package's ``sql`` folder has one."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    """The DuckDB SQL that states the query's result, if its package has it."""
+    return read_sql(query.__module__.rpartition(".")[0], query.__name__)
+
+
+def read_sql(package: str, name: str) -> str | None:
+    """``sql/<name>.sql`` of a package as a complete statement over the tables of a snapshot."""
+    file = resources.files(package) / "sql" / f"{name}.sql"
+    if not file.is_file():
+        return None
+    shared_views = (resources.files("meterhouse") / "shared_views.sql").read_text(encoding="utf-8")
+    return f"WITH\n{shared_views}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"

@@ -94,6 +94,8 @@ PUBLISHED_TRIP_VALUES = layout(
     **{field.name.lower(): field.dataType for field in TRIP_FILES if field.name.lower() in TRIP_COLUMNS}
 )
 
+PUBLISHED_TRIPS = layout(PUBLISHED_TRIP_VALUES, file_name=StringType())
+
 PERIOD_VALUES = layout(source_year=IntegerType(), source_month=IntegerType())
 
 RAW_TRIPS = layout(RAW_TRIP_VALUES, PERIOD_VALUES)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +36,20 @@ _SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
 }
 
-_TIMESTAMP_AS_TEXT = "CAST({0} AS VARCHAR(32))"
 
-# Derby's own cast goes through the JVM's time zone, so the text is assembled from the stored fields.
-_DERBY_TIMESTAMP_AS_TEXT = (
-    "CAST(DATE({0}) AS CHAR(10)) || ' ' || CAST(TIME({0}) AS CHAR(8)) || SUBSTR(CAST({0} AS VARCHAR(32)), 20)"
+class _TimestampSql(NamedTuple):
+    """SQL templates that turn text into a timestamp and back, with no time zone involved."""
+
+    parse: str
+    show: str
+
+
+_STANDARD_TIMESTAMPS = _TimestampSql("CAST({0} AS TIMESTAMP)", "CAST({0} AS VARCHAR(32))")
+
+# Derby's casts go through the JVM's time zone, whereas its date and time functions do not.
+_DERBY_TIMESTAMPS = _TimestampSql(
+    "TIMESTAMP({0})",
+    "CAST(DATE({0}) AS CHAR(10)) || ' ' || CAST(TIME({0}) AS CHAR(8)) || SUBSTR(CAST({0} AS VARCHAR(32)), 20)",
 )
 
 
@@ -93,7 +102,7 @@ def export_table(
     """
     spark = frame.sparkSession
     definition = ", ".join(f"{_quoted(column)} {_sql_type(column.dataType)}" for column in frame.schema)
-    restored = ", ".join(_restored_from_staging(column) for column in frame.schema)
+    restored = ", ".join(_restored_from_staging(column, target) for column in frame.schema)
     times_as_text = {
         column.name: F.coalesce(named(column.name).cast("string"), F.lit(""))
         for column in frame.schema
@@ -131,9 +140,8 @@ def scan_table(
 
     Every row must meet exactly one predicate.
     """
-    as_text = _DERBY_TIMESTAMP_AS_TEXT if source.url.startswith("jdbc:derby:") else _TIMESTAMP_AS_TEXT
     columns = ", ".join(
-        f"{as_text.format(_quoted(column))} AS {_quoted(column)}"
+        f"{_timestamp_sql(source).show.format(_quoted(column))} AS {_quoted(column)}"
         if isinstance(column.dataType, TimestampNTZType)
         else _quoted(column)
         for column in schema
@@ -194,11 +202,14 @@ def _connect(spark: SparkSession, table: JdbcTable) -> Iterator[_Database]:
         connection.close()
 
 
-def _restored_from_staging(column: StructField) -> str:
-    value = _quoted(column)
+def _timestamp_sql(table: JdbcTable) -> _TimestampSql:
+    return _DERBY_TIMESTAMPS if table.url.startswith("jdbc:derby:") else _STANDARD_TIMESTAMPS
+
+
+def _restored_from_staging(column: StructField, table: JdbcTable) -> str:
     if isinstance(column.dataType, TimestampNTZType):
-        value = f"NULLIF({value}, '')"
-    return f"CAST({value} AS {_sql_type(column.dataType)})"
+        return _timestamp_sql(table).parse.format(f"NULLIF({_quoted(column)}, '')")
+    return f"CAST({_quoted(column)} AS {_sql_type(column.dataType)})"
 
 
 def _sql_type(kind: DataType) -> str:
