@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from meterhouse.errors import LoadError
 from meterhouse.sources.storage import StoragePath
 from meterhouse.warehouse import Warehouse
 
-LAYERS = ("raw", "clean", "bronze", "silver", "gold")
+MODEL_LAYERS = ("bronze", "silver", "gold")
+LAYERS = ("raw", "clean", *MODEL_LAYERS)
 
 
 def database_name(warehouse: Warehouse, layer: str) -> str:
@@ -41,19 +43,31 @@ def store_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame) ->
 
 
 def register_stored_tables(warehouse: Warehouse) -> None:
-    """Give every stored table that has files, and no name in the catalog yet, the name ``layer.table``.
+    """Make every stored table readable as ``layer.table``. Models that have a name already keep it.
 
-    They become views over their folders, which show every later load without a partition repair.
+    The entries are views over the tables' folders, so they show later loads without a partition
+    repair. Only a table that has no files yet has to be registered again after its first load.
     """
     spark = warehouse.spark
     dimensions = StoragePath.of(spark, warehouse.dimensions.path)
     parents = [(layer, StoragePath.of(spark, warehouse.path(layer))) for layer in LAYERS] + [("clean", dimensions)]
     for layer, parent in parents:
         for name in parent.children():
-            folder = parent / name
-            is_table = str(folder) != str(dimensions) and folder.children()
-            if is_table and not spark.catalog.tableExists(qualified_name(warehouse, layer, name)):
-                store_view(warehouse, layer, name, f"SELECT * FROM parquet.{_identifier(str(folder))}")
+            is_named_model = layer in MODEL_LAYERS and spark.catalog.tableExists(qualified_name(warehouse, layer, name))
+            if not is_named_model and str(parent / name) != str(dimensions):
+                _register_folder(warehouse, layer, parent / name)
+
+
+def _register_folder(warehouse: Warehouse, layer: str, folder: StoragePath) -> None:
+    try:
+        store_view(warehouse, layer, folder.name, f"SELECT * FROM parquet.{_identifier(str(folder))}")
+    except AnalysisException as error:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(error):
+            raise
+        declared = {table.path: table.schema for table in (warehouse.raw_trips, warehouse.fact_trips)}
+        if schema := declared.get(warehouse.path(layer, folder.name)):
+            nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+            store_view(warehouse, layer, folder.name, f"SELECT {nulls} LIMIT 0")
 
 
 def _replaceable_entry(warehouse: Warehouse, layer: str, name: str) -> str | None:

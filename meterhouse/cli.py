@@ -73,8 +73,7 @@ def _ingest(args: Namespace) -> DataFrame:
 def _merge(args: Namespace) -> DataFrame:
     """Replace the raw months whose files now have other contents."""
     warehouse = _warehouse(args)
-    files = MonthlyFiles(warehouse.spark, args.template, _periods(args))
-    return files.process(lambda incoming: ingestion.merge_reissued_months(warehouse, incoming))
+    return ingestion.merge_reissued_months(warehouse, MonthlyFiles(warehouse.spark, args.template, _periods(args)))
 
 
 def _append(args: Namespace) -> DataFrame:
@@ -94,6 +93,11 @@ def _rebuild(args: Namespace) -> DataFrame:
     return star_schema.rebuild_fact_months(_warehouse(args), args.periods, limits=_limits(args))
 
 
+def _repair(args: Namespace) -> DataFrame:
+    """Rebuild the fact months whose row counts disagree with the raw table."""
+    return star_schema.repair_fact_months(_warehouse(args), limits=_limits(args))
+
+
 def _backfill(args: Namespace) -> DataFrame:
     """Ingest the monthly files, then load the star schema."""
     return star_schema.backfill(
@@ -221,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     append.add_argument("period", type=Period.parse, help="YYYY-MM")
     command(_star, warehouse, limits, years)
     command(_rebuild, warehouse, limits).add_argument("periods", type=Period.parse, nargs="+", help="YYYY-MM")
+    command(_repair, warehouse, limits)
     command(_backfill, warehouse, files, limits, years)
     command(_reconcile, warehouse, limits)
     command(_quarantine, warehouse, limits)

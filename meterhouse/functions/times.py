@@ -14,8 +14,22 @@ from meterhouse.schemas import DROPOFF, PICKUP
 
 def trip_duration_minutes(start: str = PICKUP, end: str = DROPOFF) -> Column:
     """Fractional minutes from ``start`` to ``end``; negative if the clock ran backwards."""
-    seconds = (F.col(end) - F.col(start)).cast("decimal(18,6)")
-    return seconds.cast("double") / 60
+    elapsed = F.col(end) - F.col(start)
+    # An interval casts to its whole seconds, so a millionfold one casts to its microseconds. That
+    # overflows after 106 days, where the slower decimal cast takes over.
+    microseconds = F.try_multiply(elapsed, F.lit(1_000_000)).cast("bigint")
+    return F.coalesce(microseconds / 60_000_000, elapsed.cast("decimal(18,6)").cast("double") / 60)
+
+
+def lasts_between(min_minutes: float, max_minutes: float, start: str = PICKUP, end: str = DROPOFF) -> Column:
+    """Whether the duration lies within inclusive limits; null if a time is.
+
+    A filter evaluates an expression as often as it occurs. Measuring the distance from the middle of
+    the range needs the costly subtraction of times once, where ``between`` would need it twice.
+    """
+    middle = F.make_dt_interval(secs=F.lit((max_minutes + min_minutes) * 30))
+    reach = F.make_dt_interval(secs=F.lit((max_minutes - min_minutes) * 30))
+    return F.abs(F.col(end) - F.col(start) - middle) <= reach
 
 
 def calendar_date(time: str = PICKUP) -> Column:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterhouse.functions.times import trip_duration_minutes
+from meterhouse.functions.times import lasts_between
 from meterhouse.schemas import DROPOFF, PICKUP
 
 
@@ -55,7 +55,7 @@ def _requirements(limits: TripLimits) -> dict[str, Column]:
         "total": _positive_up_to("total_amount", limits.max_total),
         "passengers": F.col("passenger_count").between(limits.min_passengers, limits.max_passengers),
         "timestamps": F.isnotnull(PICKUP) & F.isnotnull(DROPOFF),
-        "duration": trip_duration_minutes().between(limits.min_minutes, limits.max_minutes),
+        "duration": lasts_between(limits.min_minutes, limits.max_minutes),
     }
 
 

@@ -13,14 +13,19 @@ from meterhouse.periods import PERIOD_PATTERN, Period
 from meterhouse.schemas import PERIOD, PUBLISHED_TRIPS, RAW_TRIPS
 
 
+def file_month_label() -> Column:
+    """The ``YYYY-MM`` in a row's ``file_name``; empty if there is none."""
+    return F.regexp_extract("file_name", PERIOD_PATTERN, 0)
+
+
 def add_source_period(frame: DataFrame, period: Period | None = None) -> DataFrame:
     """Stamp every row with ``period``, or else with the ``YYYY-MM`` in its ``file_name`` (null if none)."""
     if period:
-        values = F.lit(period.year), F.lit(period.month)
-    else:
-        label = F.regexp_extract("file_name", PERIOD_PATTERN, 0)
-        values = label.substr(1, 4).try_cast("int"), label.substr(6, 2).try_cast("int")
-    return frame.withColumns(dict(zip(PERIOD, values)))
+        return frame.withColumns(dict(zip(PERIOD, map(F.lit, period))))
+    # Exploding keeps the optimizer from copying the pattern match into every filter on the period.
+    first_day = F.explode(F.array(file_month_label().try_cast("date")))
+    stamped = frame.withColumn("_first_day", first_day)
+    return stamped.withColumns(dict(zip(PERIOD, (F.year("_first_day"), F.month("_first_day"))))).drop("_first_day")
 
 
 def to_raw_trips(published: DataFrame, period: Period | None = None) -> DataFrame:
@@ -53,6 +58,11 @@ def count_by_period(frame: DataFrame) -> dict[Period, int]:
     return {Period(year, month): rows for year, month, rows in frame.groupBy(*PERIOD).count().collect()}
 
 
+def count_by_file(published: DataFrame) -> DataFrame:
+    """The ``file_name``, row ``count`` and period of every file whose name has a period."""
+    return add_source_period(published.groupBy("file_name").count()).where(F.isnotnull("source_year"))
+
+
 def missing_periods(source: DataFrame, target: DataFrame) -> DataFrame:
     """The periods that ``source`` has rows for and ``target`` has none for, ascending."""
     present = target.select(*PERIOD).distinct()

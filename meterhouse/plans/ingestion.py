@@ -14,7 +14,7 @@ from meterhouse.periods import ALL_MONTHS, ROWS_PER_LOAD, Period, load_batches,
 from meterhouse.quality.audits import raw_quality_report
 from meterhouse.quality.reconciliation import reconcile_files_with_raw
 from meterhouse.schemas import PERIOD, PUBLISHED_TRIP_VALUES, RAW_TRIPS, layout
-from meterhouse.sources.monthly_files import MonthlyFiles
+from meterhouse.sources.monthly_files import MonthlyFiles, MonthSource
 from meterhouse.sources.tables import scan_parquet
 from meterhouse.summaries import report, small_frame
 from meterhouse.warehouse import Warehouse
@@ -47,7 +47,7 @@ def ingest_months(
     periods = period_range(first_year, end_year, months)
     files = MonthlyFiles(warehouse.spark, template, periods)
     raw = warehouse.raw_trips.create_if_absent()
-    incoming = files.process(count_by_period)
+    incoming = files.row_counts()
     stored = count_by_period(filter_periods(raw.read(), periods))
 
     unfinished = {period: rows for period, rows in incoming.items() if stored.get(period, 0) < rows}
@@ -106,10 +106,8 @@ def append_month(warehouse: Warehouse, path: str, period: Period) -> None:
     warehouse.raw_trips.append(to_raw_trips(scan_parquet(warehouse.spark, path), period))
 
 
-def merge_reissued_months(
-    warehouse: Warehouse, incoming: DataFrame, rows_per_load: int = ROWS_PER_LOAD
-) -> DataFrame:
-    """Make the raw table agree with ``incoming``, in the raw layout, rewriting only months that differ.
+def merge_reissued_months(warehouse: Warehouse, files: MonthSource, rows_per_load: int = ROWS_PER_LOAD) -> DataFrame:
+    """Make the raw table agree with the current files, rewriting only the months that differ.
 
     Unlike :func:`ingest_months`, this compares contents, so it notices a corrected file of the same
     length. Returns each period's ``action``: ``inserted``, ``replaced``, ``unchanged``, or ``retained``
@@ -122,7 +120,7 @@ def merge_reissued_months(
         .when(F.col("identical"), "unchanged")
         .otherwise("replaced")
     )
-    comparison = reconcile_files_with_raw(incoming, raw.read())
+    comparison = reconcile_files_with_raw(files, raw.read())
     months = report("merged month", comparison.select(*PERIOD, action.alias("action"), "file_rows"), sort=True)
     changed = {
         Period(year, month): rows
@@ -130,7 +128,7 @@ def merge_reissued_months(
         if action in ("inserted", "replaced")
     }
     for batch in load_batches(changed, rows_per_load):
-        raw.replace_partitions(filter_periods(incoming, batch))
+        raw.replace_partitions(files.read(batch))
     return months.drop("file_rows")
 
 
@@ -140,9 +138,7 @@ def refile_by_pickup_month(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     Returns how many stored trips of each pickup month came in each period's file, and ``months_late``.
     """
     table = warehouse.table("clean", "trips_by_pickup_month", _REFILED_TRIPS, ["pickup_month"])
-    # Each input file holds a few stragglers of many months. Rebalancing gathers those into whole
-    # files, and splits a crowded month over many tasks.
-    table.replace(raw.withColumn("pickup_month", month_label()).hint("rebalance", "pickup_month"))
+    table.replace(table.gather(raw.withColumn("pickup_month", month_label())))
 
     picked_up = month_start()
     years_late = F.col("source_year").cast("bigint") - F.year(picked_up)

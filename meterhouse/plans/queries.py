@@ -42,7 +42,7 @@ def merge_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current files into the stored raw table; return its rows with their month's action."""
     sandbox = Sandbox(spark, data_dir)
     sandbox.restore_raw_trips()
-    actions = ingestion.merge_reissued_months(sandbox.warehouse, sandbox.incoming_trips())
+    actions = ingestion.merge_reissued_months(sandbox.warehouse, sandbox.monthly_files())
     return sandbox.warehouse.raw_trips.read().join(actions, list(PERIOD)).select(*RAW_TRIPS.names, "action")
 
 
@@ -156,6 +156,13 @@ def rebuild_fact_months(
     )
 
 
+def repair_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and rebuild the stored fact months that disagree with raw; give their rows before and after."""
+    sandbox = Sandbox(spark, data_dir)
+    sandbox.restore_star_schema()
+    return star_schema.repair_fact_months(sandbox.warehouse, sandbox.table("raw_trips"))
+
+
 def backfill_files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the files of 2015 to 2017 to the star schema, and report each month."""
     sandbox = Sandbox(spark, data_dir)

@@ -4,30 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.numeric import nan_to_null, round_to_hundredths
 from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits
 from meterhouse.operators.columns import union_all
-from meterhouse.operators.periods import count_by_period, in_periods
+from meterhouse.operators.periods import in_periods
 from meterhouse.periods import Period
 from meterhouse.schemas import DURATION, PERIOD
-from meterhouse.summaries import small_frame
 
 EXPECTED_YEARS = range(2015, 2026)
 
 
-def monthly_inventory(trips: DataFrame) -> DataFrame:
-    """Each period's ``year``, ``month`` and ``row_count``, ascending, with the grand total in every row."""
-    return inventory_of(trips.sparkSession, count_by_period(trips))
+def monthly_inventory(trips: DataFrame, weight: str | None = None) -> DataFrame:
+    """Each period's ``year``, ``month`` and ``row_count``, ascending, with the grand total in every row.
 
-
-def inventory_of(spark: SparkSession, row_counts: Mapping[Period, int]) -> DataFrame:
-    """The :func:`monthly_inventory` of a table whose periods have been counted already."""
-    total = sum(row_counts.values())
-    rows = [(*period, row_counts[period], total) for period in sorted(row_counts)]
-    return small_frame(spark, rows, "year int, month int, row_count bigint, total_rows bigint")
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    months = trips.groupBy(*PERIOD).agg(F.sum(weight) if weight else F.count("*")).toDF("year", "month", "row_count")
+    return months.withColumn("total_rows", months.select(F.sum("row_count")).scalar()).orderBy("year", "month")
 
 
 def check_inventory(inventory: DataFrame, years: range = EXPECTED_YEARS) -> DataFrame:

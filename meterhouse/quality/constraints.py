@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.labels import PAYMENT_DESCRIPTIONS, VENDOR_NAMES
+from meterhouse.functions.numeric import finite_or_null, is_finite
 from meterhouse.operators.checks import (
     AcceptedValues,
     NotNull,
@@ -20,6 +21,7 @@ from meterhouse.operators.checks import (
 )
 from meterhouse.operators.columns import union_all
 from meterhouse.operators.dimensional import DimensionTables
+from meterhouse.schemas import CHARGES
 
 ACCEPTED_PASSENGER_COUNTS = range(0, 11)
 
@@ -65,6 +67,28 @@ def check_code_values(raw: DataFrame, checks: Sequence[AcceptedValues] = RAW_COD
     return unaccepted_values(raw, checks, F.min(period).alias("first_period"), F.max(period).alias("last_period"))
 
 
+def check_charge_totals(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """For each file and vendor, the trips whose total is not the sum of their charges, and by how much.
+
+    Only trips with a finite fare and total are checked, and an absent charge counts as 0. A positive
+    ``unexplained_amount`` means that more was billed than the charges account for. It has to be run on
+    the published files, because the raw layer does not keep every charge.
+    """
+    charges = [F.zeroifnull(finite_or_null(name)) for name in CHARGES if name in trips.columns]
+    gap = F.col("total_amount") - sum(charges[1:], charges[0])
+    mismatch = F.when(F.abs(gap) > tolerance, gap)
+    return (
+        trips.where(is_finite("fare_amount") & is_finite("total_amount"))
+        .groupBy("file_name", F.col("vendorid").alias("vendor_id"))
+        .agg(
+            F.count("*").alias("checked_rows"),
+            F.count(mismatch).alias("mismatched_rows"),
+            F.zeroifnull(F.sum(mismatch)).alias("unexplained_amount"),
+            F.max(F.abs(mismatch)).alias("largest_gap"),
+        )
+    )
+
+
 def check_trip_model(model: DataFrame, staged_zones: DataFrame) -> DataFrame:
     """The six data tests of a staged or zone-joined trip model, one row each."""
     checks = [

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.numeric import finite_or_null, magnitude_band
 from meterhouse.functions.times import calendar_date
-from meterhouse.operators.columns import named, nans_to_nulls, stack_measures
+from meterhouse.operators.columns import named, nans_to_nulls, normalize_column_names, stack_measures
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.ordering import running_totals
 from meterhouse.summaries import small_frame
@@ -38,6 +38,31 @@ def profile_table(frame: DataFrame) -> DataFrame:
     return nans_to_nulls(frame).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def compare_layouts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How a new delivery's columns differ from the old ones, matched by normalised name.
+
+    ``change`` is the first that applies of ``added``, ``removed``, ``retyped``, ``respelled`` and
+    ``unchanged``. The shares of missing values show a column that is still there but no longer filled.
+    """
+
+    def describe(frame: DataFrame, side: str) -> DataFrame:
+        return profile_table(normalize_column_names(frame)).select(
+            "column_name",
+            F.element_at(F.lit(frame.columns), F.col("column_position")).alias(f"{side}_spelling"),
+            F.col("data_type").alias(f"{side}_type"),
+            F.try_divide("missing_rows", "total_rows").alias(f"{side}_missing_share"),
+        )
+
+    change = (
+        F.when(F.isnull("old_type"), "added")
+        .when(F.isnull("new_type"), "removed")
+        .when(F.col("old_type") != F.col("new_type"), "retyped")
+        .when(F.col("old_spelling") != F.col("new_spelling"), "respelled")
+        .otherwise("unchanged")
+    )
+    return describe(old, "old").join(describe(new, "new"), "column_name", "full").withColumn("change", change)
+
+
 def profile_numbers(frame: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Completeness, exact distinct count, range, mean and spread of each column within each group.
 

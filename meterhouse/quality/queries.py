@@ -39,6 +39,11 @@ def profile_trip_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_table(Snapshot(spark, data_dir).read("latest_trips"))
 
 
+def compare_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that the newest file adds, drops, retypes, respells or stops filling."""
+    return profiling.compare_layouts(*map(Snapshot(spark, data_dir).read_as_stored, ("trip_files", "latest_trips")))
+
+
 def monthly_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw table's months with their row counts and the grand total."""
     return audits.monthly_inventory(Snapshot(spark, data_dir).read("raw_trips"))
@@ -47,9 +52,11 @@ def monthly_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the raw table and the waiting files have months and rows, all in the expected years."""
     snapshot = Snapshot(spark, data_dir)
-    sources = {"raw": snapshot.read("raw_trips"), "files": snapshot.incoming_trips()}
-    checks = {name: audits.check_inventory(audits.monthly_inventory(trips)) for name, trips in sources.items()}
-    return union_labelled(checks, "source")
+    inventories = {
+        "raw": audits.monthly_inventory(snapshot.read("raw_trips")),
+        "files": audits.monthly_inventory(periods.count_by_file(snapshot.trips()), weight="count"),
+    }
+    return union_labelled({name: audits.check_inventory(each) for name, each in inventories.items()}, "source")
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +111,11 @@ def check_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_code_values(Snapshot(spark, data_dir).read("raw_trips"))
 
 
+def check_charge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each file and vendor, the trips whose charges do not add up to their total."""
+    return constraints.check_charge_totals(Snapshot(spark, data_dir).trips())
+
+
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw trips by the cleaning rules; return the rejected ones with the rules they broke."""
     sandbox = Sandbox(spark, data_dir)
@@ -125,10 +137,15 @@ def match_fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.match_fare_reversals(Snapshot(spark, data_dir).trips())
 
 
+def overstated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge each month's reported revenue to what is left without copies and reversed charges."""
+    return duplicates.overstated_revenue(Snapshot(spark, data_dir).trips())
+
+
 def reconcile_files_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each raw month with its file row by row, to expose lost, doubled and outdated rows."""
     snapshot = Snapshot(spark, data_dir)
-    return reconciliation.reconcile_files_with_raw(snapshot.incoming_trips(), snapshot.read("raw_trips"))
+    return reconciliation.reconcile_files_with_raw(snapshot.monthly_files(), snapshot.read("raw_trips"))
 
 
 def reconcile_raw_with_fact(spark: SparkSession, data_dir: str) -> DataFrame:

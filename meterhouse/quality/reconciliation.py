@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,20 +9,19 @@ from meterhouse.functions.numeric import nan_to_null
 from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits, is_valid_trip
 from meterhouse.operators.columns import nans_to_nulls
 from meterhouse.operators.periods import count_by_period, filter_periods
-from meterhouse.periods import Period
 from meterhouse.schemas import PERIOD, RAW_TRIPS, RAW_ZONES
+from meterhouse.sources.monthly_files import MonthSource
 from meterhouse.summaries import small_frame
 
 
-def matched_rows(incoming: DataFrame, stored: DataFrame, periods: Collection[Period]) -> DataFrame:
-    """For each of ``periods``, how many raw-layout rows the two sides share, copies matching one for one.
+def matched_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each period, how many raw-layout rows the two sides share, copies matching one for one.
 
     Both sides are counted in one aggregation, so copies collapse before the only large shuffle.
     """
-    both = _side_by_side(filter_periods(stored, periods), filter_periods(incoming, periods))
     shared = F.least(F.count_if("is_new"), F.count_if(~F.col("is_new")))
     return (
-        nans_to_nulls(both)
+        nans_to_nulls(_side_by_side(stored, incoming))
         .groupBy(*RAW_TRIPS.names)
         .agg(shared.alias("shared"))
         .groupBy(*PERIOD)
@@ -32,12 +29,14 @@ def matched_rows(incoming: DataFrame, stored: DataFrame, periods: Collection[Per
     )
 
 
-def reconcile_files_with_raw(incoming: DataFrame, raw: DataFrame) -> DataFrame:
-    """For each period, the rows that the files (in the raw layout) and the raw table share or lack.
+def reconcile_files_with_raw(files: MonthSource, raw: DataFrame) -> DataFrame:
+    """For each period, the rows that the files and the raw table share or lack.
 
     Only periods that both sides hold are compared row by row; the others are merely counted.
     """
-    file_rows, raw_rows = count_by_period(incoming), count_by_period(raw)
+    file_rows, raw_rows = files.row_counts(), count_by_period(raw)
+    on_both_sides = file_rows.keys() & raw_rows
+    matches = matched_rows(files.read(on_both_sides), filter_periods(raw, on_both_sides))
     sizes = small_frame(
         raw.sparkSession,
         [(*period, file_rows.get(period, 0), raw_rows.get(period, 0)) for period in sorted(file_rows | raw_rows)],
@@ -45,7 +44,7 @@ def reconcile_files_with_raw(incoming: DataFrame, raw: DataFrame) -> DataFrame:
     )
     matched = F.zeroifnull("matched_rows")
     only_in_file, only_in_raw = F.col("file_rows") - matched, F.col("raw_rows") - matched
-    return sizes.join(matched_rows(incoming, raw, file_rows.keys() & raw_rows), list(PERIOD), "left").withColumns(
+    return sizes.join(matches, list(PERIOD), "left").withColumns(
         {
             "matched_rows": matched,
             "only_in_file": only_in_file,

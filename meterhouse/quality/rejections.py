@@ -29,8 +29,7 @@ def quarantine_invalid_trips(warehouse: Warehouse, raw: DataFrame, limits: TripL
     quarantined = warehouse.table("clean", "quarantined_trips", QUARANTINED_TRIPS, PERIOD)
     valid = is_valid_trip(limits)
     accepted.replace(raw.where(valid))
-    # Every input file has a few rejects; gathering them by period avoids as many tiny files.
-    quarantined.replace(with_failed_rules(raw.where(~valid.eqNullSafe(True)), limits).hint("rebalance", *PERIOD))
+    quarantined.replace(quarantined.gather(with_failed_rules(raw.where(~valid.eqNullSafe(True)), limits)))
     return TripSplit(accepted.read(), quarantined.read().select(*QUARANTINED_TRIPS.names))
 
 

@@ -39,6 +39,19 @@ TRIP_MEASURES = (
     "total_amount",
 )
 
+# What makes up a trip's total. Older files lack the later ones.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "cbd_congestion_fee",
+)
+
 
 def layout(*bases: StructType, **columns: DataType) -> StructType:
     """A schema with the columns of ``bases``, followed by further nullable columns in the order given."""

@@ -12,6 +12,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key in a shuffle join even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,19 +7,19 @@ rehearsed on real data without touching it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterhouse.operators.cleaning import filter_valid_trips
 from meterhouse.operators.columns import normalize_column_names
 from meterhouse.operators.dimensional import DIMENSIONS, Dimension
-from meterhouse.operators.periods import to_raw_trips
-from meterhouse.periods import PERIOD_PATTERN, Period
-from meterhouse.schemas import FACT_TRIPS, PERIOD, RAW_TRIPS, RAW_ZONES, TRIP_FILES
+from meterhouse.operators.periods import file_month_label
+from meterhouse.periods import Period
+from meterhouse.schemas import FACT_TRIPS, RAW_TRIPS, RAW_ZONES, TRIP_FILES
 from meterhouse.scratch import scratch_folder
 from meterhouse.session import runs_on_one_machine
 from meterhouse.sources.csv_files import export_csv
 from meterhouse.sources.jdbc import URL_SETTING, JdbcTable
-from meterhouse.sources.tables import Table, scan_parquet
+from meterhouse.sources.monthly_files import BundledFiles
+from meterhouse.sources.tables import ROWS_PER_FILE, Table, scan_parquet
 from meterhouse.warehouse import Warehouse
 
 # The period of the file held as ``latest_trips``.
@@ -64,9 +64,9 @@ class Snapshot:
         """The rows of the published files, with lower-case column names."""
         return normalize_column_names(self.read("trip_files"))
 
-    def incoming_trips(self) -> DataFrame:
-        """The published trips as the raw table would store them."""
-        return to_raw_trips(self.read("trip_files"))
+    def monthly_files(self) -> BundledFiles:
+        """The published files, to be counted and read by month."""
+        return BundledFiles(self.read("trip_files"))
 
     def valid_trips(self) -> DataFrame:
         """The published trips that meet the cleaning rules, with their duration."""
@@ -99,7 +99,7 @@ class Sandbox(Snapshot):
 
     def restore_raw_trips(self) -> None:
         """Copy the snapshot's raw trips into the warehouse."""
-        self.warehouse.raw_trips.replace(self.read("raw_trips").hint("rebalance", *PERIOD))
+        self.warehouse.raw_trips.replace(self.read("raw_trips"))
 
     def restore_raw_zones(self) -> None:
         """Copy the snapshot's zone lookup into the warehouse."""
@@ -112,13 +112,13 @@ class Sandbox(Snapshot):
     def restore_star_schema(self) -> None:
         """Copy the snapshot's dimensions and fact table into the warehouse."""
         self.restore_dimensions()
-        self.warehouse.fact_trips.replace(self.read("stored_fact").hint("rebalance", *PERIOD))
+        self.warehouse.fact_trips.replace(self.read("stored_fact"))
 
     def restore_monthly_files(self) -> str:
         """Unpack ``trip_files`` into the monthly files that it holds, and return their path template."""
         folder = self.warehouse.path("published", "trips")
-        labelled = self.read("trip_files").withColumn("month", F.regexp_extract("file_name", PERIOD_PATTERN, 0))
-        labelled.drop("file_name").hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+        labelled = self.read("trip_files").withColumn("month", file_month_label()).drop("file_name")
+        labelled.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("month").parquet(folder)
         return folder + "/month={year:04d}-{month:02d}"
 
     def restore_zone_file(self) -> str:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Protocol, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -17,6 +18,7 @@ from meterhouse.concurrency import run_concurrently
 from meterhouse.errors import ConfigurationError, LayoutError
 from meterhouse.operators.columns import conform, conformed_columns, union_all
 from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.periods import count_by_file, count_by_period, to_raw_trips
 from meterhouse.periods import Period
 from meterhouse.schemas import PERIOD, PERIOD_VALUES, RAW_TRIP_VALUES
 from meterhouse.sources.storage import StoragePath
@@ -43,6 +45,38 @@ class SkippedMonth:
     reason: str
 
 
+class MonthSource(Protocol):
+    """Published trips that can be counted, and read in the raw layout, month by month."""
+
+    def row_counts(self) -> dict[Period, int]:
+        """The number of rows in each period that has any."""
+
+    def read(self, periods: Iterable[Period]) -> DataFrame:
+        """The rows of these periods, without scanning the others."""
+
+
+class BundledFiles:
+    """Monthly files that are held as one table, in which every row has its ``file_name``."""
+
+    def __init__(self, published: DataFrame) -> None:
+        self._published = published
+        files = count_by_file(published).collect()
+        self._files = [(Period(year, month), name, rows) for name, rows, year, month in files]
+
+    def row_counts(self) -> dict[Period, int]:
+        """The number of rows in each period that has any."""
+        counts: Counter[Period] = Counter()
+        for period, _, rows in self._files:
+            counts[period] += rows
+        return dict(counts)
+
+    def read(self, periods: Iterable[Period]) -> DataFrame:
+        """The rows of these periods. They are chosen by file name, which lets the scan skip row groups."""
+        wanted = set(periods)
+        names = [name for period, name, _ in self._files if period in wanted]
+        return to_raw_trips(self._published.where(F.col("file_name").isin(names)))
+
+
 class MonthlyFiles:
     """The files of some periods, as one table with the columns of ``layout`` plus the period.
 
@@ -69,6 +103,10 @@ class MonthlyFiles:
         run_concurrently(spark, self._open, self._paths)
         self._skip_unusable_layouts()
 
+    def row_counts(self) -> dict[Period, int]:
+        """The number of rows in each period that has any."""
+        return self.process(count_by_period)
+
     def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
         """The rows of all or some periods. Months that share a layout share one scan."""
         scans = [self._scan(months) for months in self._by_layout(periods)]

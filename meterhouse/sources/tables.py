@@ -19,6 +19,11 @@ from meterhouse.sources.storage import StoragePath
 SOURCE_FILE = "_source_file"
 SOURCE_ROW = "_source_row"
 
+# Scans are split by bytes, and copies of one row compress to almost none, so files are capped by rows too.
+ROWS_PER_FILE = 5_000_000
+
+_WRITERS_PER_PARTITION = 8
+
 
 def with_file_position(scan: DataFrame) -> DataFrame:
     """Add the file and row number that each row of a Parquet scan comes from.
@@ -93,13 +98,21 @@ class Table:
         """Whether a load with this id was committed."""
         return self._folder.has_load(load_id)
 
+    def gather(self, frame: DataFrame) -> DataFrame:
+        """Shuffle rows by partition before a load in which every task would write a tiny file to each.
+
+        A partition goes to a few tasks, and to as many more as adaptive execution finds that it needs.
+        """
+        writers = frame.withColumn("_writer", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+        return writers.hint("rebalance", *self.partition_by, "_writer").drop("_writer")
+
     def append(self, frame: DataFrame, load_id: str | None = None) -> None:
         """Add rows without rewriting stored ones. Repeating a ``load_id`` adds nothing."""
         if self.schema is None:
             raise ValueError("a table that is appended to needs a declared schema")
         self._load(LoadMode.APPEND, frame, load_id)
 
-    def replace(self, frame: DataFrame, load_id: str | None = None, rows_per_file: int | None = None) -> None:
+    def replace(self, frame: DataFrame, load_id: str | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Replace the whole table. ``frame`` may read the table itself."""
         self._load(LoadMode.REPLACE, frame, load_id, rows_per_file=rows_per_file)
 
@@ -117,14 +130,12 @@ class Table:
         frame: DataFrame,
         load_id: str | None,
         partitions: Iterable[Sequence[Any]] = (),
-        rows_per_file: int | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
-        writer = self._in_table_layout(frame).write.partitionBy(*self.partition_by)
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer = self._in_table_layout(frame).write.option("maxRecordsPerFile", rows_per_file)
 
         def write(folder: StoragePath) -> None:
-            writer.parquet(str(folder))
+            writer.partitionBy(*self.partition_by).parquet(str(folder))
             for values in partitions:
                 levels = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
                 (folder / "/".join(levels)).make_folder()

@@ -150,4 +150,4 @@ class TripDeduplication(StreamJob):
             .where(~F.col("is_stored"))
             .select(*TRIP_COLUMNS, month_label().alias("pickup_month"))
         )
-        self.table.append(first_sightings.hint("rebalance", "pickup_month"), load_id)
+        self.table.append(self.table.gather(first_sightings), load_id)

@@ -13,7 +13,7 @@ from meterhouse.operators.columns import (
 )
 from meterhouse.operators.periods import add_source_period, filter_periods, to_published_trips, to_raw_trips
 from meterhouse.operators.staging import stage_zones
-from meterhouse.quality.profiling import profile_table
+from meterhouse.quality.profiling import compare_layouts, profile_table
 from meterhouse.schemas import PERIOD, layout
 from meterhouse.summaries import small_frame
 from tests.support import NAN, published_trips, raw_trips, rows, trip
@@ -88,3 +88,15 @@ def test_profile_describes_an_empty_table_with_awkward_names(spark):
         ("a.b", 1, "double", 0, 0, 0),
         ("it`s", 2, "string", 0, 0, 0),
     ]
+
+
+def test_layout_comparison_names_each_kind_of_change(spark):
+    old = small_frame(spark, [(1, 1.0, 1.0, "Y")], "VendorID bigint, fee double, fare double, flag string")
+    new = small_frame(spark, [(1, NAN, 1.0, 0.0), (1, 2.0, 1.0, 0.0)], "VendorID int, Fee double, fare double, x double")
+    assert rows(compare_layouts(old, new), "column_name", "change", "old_missing_share", "new_missing_share") == [
+        ("fare", "unchanged", 0, 0),
+        ("fee", "respelled", 0, 0.5),
+        ("flag", "removed", 0, None),
+        ("vendorid", "retyped", 0, 0),
+        ("x", "added", None, 0),
+    ]

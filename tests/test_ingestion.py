@@ -9,8 +9,19 @@ from meterhouse.operators.periods import count_by_period
 from meterhouse.periods import period_range
 from meterhouse.plans.ingestion import append_month, ingest_months, inspect_months, merge_reissued_months
 from meterhouse.schemas import TRIP_FILES
-from meterhouse.sources.monthly_files import MonthlyFiles
-from tests.support import NAN, Stopped, column, files_under, raw_trips, rows, stop_before_rename, trip, write_file
+from meterhouse.sources.monthly_files import BundledFiles, MonthlyFiles
+from tests.support import (
+    NAN,
+    Stopped,
+    column,
+    files_under,
+    published_trips,
+    raw_trips,
+    rows,
+    stop_before_rename,
+    trip,
+    write_file,
+)
 
 FILE_LAYOUT = to_arrow_schema(TRIP_FILES).remove(0)
 
@@ -127,7 +138,7 @@ def test_appending_creates_the_table_and_never_rewrites_or_compares(warehouse, p
 def test_merging_notices_other_contents_at_the_same_length(spark, warehouse):
     one, other = trip(file="2015-02"), trip(file="2015-02", fare_amount=11.0)
     warehouse.raw_trips.append(raw_trips(spark, [trip(tip_amount=NAN), one, one, other, trip(file="2015-03")]))
-    incoming = raw_trips(spark, [trip(tip_amount=None), one, other, other, trip(file="2015-04")])
+    incoming = BundledFiles(published_trips(spark, [trip(tip_amount=None), one, other, other, trip(file="2015-04")]))
 
     actions = rows(merge_reissued_months(warehouse, incoming), "source_month", "action")
     assert actions == [(1, "unchanged"), (2, "replaced"), (3, "retained"), (4, "inserted")]

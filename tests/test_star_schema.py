@@ -87,7 +87,7 @@ def test_a_stopped_load_resumes_and_a_finished_one_changes_nothing(spark, wareho
     assert_keys_are_unique_and_rise_with_the_period(warehouse.fact_trips.read())
 
     files = files_under(warehouse.root)
-    assert rows(load_star_schema(warehouse).fact_inventory) == [(2015, 1, 2, 3), (2015, 2, 1, 3)]
+    assert load_star_schema(warehouse).fact_rows == {(2015, 1): 2, (2015, 2): 1}
     assert files_under(warehouse.root) == files
 
 
