@@ -51,7 +51,9 @@ def zone_communities(valid_trips: DataFrame, min_containment: float = 0.5) -> Da
             (F.sum("inside") / F.sum("weight")).alias("district_containment"),
         )
     )
-    districts = members.groupBy("community").agg(F.min("node").alias("district_id"), F.count("*").alias("district_zones"))
+    districts = members.groupBy("community").agg(
+        F.min("node").alias("district_id"), F.count("*").alias("district_zones")
+    )
     described = members.join(districts, "community").join(traffic, "community")
     return described.drop("community").withColumnRenamed("node", "location_id")
 

@@ -33,7 +33,8 @@ def top_routes_by_month(valid_trips: DataFrame, zones: DataFrame, routes: int =
 
 def borough_flow_matrix(valid_trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and mean distance between boroughs, and each flow's share of its origin's trips."""
-    routes = with_route_names(valid_trips).groupBy(*ROUTE).agg(*trips_and_revenue(), F.sum("trip_distance").alias("miles"))
+    miles = F.sum("trip_distance").alias("miles")
+    routes = with_route_names(valid_trips).groupBy(*ROUTE).agg(*trips_and_revenue(), miles)
     boroughs = ["pickup_borough", "dropoff_borough"]
     return (
         _label_both_ends(routes, zones, "borough", "borough")

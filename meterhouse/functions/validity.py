@@ -40,7 +40,7 @@ def is_valid_trip(limits: TripLimits = DEFAULT_LIMITS) -> Column:
 def broken_rules(limits: TripLimits = DEFAULT_LIMITS) -> dict[str, Column]:
     """For each rule, in the order of checking, whether the trip breaks it. Never null.
 
-    A trip that lacks a time breaks ``timestamps`` only: it has no duration to judge.
+    A trip that lacks a time breaks ``timestamps`` only: it has no duration to check.
     """
     return {
         rule: F.coalesce(~met, F.lit(rule != "duration")) for rule, met in _requirements(limits).items()

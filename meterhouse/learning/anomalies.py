@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.labels import FLAT_AIRPORT_RATE, STANDARD_RATE
@@ -96,33 +96,26 @@ def _fit(trips: DataFrame) -> dict[str, Cloud]:
 
 
 def _score(trips: DataFrame, clouds: dict[str, Cloud]) -> DataFrame:
-    size = len(MEASURES)
-    shapes = [
-        (tariff, known, cloud.mean.tolist(), cloud.precision(known), _ODD_SCORES[known.bit_count()])
-        for tariff, cloud in clouds.items()
-        for known in range(1, 2**size)
-    ]
-    shape_table = small_frame(
-        trips.sparkSession,
-        shapes,
-        "_tariff string, _known int, _mean array<double>, _precision array<double>, _odd_score double",
-    )
+    """With d the trip's offsets from the mean and P the precision, the score is the root of d'Pd.
+
+    That product has one term per measure, and the measure with the largest term is the oddest.
+    """
     known = " + ".join(f"if(_log_{i} IS NULL, 0, {1 << i})" for i in _POSITIONS)
-    offsets = {f"_offset_{i}": f"coalesce(_log_{i} - _mean[{i}], 0)" for i in _POSITIONS}
-    pulls = {f"_pull_{i}": " + ".join(f"_precision[{i * size + j}] * _offset_{j}" for j in _POSITIONS) for i in _POSITIONS}
-    score = F.sqrt(F.abs(F.expr(" + ".join(f"_offset_{i} * _pull_{i}" for i in _POSITIONS))))
-    # How many standard deviations each measure lies from what the trip's other measures predict.
-    surprises = [
-        F.expr(f"try_divide(abs(_pull_{i}), sqrt(_precision[{i * size + i}]))") for i in _POSITIONS
-    ]
-    greatest = F.greatest(*surprises)
-    oddest = F.coalesce(*[F.when(surprise == greatest, name) for name, surprise in zip(MEASURES, surprises)])
+    offsets = {f"_offset_{i}": F.expr(f"coalesce(_log_{i} - _mean[{i}], 0)") for i in _POSITIONS}
+
+    def term(i: int) -> Column:
+        weighted_offsets = " + ".join(f"_precision[{i * len(MEASURES) + j}] * _offset_{j}" for j in _POSITIONS)
+        return F.expr(f"_offset_{i} * ({weighted_offsets})")
+
+    terms = {f"_term_{i}": term(i) for i in _POSITIONS}
+    score = F.sqrt(F.abs(F.expr(" + ".join(terms))))
+    oddest = F.coalesce(*[F.when(F.col(each) == F.greatest(*terms), name) for name, each in zip(MEASURES, terms)])
     return (
         _with_model_inputs(trips)
         .withColumn("_known", F.expr(known))
-        .join(broadcast_if_small(shape_table, len(shapes)), ["_tariff", "_known"], "left")
-        .withColumns({name: F.expr(text) for name, text in offsets.items()})
-        .withColumns({name: F.expr(text) for name, text in pulls.items()})
+        .join(_cloud_table(trips.sparkSession, clouds), ["_tariff", "_known"], "left")
+        .withColumns(offsets)
+        .withColumns(terms)
         .select(
             *trips.columns,
             score.alias("anomaly_score"),
@@ -132,6 +125,17 @@ def _score(trips: DataFrame, clouds: dict[str, Cloud]) -> DataFrame:
     )
 
 
+def _cloud_table(spark: SparkSession, clouds: dict[str, Cloud]) -> DataFrame:
+    """One row for each tariff and each non-empty set of known measures."""
+    rows = [
+        (tariff, known, cloud.mean.tolist(), cloud.precision(known), _ODD_SCORES[known.bit_count()])
+        for tariff, cloud in clouds.items()
+        for known in range(1, 2 ** len(MEASURES))
+    ]
+    columns = "_tariff string, _known int, _mean array<double>, _precision array<double>, _odd_score double"
+    return broadcast_if_small(small_frame(spark, rows, columns), len(rows))
+
+
 def _with_model_inputs(trips: DataFrame) -> DataFrame:
     rate = F.coalesce(finite_or_null("ratecodeid"), F.lit(STANDARD_RATE))
     tariff = F.when(rate == STANDARD_RATE, "standard").when(rate == FLAT_AIRPORT_RATE, "flat").otherwise("other")

@@ -28,7 +28,9 @@ class LogisticModel:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_logistic(rows: DataFrame, features: Mapping[str, Column], outcome: Column, penalty: float = 1e-4) -> LogisticModel:
+def fit_logistic(
+    rows: DataFrame, features: Mapping[str, Column], outcome: Column, penalty: float = 1e-4
+) -> LogisticModel:
     """Fit a logistic regression of a boolean ``outcome`` on finite, non-null ``features``.
 
     Rows with equal features and outcome become one weighted row, which leaves the fit unchanged.

@@ -30,34 +30,26 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     edges = checkpoint(edges)
     nodes = checkpoint(_node_weights(edges, damping))
     node_count = nodes.count()
-    links = checkpoint(
-        edges.where("src != dst")
-        .join(broadcast_if_small(nodes, node_count), F.col("src") == F.col("node"))
-        .select("node", "dst", (F.col("weight") / F.col("weight_out") * F.col("dwell") * damping).alias("chance"))
-        .unionByName(nodes.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("chance")))
-    )
+    links = checkpoint(_link_chances(edges, nodes, damping))
     links = broadcast_if_small(links, links.count())
 
-    # Every step shrinks the error by the damping at least, which bounds it by the last change.
+    # Every step shrinks the error by the damping at least, so the last change bounds what is left.
     shrinkage = damping**_STEPS_PER_CHECKPOINT
-    target = F.col("dst").alias("node")
-    inflow = (F.sum(F.col("arrivals") * F.col("chance")) + 1).alias("arrivals")
-    state, scale, total_time = nodes.withColumn("arrivals", F.lit(1.0)), 1 / (1 - damping), 1.0
+    error_per_change = 2 * shrinkage / (1 - shrinkage) / (1 - damping)
+
+    arrivals = F.col("arrivals")
+    time_spent = arrivals * F.col("dwell")
+    state, total_time = nodes.withColumn("arrivals", F.lit(1 / (1 - damping))), 1.0
     while node_count:
-        start = state.withColumn("arrivals", F.col("arrivals") * scale)
-        walked = start
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            walked = walked.join(links, "node").groupBy(target).agg(inflow)
-        state = checkpoint(start.withColumnRenamed("arrivals", "before").join(walked, "node").transform(_with_change))
+        state = checkpoint(state.withColumnRenamed("arrivals", "before").join(_walk(state, links), "node"))
         change, tours_ended, total_time = state.agg(
-            F.sum("change"), F.sum(F.col("arrivals") * F.col("ending")), F.sum(F.col("arrivals") * F.col("dwell"))
+            F.sum(F.abs(arrivals - F.col("before"))), F.sum(arrivals * F.col("ending")), F.sum(time_spent)
         ).first()
-        if 2 * change * shrinkage / (1 - shrinkage) / (1 - damping) <= tolerance * total_time:
+        if change * error_per_change <= tolerance * total_time:
             break
         # As many tours must end as start. Restoring that balance removes the slowest part of the error.
-        scale = node_count / tours_ended
-    score = F.col("arrivals") * F.col("dwell") / total_time
-    return state.select("node", "weight_out", "weight_in", score.alias("score"))
+        state = state.drop("before").withColumn("arrivals", arrivals * (node_count / tours_ended))
+    return state.select("node", "weight_out", "weight_in", (time_spent / total_time).alias("score"))
 
 
 def _node_weights(edges: DataFrame, damping: float) -> DataFrame:
@@ -81,8 +73,24 @@ def _node_weights(edges: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _with_change(state: DataFrame) -> DataFrame:
-    return state.withColumn("change", F.abs(F.col("arrivals") - F.col("before"))).drop("before")
+def _link_chances(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` that a visit to ``node`` is followed by one to ``dst``.
+
+    Every node also gets a link of chance 0 to itself, so that it keeps its row when nothing leads to it.
+    """
+    chance = F.col("weight") / F.col("weight_out") * F.col("dwell") * damping
+    onward = edges.where("src != dst").join(nodes, F.col("src") == F.col("node"))
+    placeholders = nodes.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("chance"))
+    return onward.select("node", "dst", chance.alias("chance")).unionByName(placeholders)
+
+
+def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``arrivals`` at each ``node`` some steps later."""
+    target = F.col("dst").alias("node")
+    inflow = F.sum(F.col("arrivals") * F.col("chance")) + 1
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        state = state.join(links, "node").groupBy(target).agg(inflow.alias("arrivals"))
+    return state
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.numeric import nan_to_null
@@ -33,7 +33,7 @@ def approximate_medians(
 ) -> dict[str, MedianEstimate]:
     """Each column's median to within ``rank_error`` of its values, from one scan with fixed memory."""
 
-    def estimate(name: str):
+    def estimate(name: str) -> Column:
         value = nan_to_null(named(name).cast("double"))
         median = F.percentile_approx(value, 0.5, round(1 / rank_error))
         return F.struct(median, F.count(value), F.count_if(value.isNull()))

@@ -49,11 +49,12 @@ def stratified_sample(
     entrants = tickets.join(broadcast_if_small(quotas, quotas.count()), "_stratum")
 
     while True:
-        shortlist = materialize(entrants.where(F.col("_ticket") * size < quota + margin * (F.sqrt(quota) + margin)))
+        expected_length = quota + margin * (F.sqrt(quota) + margin)
+        shortlist = materialize(entrants.where(F.col("_ticket") < expected_length / size))
         listed = quotas.join(shortlist.groupBy("_stratum").count(), "_stratum", "left")
         if listed.where(F.zeroifnull("count") < quota).isEmpty():
             break
-        margin = 2 * margin + 1
+        margin = max(2 * margin, 1.0)
 
     ranked = running_totals(
         shortlist,

@@ -103,9 +103,13 @@ def clipped_validity_caps(trips: DataFrame, measures: Mapping[str, str], sigmas:
             else:
                 del clippings[name]
 
+    outcomes = [
+        (name, each.start_rows, each.kept_rows, each.cuts, each.mean - each.reach, each.mean + each.reach)
+        for name, each in clippings.items()
+    ]
     settled = small_frame(
         trips.sparkSession,
-        [(name, c.start_rows, c.kept_rows, c.cuts, c.mean - c.reach, c.mean + c.reach) for name, c in clippings.items()],
+        outcomes,
         "measure string, start_rows bigint, kept_rows bigint, rounds int, lower_cap double, upper_cap double",
     )
     return settled.withColumns({cap: F.exp(cap) for cap in ("lower_cap", "upper_cap")})

@@ -30,9 +30,10 @@ def impute_distance_by_route(trips: DataFrame, limits: TripLimits = DEFAULT_LIMI
     trips = with_route_names(trips)
     unusable = broken_rules(limits)["distance"]
     pickup, dropoff = ROUTE
+    levels = [[*keys, "trip_distance"] for keys in ([pickup, dropoff], [pickup], [])]
     distances = (
         trips.where(~unusable)
-        .groupingSets([[*ROUTE, "trip_distance"], [pickup, "trip_distance"], ["trip_distance"]], "trip_distance", *ROUTE)
+        .groupingSets(levels, "trip_distance", *ROUTE)
         .agg(F.grouping_id().alias("level"), F.count("*").alias("trips"))
     )
     medians = checkpoint(exact_quantiles(distances, ["level", *ROUTE], "trip_distance", {"median": MEDIAN}, "trips"))

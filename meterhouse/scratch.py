@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.errors import ConfigurationError
 from meterhouse.session import runs_on_one_machine
 from meterhouse.sources.storage import StoragePath
+from meterhouse.sources.tables import ROWS_PER_FILE
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,12 +40,13 @@ def scratch_folder(spark: SparkSession, label: str) -> StoragePath:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage. Suits summaries and the state of iterations."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities; with the old ones, a join back to ``frame`` can fail.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: smaller for trip-sized data, and readable by column."""
     spark = frame.sparkSession
     path = str(scratch_folder(spark, "intermediate") / "rows")
-    frame.write.parquet(path)
+    frame.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
-from meterhouse.functions.times import month_label
+from meterhouse.functions.times import calendar_date, minute_number, month_label
 from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits
 from meterhouse.operators.checks import NotNull, Relationship, failing_rows
 from meterhouse.operators.cleaning import ROUTE, filter_not_null, with_route_names
 from meterhouse.operators.columns import conform
+from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.periods import to_raw_trips
 from meterhouse.operators.staging import join_trip_zones, stage_zones
 from meterhouse.plans.dimensions import upsert_dimensions
 from meterhouse.plans.fact import build_fact_rows
 from meterhouse.quality.audits import raw_quality_report
 from meterhouse.schemas import PUBLISHED_TRIP_VALUES, RAW_TRIPS, TRIP_COLUMNS, layout
+from meterhouse.scratch import checkpoint
 from meterhouse.sources.tables import with_file_position
 from meterhouse.streaming.jobs import StreamJob
 from meterhouse.summaries import distinct_labels
@@ -126,7 +128,7 @@ class TripDeduplication(StreamJob):
 
     Without a limit on lateness every trip has to be remembered, and ``dropDuplicates`` would hold them
     all a second time as stream state. The table itself is the memory here. Copies share their pickup
-    time, so a batch is compared only with the stored pickup months that it has trips for.
+    time, so a batch reads only the stored months, and shuffles only the minutes, that it has trips for.
     """
 
     name = "deduplication"
@@ -140,9 +142,8 @@ class TripDeduplication(StreamJob):
         return conform(arrivals, PUBLISHED_TRIP_VALUES)
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        stored = self.table.read().where(F.col("pickup_month").isin(distinct_labels(batch, month_label())))
         sightings = batch.withColumn("is_stored", F.lit(False)).unionByName(
-            stored.select(*TRIP_COLUMNS, F.lit(True).alias("is_stored"))
+            self._possible_copies(batch).select(*TRIP_COLUMNS, F.lit(True).alias("is_stored"))
         )
         first_sightings = (
             sightings.groupBy(*TRIP_COLUMNS)
@@ -151,3 +152,10 @@ class TripDeduplication(StreamJob):
             .select(*TRIP_COLUMNS, month_label().alias("pickup_month"))
         )
         self.table.append(self.table.gather(first_sightings), load_id)
+
+    def _possible_copies(self, batch: DataFrame) -> DataFrame:
+        """The stored trips that were picked up in the same minute as a trip of the batch."""
+        minutes = checkpoint(batch.select(calendar_date().alias("day"), minute_number().alias("minute")).distinct())
+        stored = self.table.read().where(F.col("pickup_month").isin(distinct_labels(minutes, month_label("day"))))
+        same_minute = minute_number().eqNullSafe(F.col("minute"))
+        return stored.join(broadcast_if_small(minutes, minutes.count()), same_minute, "left_semi")

@@ -59,5 +59,5 @@ def data_dir(request: pytest.FixtureRequest, data_root: Path, tmp_path_factory:
 
 @pytest.fixture(scope="session")
 def training_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
-    """A snapshot that is large enough to judge a model's accuracy on."""
+    """A snapshot that is large enough to measure a model's accuracy on."""
     return str(data_root / (request.config.getoption("--snapshot", None) or "sf0.01"))

@@ -92,7 +92,7 @@ def test_profile_describes_an_empty_table_with_awkward_names(spark):
 
 def test_layout_comparison_names_each_kind_of_change(spark):
     old = small_frame(spark, [(1, 1.0, 1.0, "Y")], "VendorID bigint, fee double, fare double, flag string")
-    new = small_frame(spark, [(1, NAN, 1.0, 0.0), (1, 2.0, 1.0, 0.0)], "VendorID int, Fee double, fare double, x double")
+    new = small_frame(spark, [(1, NAN, 1.0, 0), (1, 2.0, 1.0, 0)], "VendorID int, Fee double, fare double, x int")
     assert rows(compare_layouts(old, new), "column_name", "change", "old_missing_share", "new_missing_share") == [
         ("fare", "unchanged", 0, 0),
         ("fee", "respelled", 0, 0.5),

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from meterhouse.analytics import queries
 from meterhouse.operators.graphs import page_rank, self_contained_communities, shortest_paths

@@ -60,7 +60,8 @@ def damaged_months(publish):
         file.seek(fares.data_page_offset)
         file.write(b"\xff" * 16)
     publish(5, [trip()], changed_layout("total_amount"))
-    publish(6, [trip(fare_amount=[1.0])], changed_layout("fare_amount", pa.field("fare_amount", pa.list_(pa.float64()))))
+    fare_lists = pa.field("fare_amount", pa.list_(pa.float64()))
+    publish(6, [trip(fare_amount=[1.0])], changed_layout("fare_amount", fare_lists))
 
 
 def test_each_month_is_read_with_its_own_schema_and_filed_under_its_file(warehouse, template, publish):

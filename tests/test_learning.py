@@ -118,6 +118,14 @@ def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     assert [row[-1] for row in rows(forecast)] == pytest.approx([5, 0, 0, 0, 0, 0, 0])
 
 
+@pytest.mark.parametrize("burst_day", ["2017-03-03", "2017-11-28"])
+def test_forecast_does_not_expect_a_burst_of_copies_to_recur(spark, burst_day):
+    start = date(2017, 12, 1)
+    daily = [trip(f"{start - timedelta(days)} 12:00", pulocationid=zone) for days in range(1, 300) for zone in (1, 2)]
+    forecast = forecast_zone_demand(valid_trips(spark, daily + [trip(f"{burst_day} 09:00")] * 5000), start)
+    assert column(forecast, "predicted_trips") == pytest.approx([1] * 56, abs=0.25)
+
+
 def test_survival_scores_rank_survivors_first(spark, training_dir):
     found = queries.passenger_survival_model(spark, training_dir).toPandas()
     assert len(found) == Snapshot(spark, training_dir).read("passenger_list").count()

@@ -82,31 +82,33 @@ def test_gaps_take_the_upper_median_and_an_empty_column_stays_null(spark):
     assert rows(filled) == [(1, 1, None, 0), (2, 0, None, 0), (3, 0, None, 1), (3, 0, None, 2), (4, 0, None, 0)]
 
 
-class TestStratifiedSample:
-    SIZES = {"large": 5000, "round": 700, "just over": 101, None: 1}
-
-    @pytest.fixture(scope="class")
-    def population(self, spark):
-        members = [(name, number) for name, size in self.SIZES.items() for number in range(size)]
-        return small_frame(spark, members, "name string, number int")
-
-    @pytest.fixture(scope="class")
-    def sample(self, population):
-        return rows(stratified_sample(population, ["name"], 0.01, 3, population.columns))
-
-    def test_every_stratum_gets_its_exact_quota_and_weight(self, sample):
-        assert len(set(sample)) == len(sample)
-        assert Counter((name, weight) for name, _, weight in sample) == {
-            ("large", 100): 50,
-            ("round", 100): 7,
-            ("just over", 50.5): 2,
-            (None, 1): 1,
-        }
-
-    def test_neither_partitioning_nor_too_short_a_shortlist_changes_the_draw(self, population, sample):
-        again = stratified_sample(population.repartition(5), ["name"], 0.01, 3, population.columns, margin=-0.5)
-        assert rows(again) == sample
-
-    def test_another_seed_draws_other_rows(self, population, sample):
-        other = rows(stratified_sample(population, ["name"], 0.01, 4, population.columns))
-        assert len(set(other) & set(sample)) < 10
+@pytest.fixture(scope="module")
+def population(spark):
+    sizes = {"large": 5000, "even": 700, "just over": 101, None: 1}
+    members = [(name, number) for name, size in sizes.items() for number in range(size)]
+    return small_frame(spark, members, "name string, number int")
+
+
+@pytest.fixture(scope="module")
+def sample(population):
+    return rows(stratified_sample(population, ["name"], 0.01, 3, population.columns))
+
+
+def test_every_stratum_gets_its_exact_quota_and_weight(sample):
+    assert len(set(sample)) == len(sample)
+    assert Counter((name, weight) for name, _, weight in sample) == {
+        ("large", 100): 50,
+        ("even", 100): 7,
+        ("just over", 50.5): 2,
+        (None, 1): 1,
+    }
+
+
+def test_neither_partitioning_nor_too_short_a_shortlist_changes_the_sample(population, sample):
+    again = stratified_sample(population.repartition(5), ["name"], 0.01, 3, population.columns, margin=0)
+    assert rows(again) == sample
+
+
+def test_another_seed_draws_other_rows(population, sample):
+    other = rows(stratified_sample(population, ["name"], 0.01, 4, population.columns))
+    assert len(set(other) & set(sample)) < 10

@@ -2,6 +2,7 @@
 
 import pytest
 
+from meterhouse.operators import joins
 from meterhouse.queries import all_queries, equivalent_sql
 from tests.support import assert_same_table, run_sql
 
@@ -12,3 +13,22 @@ STATED_QUERIES = {name: query for name, query in all_queries().items() if equiva
 def test_query_matches_its_sql(spark, data_dir, name):
     query = STATED_QUERIES[name]
     assert_same_table(query(spark, data_dir), run_sql(data_dir, equivalent_sql(query)))
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.mark.parametrize(
+    "name", ["match_fare_reversals", "fare_outliers_by_route", "impute_distance_by_route", "rebuild_fact_months"]
+)
+def test_shuffle_joins_give_the_same_result_as_broadcasts(spark, data_dir, nothing_is_small, name):
+    test_query_matches_its_sql(spark, data_dir, name)

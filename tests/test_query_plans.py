@@ -25,7 +25,8 @@ def test_fact_rows_are_built_from_pruned_partitions_without_a_shuffle(spark, war
     trips = filter_periods(warehouse.raw_trips.read(file_position=True), [Period(2015, 2)])
     upsert_dimensions(warehouse, trips)
     plan = plan_of(build_fact_rows(warehouse, trips))
-    assert shuffles(plan) == 0 and plan.count("BroadcastHashJoin") == 5
+    # One join per dimension, and two that give each file its block of trip keys.
+    assert shuffles(plan) == 0 and plan.count("BroadcastHashJoin") == 6
     assert "PartitionFilters: [isnotnull(source_year" in plan
 
 
@@ -55,7 +56,8 @@ def test_the_sweep_reuses_its_shuffle_instead_of_scanning_twice(spark, data_dir)
 
 def test_lookups_are_broadcast_only_while_they_are_small(spark, data_dir):
     def is_hinted():
-        return "ResolvedHint" in plans.lookup_dimension_keys(spark, data_dir)._jdf.queryExecution().analyzed().toString()
+        keyed = plans.lookup_dimension_keys(spark, data_dir)
+        return "ResolvedHint" in keyed._jdf.queryExecution().analyzed().toString()
 
     assert is_hinted()
     with mock.patch.object(joins, "MAX_BROADCAST_BYTES", 10):
