@@ -89,17 +89,17 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a quantile summary per file; estimate percentiles per file and overall from the summaries."""
     sandbox = Sandbox(spark, data_dir)
-    summaries = sandbox.warehouse.table("gold", "distribution_summaries")
-    summaries.replace(sketches.summarize_distributions(sandbox.valid_trips()))
-    return sketches.estimate_percentiles(summaries.read())
+    table = sandbox.warehouse.table("gold", "distribution_summaries")
+    stored = sketches.store_summaries(table, sketches.summarize_distributions(sandbox.valid_trips()))
+    return sketches.estimate_percentiles(stored)
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a distinct-count summary per file; estimate routes and trips per file and overall from them."""
     sandbox = Sandbox(spark, data_dir)
-    summaries = sandbox.warehouse.table("gold", "distinct_summaries")
-    summaries.replace(sketches.summarize_distinct(sandbox.trips()))
-    return sketches.estimate_distinct(summaries.read())
+    table = sandbox.warehouse.table("gold", "distinct_summaries")
+    stored = sketches.store_summaries(table, sketches.summarize_distinct(sandbox.trips()))
+    return sketches.estimate_distinct(stored)
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:

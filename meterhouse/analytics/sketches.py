@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from meterhouse.functions.labels import TOTAL_LABEL
 from meterhouse.operators.cleaning import ROUTE, routed_trips
 from meterhouse.schemas import DURATION, TRIP_IDENTITY
+from meterhouse.scratch import checkpoint
+from meterhouse.sources.tables import Table
 
 SKETCHED_MEASURES = {"trip_distance": "trip_distance", "total_amount": "total_amount", "duration": DURATION}
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -26,6 +28,15 @@ _QUANTILE_SKETCH_SIZE = 2_000
 _DISTINCT_SKETCH_BITS = 15
 
 
+def store_summaries(table: Table, summaries: DataFrame) -> DataFrame:
+    """Add the summaries of new files to ``table``, replace those of reissued ones, and return them all."""
+    if table.exists():
+        summaries = checkpoint(summaries)
+        summaries = table.read().join(summaries, "file_name", "left_anti").unionByName(summaries)
+    table.replace(summaries)
+    return table.read()
+
+
 def summarize_distributions(valid_trips: DataFrame, measures: Mapping[str, str] = SKETCHED_MEASURES) -> DataFrame:
     """One row per file: its exact ``trips`` and a KLL quantile sketch of each measure."""
     sketches = [

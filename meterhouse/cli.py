@@ -24,7 +24,7 @@ from meterhouse.quality.reconciliation import reconcile_raw_with_fact
 from meterhouse.quality.rejections import quarantine_invalid_trips
 from meterhouse.queries import all_queries
 from meterhouse.session import build_session
-from meterhouse.sources.jdbc import EXPORT_BATCH_ROWS, JdbcTable
+from meterhouse.sources.jdbc import EXPORT_BATCH_ROWS, EXPORT_CONNECTIONS, JdbcTable
 from meterhouse.sources.monthly_files import MonthlyFiles
 from meterhouse.streaming import demand, loads
 from meterhouse.streaming.jobs import read_arrivals
@@ -155,7 +155,8 @@ def _export_database(args: Namespace) -> DataFrame:
     """Replace a table of the database at spark.meterhouse.jdbc.url by the raw trips."""
     warehouse = _warehouse(args)
     target = JdbcTable.from_settings(warehouse.spark, args.schema, args.table)
-    return count_rows({str(target): exports.export_raw_trips(warehouse.raw_trips.read(), target, args.batch_size)})
+    exported = exports.export_raw_trips(warehouse.raw_trips.read(), target, args.batch_size, args.connections)
+    return count_rows({str(target): exported})
 
 
 def _stream(args: Namespace) -> DataFrame:
@@ -243,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     export_database.add_argument("schema")
     export_database.add_argument("table")
     export_database.add_argument("--batch-size", type=int, default=EXPORT_BATCH_ROWS)
+    export_database.add_argument("--connections", type=int, default=EXPORT_CONNECTIONS)
     stream = command(_stream, warehouse)
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("folder")

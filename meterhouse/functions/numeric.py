@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, LongType
 
 
 def is_floating(kind: DataType) -> bool:
@@ -54,6 +54,9 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
         value = nan_to_null(value)
         if isinstance(target, IntegralType):
             value = F.rint(value)
+        if isinstance(target, LongType):
+            # Spark's range check lets exactly this value through, as the greatest 64-bit integer.
+            value = F.nullif(value, F.lit(2.0**63))
     return value if source == target else value.try_cast(target.simpleString())
 
 

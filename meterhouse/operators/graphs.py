@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.scratch import checkpoint
 
-_STEPS_PER_CHECKPOINT = 10
+_STEPS_PER_CHECKPOINT = 8
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

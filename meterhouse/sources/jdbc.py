@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType, TimestampNTZType
 
@@ -21,6 +21,9 @@ SETTINGS_PREFIX = "spark.meterhouse.jdbc."
 URL_SETTING = SETTINGS_PREFIX + "url"
 
 EXPORT_BATCH_ROWS = 500_000
+EXPORT_CONNECTIONS = 16
+
+_EXPORT_ATTEMPTS = 3
 
 # Standard SQL types by Spark type.
 _SQL_TYPES = {
@@ -91,46 +94,40 @@ class JdbcTable:
 
 
 def export_table(
-    frame: DataFrame, target: JdbcTable, batch_size: int = EXPORT_BATCH_ROWS, connections: int = 16
+    frame: DataFrame, target: JdbcTable, batch_size: int = EXPORT_BATCH_ROWS, connections: int = EXPORT_CONNECTIONS
 ) -> int:
     """Replace ``target`` by the rows of ``frame``, with NaN as null, and return their number.
 
-    Executors fill a staging table. A task that is lost just after its commit is run again and doubles
-    its rows, so the staged rows are counted before one transaction puts them in the target's place.
-    A failed export leaves the old table alone. Wall-clock times travel as text, which keeps the time
-    zones of the executors out of them.
+    Executors fill a staging table, and one transaction then puts its rows in the target's place, so a
+    failed export leaves the old table alone. A task that is lost just after its commit is run again
+    and doubles its rows; the staged rows are therefore counted, and sent afresh if the count is wrong.
     """
-    spark = frame.sparkSession
     definition = ", ".join(f"{_quoted(column)} {_sql_type(column.dataType)}" for column in frame.schema)
     restored = ", ".join(_restored_from_staging(column, target) for column in frame.schema)
-    times_as_text = {
-        column.name: F.coalesce(named(column.name).cast("string"), F.lit(""))
-        for column in frame.schema
-        if isinstance(column.dataType, TimestampNTZType)
-    }
-    writer = nans_to_nulls(frame).withColumns(times_as_text).write
-    writer = writer.options(batchsize=batch_size, numPartitions=connections)
-    if times_as_text:
-        writer = writer.option("createTableColumnTypes", ", ".join(f"`{n}` VARCHAR(32)" for n in times_as_text))
-
+    writer = _staging_writer(frame).options(batchsize=batch_size, numPartitions=connections)
     staging = f"{target}_{uuid.uuid4().hex[:12]}"
     expected_rows = frame.count()
-    with _connect(spark, target) as database:
+
+    with _connect(frame.sparkSession, target) as database:
         database.attempt(f"CREATE SCHEMA {target.schema}")
-        try:
-            writer.jdbc(target.url, staging, properties=dict(target.properties))
-            staged_rows = database.count_rows(staging)
-            if staged_rows != expected_rows:
-                raise LoadError(f"{staged_rows} rows arrived instead of {expected_rows}; {target} is unchanged")
-            replaces_table = database.attempt(f"SELECT 1 FROM {target} WHERE 1 = 0")
-            database.transact(
-                *([f"DROP TABLE {target}"] if replaces_table else []),
-                f"CREATE TABLE {target} ({definition})",
-                f"INSERT INTO {target} SELECT {restored} FROM {staging}",
-            )
-        finally:
-            database.attempt(f"DROP TABLE {staging}")
-    return expected_rows
+        for _ in range(_EXPORT_ATTEMPTS):
+            try:
+                writer.jdbc(target.url, staging, properties=dict(target.properties))
+                if (staged_rows := database.count_rows(staging)) == expected_rows:
+                    database.replace_table(str(target), definition, f"SELECT {restored} FROM {staging}")
+                    return expected_rows
+            finally:
+                database.attempt(f"DROP TABLE {staging}")
+    raise LoadError(f"{staged_rows} rows arrived instead of {expected_rows}; {target} is unchanged")
+
+
+def _staging_writer(frame: DataFrame) -> DataFrameWriter:
+    """Wall-clock times travel as text, empty for null, which keeps the executors' time zones out of them."""
+    times = [column.name for column in frame.schema if isinstance(column.dataType, TimestampNTZType)]
+    as_text = {name: F.coalesce(named(name).cast("string"), F.lit("")) for name in times}
+    writer = nans_to_nulls(frame).withColumns(as_text).write
+    text_types = ", ".join(f"`{name}` VARCHAR(32)" for name in times)
+    return writer.option("createTableColumnTypes", text_types) if times else writer
 
 
 def scan_table(
@@ -180,6 +177,10 @@ class _Database:
             return False
         return True
 
+    def replace_table(self, table: str, definition: str, query: str) -> None:
+        drop = [f"DROP TABLE {table}"] if self.attempt(f"SELECT 1 FROM {table} WHERE 1 = 0") else []
+        self.transact(*drop, f"CREATE TABLE {table} ({definition})", f"INSERT INTO {table} {query}")
+
     def count_rows(self, table: str) -> int:
         result = self._statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
         result.next()

@@ -53,9 +53,13 @@ def test_distinct_sketches(spark, training_dir, trips):
             assert estimate == pytest.approx(len(expected[scope][columns].dropna().drop_duplicates()), rel=0.05, abs=2)
 
 
-def test_a_span_of_files_is_answered_from_their_summaries(spark):
-    seen = [("2015-01", 1), ("2015-01", 2), ("2015-02", 2), ("2015-03", None), ("2016-01", 3)]
-    summaries = sketches.summarize_distinct(published_trips(spark, [trip(file=f, pulocationid=at) for f, at in seen]))
+def test_a_span_of_files_is_answered_from_summaries_that_were_stored_bit_by_bit(spark, warehouse):
+    def store(*pickups):
+        trips = published_trips(spark, [trip(file=file, pulocationid=zone) for file, zone in pickups])
+        return sketches.store_summaries(warehouse.table("gold", "summaries"), sketches.summarize_distinct(trips))
+
+    store(("2015-01", 1), ("2015-01", 2), ("2015-02", 8), ("2015-02", 9))
+    summaries = store(("2015-02", 2), ("2015-03", None), ("2016-01", 3))
     assert rows(sketches.estimate_distinct(summaries.where("file_name LIKE '%2015%'")), "scope", "distinct_routes") == [
         ("(all)", 2),
         ("trips_2015-01.parquet", 2),

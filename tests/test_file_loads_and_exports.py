@@ -1,3 +1,4 @@
+from itertools import count
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -56,6 +57,17 @@ def test_an_absent_csv_file_is_named_in_the_error(spark, tmp_path):
         scan_csv(spark, str(tmp_path / "zones.csv"))
 
 
+def doubled_writes(times):
+    """Make the first JDBC writes store their rows twice, as a task does that is retried after its commit."""
+    write, calls = DataFrameWriter.jdbc, count()
+
+    def write_and_repeat(writer, *args, **kwargs):
+        for _ in range(2 if next(calls) < times else 1):
+            write(writer, *args, mode="append", **kwargs)
+
+    return mock.patch.object(DataFrameWriter, "jdbc", write_and_repeat)
+
+
 class TestDatabaseExport:
     """Runs on Derby as a library inside the test's own JVM: no server is started."""
 
@@ -68,15 +80,14 @@ class TestDatabaseExport:
         trips = raw_trips(spark, [trip("2015-03-08 02:30:00.000123"), trip(None, vendorid=None), trip(source_month=13)])
         assert rows(export_raw_trips(trips, target, batch_size=2)) == rows(trips)
 
-    def test_rows_doubled_by_a_retried_task_never_reach_the_table(self, spark, target):
-        export_table(raw_trips(spark, [trip(vendorid=7)]), target)
-        write = DataFrameWriter.jdbc
-
-        def write_twice(writer, *args, **kwargs):
-            write(writer, *args, **kwargs)
-            write(writer, *args, mode="append", **kwargs)
+    def test_an_export_survives_a_task_that_committed_twice(self, spark, target):
+        with doubled_writes(1):
+            export_table(raw_trips(spark, [trip()]), target)
+        assert rows(scan_table(spark, target, RAW_TRIPS), "vendorid") == [(1,)]
 
-        with mock.patch.object(DataFrameWriter, "jdbc", write_twice), pytest.raises(LoadError, match="unchanged"):
+    def test_rows_that_are_doubled_every_time_never_reach_the_table(self, spark, target):
+        export_table(raw_trips(spark, [trip(vendorid=7)]), target)
+        with doubled_writes(99), pytest.raises(LoadError, match="unchanged"):
             export_table(raw_trips(spark, [trip()]), target)
         assert rows(scan_table(spark, target, RAW_TRIPS), "vendorid") == [(7,)]
 

@@ -72,6 +72,11 @@ def test_staging_rounds_the_number_as_it_is_stored(spark):
     assert rows(stage_trips(raw_trips(spark, odd)), *columns) == [(Decimal("1.00"), Decimal("-2.13"), None, None, 2)]
 
 
+def test_staging_nulls_a_location_just_beyond_64_bits(spark):
+    staged = stage_trips(raw_trips(spark, [trip(pulocationid=2.0**63, dolocationid=-(2.0**63))]))
+    assert rows(staged, "pickup_location", "dropoff_location") == [(None, -(2**63))]
+
+
 def test_period_range_leaves_out_the_end_year():
     assert period_range(2015, 2017, [12, 1]) == [(2015, 1), (2015, 12), (2016, 1), (2016, 12)]
 

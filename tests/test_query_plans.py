@@ -49,7 +49,7 @@ def test_one_scan_and_one_shuffle_after_a_partial_aggregate(spark, data_dir, que
     assert plan.count("FileScan") == 1 and shuffles(plan) == 1 and "partial_" in plan
 
 
-def test_the_sweep_reuses_its_shuffle_instead_of_scanning_twice(spark, data_dir):
+def test_the_sweep_scans_once_and_never_gathers_all_instants(spark, data_dir):
     plan = plan_of(analytics.peak_concurrent_trips(spark, data_dir))
     assert plan.count("FileScan") == 1 and "SinglePartition" not in plan
 
