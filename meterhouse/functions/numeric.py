@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, LongType
 
+# Fine enough to tell apart whole seconds up to three hours, and whole cents up to 160 dollars.
+BAND_RESOLUTION = 16_384
+
 
 def is_floating(kind: DataType) -> bool:
     """Whether values of this type can be NaN."""
@@ -60,7 +63,7 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     return value if source == target else value.try_cast(target.simpleString())
 
 
-def magnitude_band(value: Column | str, resolution: int) -> Column:
+def magnitude_band(value: Column | str, resolution: int = BAND_RESOLUTION) -> Column:
     """Number the bands of a logarithmic scale, ``resolution`` of them for each factor of e.
 
     The number never falls as the value rises, so it cuts any column into ordered ranges without a

@@ -20,9 +20,6 @@ from meterhouse.scratch import checkpoint
 
 MEDIAN = Fraction(1, 2)
 
-# Fine enough to tell apart whole seconds up to three hours, and whole cents up to 160 dollars.
-BAND_RESOLUTION = 16_384
-
 _SUBDIVISIONS = 4_096
 
 
@@ -48,7 +45,7 @@ def exact_quantiles(
             (F.col(weight) if weight else F.lit(1)).alias("weight"),
         )
         .where(F.isnotnull("value") & ~F.isnan("value"))
-        .withColumn("band", magnitude_band("value", BAND_RESOLUTION))
+        .withColumn("band", magnitude_band("value"))
     )
 
     settled = F.col("low") == F.col("high")

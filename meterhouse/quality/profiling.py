@@ -1,23 +1,16 @@
-"""What a delivery looks like: its columns, their statistics, and how they move from month to month."""
+"""What a delivery looks like: its columns, their statistics, and the days that it leaves out."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.numeric import finite_or_null, magnitude_band
+from meterhouse.functions.numeric import finite_or_null
 from meterhouse.functions.times import calendar_date
 from meterhouse.operators.columns import named, nans_to_nulls, normalize_column_names, stack_measures
-from meterhouse.operators.joins import broadcast_if_small
-from meterhouse.operators.ordering import running_totals
-from meterhouse.scratch import checkpoint
-from meterhouse.summaries import small_frame
-
-_DRIFT_SLICE_RESOLUTION = 1_024
 
 
 def profile_table(frame: DataFrame) -> DataFrame:
@@ -84,50 +77,6 @@ def profile_numbers(frame: DataFrame, by: str, columns: Sequence[str]) -> DataFr
     )
 
 
-def distribution_drift(trips: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each file's measures from those of the file before it.
-
-    ``measures`` maps a name to a column without nulls. Trips are scanned once, into a count per file,
-    measure and value, and each count then serves two comparisons.
-    """
-    counts = checkpoint(
-        stack_measures(trips, ["file_name"], measures)
-        .groupBy(F.col("file_name").alias("counted_file"), "measure", "value")
-        .count()
-    )
-    comparison = ["file_name", "measure", "previous_file", "trips", "previous_trips"]
-    is_current = F.col("counted_file") == F.col("file_name")
-    steps = (
-        counts.join(_consecutive_files(counts.where(F.col("measure") == next(iter(measures)))), "counted_file")
-        .groupBy(*comparison, "value")
-        .agg(
-            F.sum(F.when(is_current, F.col("count"))).alias("current"),
-            F.sum(F.when(~is_current, F.col("count"))).alias("previous"),
-        )
-    )
-    curves = running_totals(
-        steps,
-        {"current_so_far": F.col("current"), "previous_so_far": F.col("previous")},
-        order_by=["value"],
-        slice_by=magnitude_band("value", _DRIFT_SLICE_RESOLUTION),
-        keys=["file_name", "measure"],
-    )
-    gap = F.col("current_so_far") / F.col("trips") - F.col("previous_so_far") / F.col("previous_trips")
-    return curves.groupBy(*comparison).agg(F.max(F.abs(gap)).alias("drift"))
-
-
-def _consecutive_files(counts: DataFrame) -> DataFrame:
-    """Each file with the one before it and both their sizes, listed once under either as ``counted_file``."""
-    sizes = sorted(counts.groupBy("counted_file").sum("count").collect())
-    pairs = [
-        (counted_file, file, previous_file, rows, previous_rows)
-        for (previous_file, previous_rows), (file, rows) in pairwise(sizes)
-        for counted_file in (file, previous_file)
-    ]
-    columns = "counted_file string, file_name string, previous_file string, trips bigint, previous_trips bigint"
-    return broadcast_if_small(small_frame(counts.sparkSession, pairs, columns), len(pairs))
-
-
 def vendor_reporting_gaps(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The runs of days, between two active ones in the given span, on which a vendor had no pickup."""
     day = F.col("day")

@@ -15,6 +15,7 @@ from meterhouse.periods import Period
 from meterhouse.quality import (
     audits,
     constraints,
+    drift,
     duplicates,
     outliers,
     profiling,
@@ -169,7 +170,7 @@ def monthly_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each file's distances, fares and durations moved from the file before it."""
     measures = {"trip_distance": "trip_distance", "fare_amount": "fare_amount", "duration": DURATION}
-    return profiling.distribution_drift(Snapshot(spark, data_dir).valid_trips(), measures)
+    return drift.distribution_drift(Snapshot(spark, data_dir).valid_trips(), measures)
 
 
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

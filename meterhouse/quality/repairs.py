@@ -17,8 +17,8 @@ from meterhouse.scratch import checkpoint
 from meterhouse.sources.tables import Table
 from meterhouse.summaries import small_frame
 
-# The grouping ids of a rollup over pickup and dropoff location.
-_BY_ROUTE, _BY_PICKUP, _OVERALL = 0, 1, 3
+# The groups that a missing distance is taken from, best first, with the columns that define each.
+_DONOR_GROUPS = {"route": ROUTE, "pickup": ROUTE[:1], "all": ()}
 
 
 def impute_distance_by_route(trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -29,35 +29,32 @@ def impute_distance_by_route(trips: DataFrame, limits: TripLimits = DEFAULT_LIMI
     """
     trips = with_route_names(trips)
     unusable = broken_rules(limits)["distance"]
-    pickup, dropoff = ROUTE
-    levels = [[*keys, "trip_distance"] for keys in ([pickup, dropoff], [pickup], [])]
-    distances = (
-        trips.where(~unusable)
-        .groupingSets(levels, "trip_distance", *ROUTE)
-        .agg(F.grouping_id().alias("level"), F.count("*").alias("trips"))
-    )
-    medians = checkpoint(exact_quantiles(distances, ["level", *ROUTE], "trip_distance", {"median": MEDIAN}, "trips"))
-    groups = medians.count()
-
-    def medians_of(level: int, keys: Sequence[str], name: str) -> DataFrame:
-        return medians.where(F.col("level") == level).select(*keys, F.col("median").alias(name))
+    distances = trips.where(~unusable).select("trip_distance", F.inline(F.array(*map(_membership, _DONOR_GROUPS))))
+    medians = checkpoint(exact_quantiles(distances, ["donor", *ROUTE], "trip_distance", {"median": MEDIAN}))
+    group_count = medians.count()
 
-    candidates = (
-        trips.where(unusable)
-        .join(broadcast_if_small(medians_of(_BY_ROUTE, ROUTE, "route"), groups), [pickup, dropoff], "left")
-        .join(broadcast_if_small(medians_of(_BY_PICKUP, [pickup], "pickup"), groups), pickup, "left")
-        .withColumn("all", medians_of(_OVERALL, [], "all").scalar())
-    )
-    sources = ("route", "pickup", "all")
-    return candidates.select(
+    repaired = trips.where(unusable)
+    for name, keys in _DONOR_GROUPS.items():
+        donors = medians.where(F.col("donor") == name).select(*keys, F.col("median").alias(name))
+        if keys:
+            repaired = repaired.join(broadcast_if_small(donors, group_count), list(keys), "left")
+        else:
+            repaired = repaired.withColumn(name, donors.scalar())
+    return repaired.select(
         "file_name",
         PICKUP,
         *ROUTE,
-        F.coalesce(*sources).alias("filled_distance"),
-        F.coalesce(*[F.when(F.isnotnull(source), source) for source in sources]).alias("filled_from"),
+        F.coalesce(*_DONOR_GROUPS).alias("filled_distance"),
+        F.coalesce(*[F.when(F.isnotnull(name), name) for name in _DONOR_GROUPS]).alias("filled_from"),
     )
 
 
+def _membership(donor: str) -> Column:
+    """A trip's group of one kind: the ends of its route, with those that do not matter set to null."""
+    ends = [(F.col(end) if end in _DONOR_GROUPS[donor] else F.lit(None)).alias(end) for end in ROUTE]
+    return F.struct(F.lit(donor).alias("donor"), *ends)
+
+
 def store_approximately_filled(trips: DataFrame, target: Table, columns: Sequence[str] = TRIP_MEASURES) -> DataFrame:
     """Replace ``target`` by the trips with approximate medians in their gaps; report each column's fill."""
     estimates = approximate_medians(trips, columns)

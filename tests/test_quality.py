@@ -1,10 +1,11 @@
 import random
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 
 import numpy as np
 import pandas as pd
 
 from meterhouse.quality import queries
+from meterhouse.quality.drift import distribution_drift
 from meterhouse.quality.duplicates import match_fare_reversals
 from meterhouse.quality.outliers import clipped_validity_caps
 from meterhouse.quality.repairs import impute_distance_by_route, store_approximately_filled
@@ -57,6 +58,23 @@ def test_clipping_copes_with_equal_nearly_equal_and_absent_values(spark):
     assert_same_rows(rows(caps), [clipped_by_brute_force(name, values[name]) for name in ("equal", "close")])
 
 
+def test_drift_finds_the_greatest_gap_among_densely_packed_values(spark):
+    generator = np.random.default_rng(5)
+    files = {
+        "a": 7 + generator.normal(0, 1e-7, 300),
+        "b": 7 + generator.normal(5e-8, 1e-7, 200),
+        "c": 7 + generator.normal(0, 1e-3, 250).round(4),
+        "d": 7 + generator.normal(0, 1e-3, 400),
+    }
+    expected = []
+    for (previous, old), (file, new) in pairwise(files.items()):
+        gap = max(abs((new <= point).mean() - (old <= point).mean()) for point in [*old, *new])
+        expected.append((file, "miles", previous, len(new), len(old), gap))
+    readings = [(file, value) for file, values in files.items() for value in values]
+    frame = small_frame(spark, readings, "file_name string, reading double")
+    assert_same_rows(rows(distribution_drift(frame, {"miles": "reading"})), expected)
+
+
 def test_distances_fall_back_from_route_to_pickup_to_all(spark):
     usable = [(1, 2, 1.0), (1, 3, 5.0), (1, None, 6.0), (None, None, 9.0), (None, None, 9.0)]
     broken = [(1, 2, 0.0), (1, None, NAN), (None, None, None)]
