@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterhouse.analytics import demand, network, revenue, routes, sketches
 from meterhouse.operators.sampling import stratified_sample
@@ -109,8 +108,5 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str, share: float = 0.01, seed: int = 7) -> DataFrame:
     """Draw a repeatable, weighted sample in which every file and vendor is represented."""
-    columns = ["file_name", *TRIP_IDENTITY, "trip_distance", "total_amount"]
-    trips = Snapshot(spark, data_dir).trips().select(columns)
-    # Copies of a trip differ only in where they are stored. The folder is left out, so it can move.
-    identity = [*columns, F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    return stratified_sample(trips, ["file_name", "vendorid"], share, seed, identity)
+    trips = Snapshot(spark, data_dir).trips().select("file_name", *TRIP_IDENTITY, "trip_distance", "total_amount")
+    return stratified_sample(trips, ["file_name", "vendorid"], share, seed)

@@ -180,7 +180,7 @@ def _query(args: Namespace) -> DataFrame:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
+    return Warehouse(build_session(), args.warehouse, args.catalog_prefix)
 
 
 def _periods(args: Namespace) -> list[Period]:
@@ -209,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
 
     warehouse, files, limits, years = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+    warehouse.add_argument("--catalog-prefix", default="", help="put before the layers' database names")
     files.add_argument("template", help="path of a monthly file, such as in/trips_{year}-{month:02d}.parquet")
     files.add_argument("--first-year", type=int, default=ingestion.FIRST_YEAR)
     files.add_argument("--end-year", type=int, default=ingestion.END_YEAR, help="the first year that is left out")

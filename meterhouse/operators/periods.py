@@ -41,10 +41,10 @@ def to_published_trips(raw: DataFrame) -> DataFrame:
 
 def in_periods(periods: Iterable[Period]) -> Column:
     """Whether a row belongs to one of the periods, in a form that prunes partitions and row groups."""
-    clauses = [
-        f"(source_year = {year:d} AND source_month IN ({', '.join(f'{p.month:d}' for p in months)}))"
-        for year, months in groupby(sorted(periods), key=lambda period: period.year)
-    ]
+    clauses = []
+    for year, of_year in groupby(sorted(periods), key=lambda period: period.year):
+        months = ", ".join(f"{period.month:d}" for period in of_year)
+        clauses.append(f"(source_year = {year:d} AND source_month IN ({months}))")
     return F.expr(" OR ".join(clauses) or "false")
 
 

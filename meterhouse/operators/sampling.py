@@ -5,47 +5,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import broadcast_if_small
-from meterhouse.operators.ordering import running_totals
+from meterhouse.operators.ordering import repeat_rows, running_totals
 from meterhouse.scratch import checkpoint, materialize
 
 _ROWS_PER_SLICE = 1_000_000
 
 
 def stratified_sample(
-    frame: DataFrame,
-    strata: Sequence[str],
-    share: float,
-    seed: int,
-    row_identity: Sequence[Column | str],
-    margin: float = 6.0,
+    frame: DataFrame, strata: Sequence[str], share: float, seed: int, margin: float = 6.0
 ) -> DataFrame:
     """Draw exactly ceil(``share`` * n) of each stratum's n rows, and add ``weight``: n over that number.
 
-    Every row gets a lottery number from the ``seed`` and its ``row_identity``, which must tell it from
-    all other rows, and the lowest numbers of a stratum win. Only rows whose number is low enough to
-    stand a chance are shuffled, following Meng, "Scalable Simple Random Sampling and Stratified
+    Every row gets a lottery ticket, and the lowest tickets of a stratum win. Only tickets that are low
+    enough to stand a chance are sorted, following Meng, "Scalable Simple Random Sampling and Stratified
     Sampling" (2013). That shortlist is ``margin`` standard deviations longer than the sample, and is
-    drawn up again with a wider margin should any stratum fall short, so the margin never changes the
-    result.
+    drawn up again with a wider margin should any stratum fall short. The sample therefore depends on
+    the ``seed`` and the rows alone, not on the margin or on how the rows are ordered, split or stored.
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share must lie in (0, 1], got {share}")
-    tickets = frame.withColumns(
-        {
-            "_stratum": F.struct(*strata),
-            "_ticket": F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row_identity), 11) / float(2**53),
-        }
-    )
+    stratum, size, quota = F.struct(*strata).alias("_stratum"), F.col("_size"), F.col("_quota")
     quotas = checkpoint(
-        tickets.groupBy("_stratum")
+        frame.groupBy(*strata)
         .agg(F.count("*").alias("_size"))
-        .withColumn("_quota", F.ceil(F.col("_size") * F.lit(Decimal(str(share)))).cast("bigint"))
+        .select(stratum, size, F.ceil(size * F.lit(Decimal(str(share)))).cast("bigint").alias("_quota"))
     )
-    size, quota = F.col("_size"), F.col("_quota")
+    tickets = _with_tickets(frame, seed).select("*", stratum)
     entrants = tickets.join(broadcast_if_small(quotas, quotas.count()), "_stratum")
 
     while True:
@@ -64,3 +53,10 @@ def stratified_sample(
         keys=["_stratum"],
     )
     return ranked.where(F.col("_rank") <= quota).select(*frame.columns, (size / quota).alias("weight"))
+
+
+def _with_tickets(frame: DataFrame, seed: int) -> DataFrame:
+    """Add a ``_ticket`` in [0, 1) from a hash of the row. Equal rows are numbered, so each has its own."""
+    numbered = repeat_rows(frame.groupBy(frame.columns).agg(F.count("*").alias("_copies")), "_copies")
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *numbered.columns), 11)
+    return numbered.select(*frame.columns, (bits / float(2**53)).alias("_ticket"))

@@ -38,7 +38,7 @@ _SCHEMAS = {
 
 
 class Snapshot:
-    """The tables ``<folder>/<name>.parquet``; the README lists them."""
+    """The tables ``<folder>/<name>.parquet``; ``docs/queries.md`` lists them."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

@@ -42,7 +42,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     prefix = f"test_{abs(hash(tmp_path))}_"
-    return Warehouse(spark, str(tmp_path / "warehouse"), prefix)
+    return Warehouse(spark, str(tmp_path / "the warehouse"), prefix)
 
 
 @pytest.fixture(scope="session")

@@ -41,7 +41,7 @@ def test_row_numbers_are_gapless_and_ordered_despite_a_huge_tie(spark, input_par
 def test_a_large_count_is_expanded_by_many_tasks(spark):
     counts = small_frame(spark, [("hot", 10_050), ("one", 1), ("none", 0)], "name string, copies bigint")
     repeated = repeat_rows(counts, "copies", chunk_size=100)
-    assert Counter(column(repeated, "name")) == {"hot": 10_050, "one": 1}
+    assert rows(repeated) == [*(("hot", copy) for copy in range(10_050)), ("one", 0)]
     assert max(partition_sizes(repeated)) < 3000
 
 
@@ -91,7 +91,7 @@ def population(spark):
 
 @pytest.fixture(scope="module")
 def sample(population):
-    return rows(stratified_sample(population, ["name"], 0.01, 3, population.columns))
+    return rows(stratified_sample(population, ["name"], 0.01, 3))
 
 
 def test_every_stratum_gets_its_exact_quota_and_weight(sample):
@@ -105,10 +105,16 @@ def test_every_stratum_gets_its_exact_quota_and_weight(sample):
 
 
 def test_neither_partitioning_nor_too_short_a_shortlist_changes_the_sample(population, sample):
-    again = stratified_sample(population.repartition(5), ["name"], 0.01, 3, population.columns, margin=0)
+    again = stratified_sample(population.repartition(5), ["name"], 0.01, 3, margin=0)
     assert rows(again) == sample
 
 
 def test_another_seed_draws_other_rows(population, sample):
-    other = rows(stratified_sample(population, ["name"], 0.01, 4, population.columns))
+    other = rows(stratified_sample(population, ["name"], 0.01, 4))
     assert len(set(other) & set(sample)) < 10
+
+
+def test_copies_of_a_row_are_sampled_one_by_one(spark):
+    frame = spark.range(30_000).selectExpr("'all' AS name", "if(id % 3 = 0, -1, id) AS number")
+    drawn = column(stratified_sample(frame, ["name"], 0.01, 3), "number")
+    assert len(drawn) == 300 and 70 < drawn.count(-1) < 130
