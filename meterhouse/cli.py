@@ -26,6 +26,7 @@ from meterhouse.queries import all_queries
 from meterhouse.session import build_session
 from meterhouse.sources.jdbc import EXPORT_BATCH_ROWS, EXPORT_CONNECTIONS, JdbcTable
 from meterhouse.sources.monthly_files import MonthlyFiles
+from meterhouse.sources.tables import Table
 from meterhouse.streaming import demand, loads
 from meterhouse.streaming.jobs import read_arrivals
 from meterhouse.warehouse import Warehouse
@@ -48,15 +49,23 @@ _STREAM_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the job refuses its input or its settings."""
+    """Run one command. The exit status is 1 if the job refuses its input, or a strict check fails."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
     try:
-        args.run(args).show(args.rows, truncate=False)
+        result = args.run(args)
+        if args.output:
+            saved = Table(result.sparkSession, args.output)
+            saved.replace(result)
+            result = saved.read()
     except MeterhouseError as error:
         log.error("%s", error)
         return 1
+    result.show(args.rows, truncate=False)
+    if args.strict and "passed" in result.columns and not result.where("NOT passed").isEmpty():
+        log.error("some checks did not pass")
+        return 1
     return 0
 
 
@@ -161,7 +170,7 @@ def _export_database(args: Namespace) -> DataFrame:
 
 def _stream(args: Namespace) -> DataFrame:
     """Run a streaming job over the files that arrive in a folder."""
-    job = _STREAM_JOBS[args.job](_warehouse(args))
+    job = _STREAM_JOBS[args.job](_warehouse(args), _limits(args))
     arrivals = read_arrivals(job.warehouse.spark, args.folder, job.input_schema, args.files_per_batch)
     job.start(arrivals, args.interval).awaitTermination()
     return count_rows({job.table.path: job.table.read()})
@@ -204,10 +213,12 @@ def _parser() -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=groups)
         added.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")
-        added.set_defaults(run=run)
+        added.add_argument("--output", help="also store the whole result, replacing the Parquet table at this path")
+        added.set_defaults(run=run, strict=False)
         return added
 
-    warehouse, files, limits, years = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, files, limits, years, strict = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    strict.add_argument("--strict", action="store_true", help="exit with 1 if a reported check did not pass")
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     warehouse.add_argument("--catalog-prefix", default="", help="put before the layers' database names")
     files.add_argument("template", help="path of a monthly file, such as in/trips_{year}-{month:02d}.parquet")
@@ -231,7 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, warehouse, files, limits, years)
     command(_reconcile, warehouse, limits)
     command(_quarantine, warehouse, limits)
-    command(_models, warehouse, limits)
+    command(_models, warehouse, limits, strict)
     load_file = command(_load_file, warehouse)
     load_file.add_argument("file")
     load_file.add_argument("--table", default="latest_month")
@@ -246,13 +257,13 @@ def _parser() -> argparse.ArgumentParser:
     export_database.add_argument("table")
     export_database.add_argument("--batch-size", type=int, default=EXPORT_BATCH_ROWS)
     export_database.add_argument("--connections", type=int, default=EXPORT_CONNECTIONS)
-    stream = command(_stream, warehouse)
+    stream = command(_stream, warehouse, limits)
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("folder")
     stream.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
     command(_sql, warehouse).add_argument("statement")
-    query = command(_query)
+    query = command(_query, strict)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("snapshot", help="a folder with one Parquet table per name")
     return parser

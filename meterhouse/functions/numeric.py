@@ -6,7 +6,16 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, LongType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    LongType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 # Fine enough to tell apart whole seconds up to three hours, and whole cents up to 160 dollars.
 BAND_RESOLUTION = 16_384
@@ -44,15 +53,17 @@ def round_to_hundredths(value: Column) -> Column:
 
 def to_code(value: Column | str) -> Column:
     """A code that may be stored as a float, rounded half to even; null if NaN or beyond 32 bits."""
-    return F.rint(value).try_cast("int")
+    return F.rint(nan_to_null(value)).try_cast("int")
 
 
 def convert(value: Column, source: DataType, target: DataType) -> Column:
     """Cast the way a SQL warehouse does, but give null for NaN and for values that do not fit.
 
     Spark's own cast would truncate a fraction to an integer; this rounds it half to even. Decimals
-    round half away from zero.
+    round half away from zero. A zoned time becomes its reading in UTC, not in the session's zone.
     """
+    if isinstance(source, TimestampType) and isinstance(target, TimestampNTZType):
+        return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(value)
     if is_floating(source):
         value = nan_to_null(value)
         if isinstance(target, IntegralType):
@@ -60,7 +71,10 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
         if isinstance(target, LongType):
             # Spark's range check lets exactly this value through, as the greatest 64-bit integer.
             value = F.nullif(value, F.lit(2.0**63))
-    return value if source == target else value.try_cast(target.simpleString())
+    if source == target:
+        return value
+    converted = value.try_cast(target.simpleString())
+    return nan_to_null(converted) if isinstance(source, StringType) and is_floating(target) else converted
 
 
 def magnitude_band(value: Column | str, resolution: int = BAND_RESOLUTION) -> Column:

@@ -6,6 +6,8 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
+from meterhouse.errors import ConfigurationError
+
 ALL_MONTHS = tuple(range(1, 13))
 
 # A YYYY-MM label that is not part of a longer number.
@@ -36,9 +38,9 @@ def period_range(first_year: int, end_year: int, months: Iterable[int] = ALL_MON
     """The chosen months of every year from ``first_year`` up to, but not including, ``end_year``."""
     chosen = sorted(set(months))
     if not chosen or not set(chosen) <= set(ALL_MONTHS):
-        raise ValueError(f"months must be chosen from 1 to 12, got {chosen}")
+        raise ConfigurationError(f"months must be chosen from 1 to 12, got {chosen}")
     if end_year <= first_year:
-        raise ValueError(f"the excluded end year {end_year} must come after the first year {first_year}")
+        raise ConfigurationError(f"the excluded end year {end_year} must come after the first year {first_year}")
     return [Period(year, month) for year in range(first_year, end_year) for month in chosen]
 
 

@@ -124,6 +124,7 @@ class Sandbox(Snapshot):
     def restore_zone_file(self) -> str:
         """Unpack ``zone_csv`` into the one CSV file whose lines it holds, and return its path."""
         path = self.warehouse.path("published", "zones")
+        # The lookup has a line per zone and does not grow with the trips, so one task can write it.
         self.read("zone_csv").repartition(1).sortWithinPartitions("line_no").select("line_text").write.text(path)
         return path
 

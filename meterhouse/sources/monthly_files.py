@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from meterhouse.concurrency import run_concurrently
 from meterhouse.errors import ConfigurationError, LayoutError
@@ -20,7 +21,7 @@ from meterhouse.operators.columns import conform, conformed_columns, union_all
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.periods import count_by_file, count_by_period, to_raw_trips
 from meterhouse.periods import Period
-from meterhouse.schemas import PERIOD, PERIOD_VALUES, RAW_TRIP_VALUES
+from meterhouse.schemas import PERIOD, PERIOD_VALUES, RAW_TRIP_VALUES, layout
 from meterhouse.sources.storage import StoragePath
 from meterhouse.summaries import small_frame
 
@@ -31,10 +32,10 @@ Result = TypeVar("Result")
 MISSING = "missing"
 UNREADABLE = "unreadable"
 
-# Spark's error condition for a file that it cannot decode. Any other failure must stop the job.
-_DAMAGED_FILE = "FAILED_READ_FILE"
+# Spark's messages for files that it cannot decode. Any other failure must stop the job.
+_DAMAGED_FILE = re.compile(r"\[(?:FAILED_READ_FILE|CANNOT_MERGE_SCHEMAS|PARQUET_TYPE_).*")
 
-_FILE_PERIODS = StructType([StructField("_file", StringType()), *PERIOD_VALUES])
+_FILE_PERIODS = layout(PERIOD_VALUES, _file=StringType())
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ class BundledFiles:
 
 
 class MonthlyFiles:
-    """The files of some periods, as one table with the columns of ``layout`` plus the period.
+    """The files of some periods, as one table with the given ``columns`` plus the period.
 
     ``template`` is a path with ``{year}`` and ``{month:02d}`` placeholders that names a Parquet file
     or a folder of them. Every month is opened with its own schema, because Spark cannot read a column
@@ -91,11 +92,11 @@ class MonthlyFiles:
         spark: SparkSession,
         template: str,
         periods: Iterable[Period],
-        layout: StructType = RAW_TRIP_VALUES,
+        columns: StructType = RAW_TRIP_VALUES,
     ) -> None:
         self.skipped: dict[Period, SkippedMonth] = {}
         self._spark = spark
-        self._layout = layout
+        self._layout = columns
         self._paths = {period: template.format(year=period.year, month=period.month) for period in periods}
         if len(set(self._paths.values())) < len(self._paths):
             raise ConfigurationError(f"{template} must give every year and month a path of its own")
@@ -123,7 +124,7 @@ class MonthlyFiles:
         try:
             return action(self.read(chosen))
         except (Py4JJavaError, PySparkException) as error:
-            if _DAMAGED_FILE not in str(error):
+            if not _DAMAGED_FILE.search(str(error)):
                 raise
         run_concurrently(self._spark, self._decode, chosen)
         return action(self.read(chosen))
@@ -131,7 +132,7 @@ class MonthlyFiles:
     @property
     def schema(self) -> StructType:
         """The columns of :meth:`read`."""
-        return StructType([*self._layout, *PERIOD_VALUES])
+        return layout(self._layout, PERIOD_VALUES)
 
     def _open(self, period: Period) -> None:
         path = self._paths[period]
@@ -161,10 +162,10 @@ class MonthlyFiles:
                     self._skip(period, UNREADABLE, _first_line(error))
 
     def _skip_if_damaged(self, period: Period, error: Exception) -> None:
-        causes = [line for line in str(error).splitlines() if _DAMAGED_FILE in line]
+        causes = _DAMAGED_FILE.findall(str(error))
         if not causes:
             raise error
-        self._skip(period, UNREADABLE, causes[-1][causes[-1].index(_DAMAGED_FILE) - 1 :])
+        self._skip(period, UNREADABLE, causes[-1])
 
     def _skip(self, period: Period, status: str, reason: str) -> None:
         log.warning("skipping %s, which is %s: %s", period, status, reason)
@@ -184,7 +185,7 @@ class MonthlyFiles:
         rows = self._spark.read.schema(schema).parquet(*[self._paths[period] for period in months])
         # The file list spells a path without a host as file:///a, the metadata column as file:/a.
         files = [
-            (file.replace(":///", ":/", 1), *period)
+            (*period, file.replace(":///", ":/", 1))
             for period in months
             for file in self._opened[period].inputFiles()
         ]

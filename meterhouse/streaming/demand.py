@@ -14,6 +14,7 @@ from meterhouse.operators.columns import union_labelled
 from meterhouse.operators.periods import add_source_period
 from meterhouse.schemas import PERIOD, PICKUP, layout
 from meterhouse.scratch import checkpoint
+from meterhouse.sources.tables import Table
 from meterhouse.streaming.jobs import StreamJob
 from meterhouse.summaries import distinct_labels
 from meterhouse.warehouse import Warehouse
@@ -51,11 +52,8 @@ class HourlyZoneDemand(StreamJob):
     name = "hourly-demand"
     output_mode = "update"
 
-    def __init__(self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS) -> None:
-        super().__init__(warehouse)
-        self.limits = limits
-        schema = layout(_HOURLY_DEMAND, month=StringType())
-        self.table = warehouse.table("gold", "hourly_zone_demand", schema, ["month"]).create_if_absent()
+    def output_table(self) -> Table:
+        return self.warehouse.table("gold", "hourly_zone_demand", layout(_HOURLY_DEMAND, month=StringType()), ["month"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         pickups = zone_pickups(filter_valid_trips(arrivals, self.limits))
@@ -79,10 +77,13 @@ class ZoneBusySpells(StreamJob):
     name = "busy-spells"
 
     def __init__(self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS, max_gap_minutes: int = 30) -> None:
-        super().__init__(warehouse)
-        self.limits = limits
+        if max_gap_minutes < 1:
+            raise ValueError("the gap between spells must be a minute at least")
+        super().__init__(warehouse, limits)
         self.max_gap_minutes = max_gap_minutes
-        self.table = warehouse.table("gold", "zone_busy_spells", _SPELLS, ["month"]).create_if_absent()
+
+    def output_table(self) -> Table:
+        return self.warehouse.table("gold", "zone_busy_spells", _SPELLS, ["month"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return zone_pickups(filter_valid_trips(arrivals, self.limits)).select("location_id", PICKUP, "total_amount")
@@ -141,15 +142,16 @@ class WatermarkedDemand(StreamJob):
     def __init__(self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS, wait_minutes: int = 24 * 60) -> None:
         if wait_minutes < 0:
             raise ValueError("an hour cannot be published before it has ended")
-        super().__init__(warehouse)
-        self.limits = limits
+        super().__init__(warehouse, limits)
         self.wait_minutes = wait_minutes
         # The hour that holds the latest pickup is always still open, so this table also keeps the clock.
         open_hours = layout(_HOURLY_DEMAND, clock_minute=LongType())
-        self.table = warehouse.table("gold", "published_demand", _HOURLY_DEMAND).create_if_absent()
         self.open_hours = warehouse.table("gold", "unpublished_demand", open_hours).create_if_absent()
         self.late_trips = warehouse.table("gold", "late_trips", _LATE_TRIPS).create_if_absent()
 
+    def output_table(self) -> Table:
+        return self.warehouse.table("gold", "published_demand", _HOURLY_DEMAND)
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         pickups = add_source_period(zone_pickups(filter_valid_trips(arrivals, self.limits)))
         is_credible = month_start() <= F.make_date(*PERIOD, F.lit(1))

@@ -6,9 +6,11 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits
 from meterhouse.operators.columns import normalize_column_names
 from meterhouse.schemas import TRIP_FILES
 from meterhouse.sources.tables import Table
@@ -21,27 +23,37 @@ BYTES_PER_BATCH = 256 * 1024**3
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType = TRIP_FILES, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, oldest first, as a stream with lower-case column names."""
+    """The Parquet files that appear in a folder, oldest first, as a stream with lower-case column names.
+
+    Where the schema has a ``file_name`` that a file does not fill, the file's own name stands in.
+    """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return normalize_column_names(spark.readStream.schema(schema).options(**limit).parquet(path))
+    arrivals = spark.readStream.schema(schema).options(**limit).parquet(path)
+    if "file_name" in schema.names:
+        arrivals = arrivals.withColumn("file_name", F.coalesce("file_name", "_metadata.file_name"))
+    return normalize_column_names(arrivals)
 
 
 class StreamJob(ABC):
     """A job that applies each micro-batch of a stream to warehouse tables.
 
     After a failure Spark repeats the last batch. A batch therefore comes with a load id that is the
-    same on every attempt, and a table ignores a load whose id it has committed already.
+    same on every attempt, and a table ignores a load whose id it has committed already. ``limits``
+    matter only to the jobs that keep valid trips.
     """
 
     name: ClassVar[str]
     input_schema: ClassVar[StructType] = TRIP_FILES
     output_mode: ClassVar[str] = "append"
 
-    # The job's main output.
-    table: Table
-
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS) -> None:
         self.warehouse = warehouse
+        self.limits = limits
+        self.table = self.output_table().create_if_absent()
+
+    @abstractmethod
+    def output_table(self) -> Table:
+        """The job's main output."""
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output is handed to :meth:`store`."""

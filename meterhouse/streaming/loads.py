@@ -19,7 +19,7 @@ from meterhouse.plans.fact import build_fact_rows
 from meterhouse.quality.audits import raw_quality_report
 from meterhouse.schemas import PUBLISHED_TRIP_VALUES, RAW_TRIPS, TRIP_COLUMNS, layout
 from meterhouse.scratch import checkpoint
-from meterhouse.sources.tables import with_file_position
+from meterhouse.sources.tables import Table, with_file_position
 from meterhouse.streaming.jobs import StreamJob
 from meterhouse.summaries import distinct_labels
 from meterhouse.warehouse import Warehouse
@@ -49,9 +49,8 @@ class RawIngestion(StreamJob):
 
     name = "raw-ingestion"
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        self.table = warehouse.raw_trips.create_if_absent()
+    def output_table(self) -> Table:
+        return self.warehouse.raw_trips
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return to_raw_trips(arrivals)
@@ -66,10 +65,8 @@ class StarSchemaLoad(StreamJob):
     name = "star-schema"
     input_schema = RAW_TRIPS
 
-    def __init__(self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS) -> None:
-        super().__init__(warehouse)
-        self.limits = limits
-        self.table = warehouse.fact_trips.create_if_absent()
+    def output_table(self) -> Table:
+        return self.warehouse.fact_trips
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return with_file_position(arrivals)
@@ -86,9 +83,8 @@ class RawAudit(StreamJob):
     name = "raw-audit"
     output_mode = "complete"
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        self.table = warehouse.table("gold", "file_audit", _FILE_AUDIT).create_if_absent()
+    def output_table(self) -> Table:
+        return self.warehouse.table("gold", "file_audit", _FILE_AUDIT)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return raw_quality_report(arrivals, by=["file_name"])
@@ -99,27 +95,32 @@ class RawAudit(StreamJob):
 
 
 class ZoneEnrichment(StreamJob):
-    """Append arriving trips with their zone names, and quarantine those that the zone join would drop."""
+    """Append arriving trips with their zone names, and quarantine those that the zone join would drop.
+
+    Every batch reads the warehouse's raw zones afresh, so a reloaded lookup takes effect at once.
+    """
 
     name = "zone-enrichment"
 
-    def __init__(self, warehouse: Warehouse, zones: DataFrame | None = None) -> None:
-        super().__init__(warehouse)
-        self.zones = stage_zones(warehouse.raw_zones.read() if zones is None else zones)
-        enriched = layout(_LOCATED_TRIPS, pickup_location_name=StringType(), dropoff_location_name=StringType())
-        set_aside = layout(_LOCATED_TRIPS, failed_checks=StringType())
-        self.table = warehouse.table("silver", "enriched_trips", enriched).create_if_absent()
-        self.quarantine = warehouse.table("silver", "unenriched_trips", set_aside).create_if_absent()
+    def __init__(self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS) -> None:
+        super().__init__(warehouse, limits)
+        schema = layout(_LOCATED_TRIPS, failed_checks=StringType())
+        self.quarantine = warehouse.table("silver", "unenriched_trips", schema).create_if_absent()
+
+    def output_table(self) -> Table:
+        schema = layout(_LOCATED_TRIPS, pickup_location_name=StringType(), dropoff_location_name=StringType())
+        return self.warehouse.table("silver", "enriched_trips", schema)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return conform(with_route_names(arrivals), _LOCATED_TRIPS)
 
     def store(self, batch: DataFrame, load_id: str) -> None:
+        zones = stage_zones(self.warehouse.raw_zones.read())
         requirements = [
             *[NotNull(name) for name in ("passenger_count", *ROUTE)],
-            *[Relationship(end, self.zones, "location_id") for end in ROUTE],
+            *[Relationship(end, zones, "location_id") for end in ROUTE],
         ]
-        self.table.append(join_trip_zones(filter_not_null(batch, ["passenger_count"]), self.zones), load_id)
+        self.table.append(join_trip_zones(filter_not_null(batch, ["passenger_count"]), zones), load_id)
         self.quarantine.append(failing_rows(batch, requirements).hint("rebalance"), load_id)
 
 
@@ -133,10 +134,9 @@ class TripDeduplication(StreamJob):
 
     name = "deduplication"
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
+    def output_table(self) -> Table:
         schema = layout(PUBLISHED_TRIP_VALUES, pickup_month=StringType())
-        self.table = warehouse.table("silver", "distinct_trips", schema, ["pickup_month"]).create_if_absent()
+        return self.warehouse.table("silver", "distinct_trips", schema, ["pickup_month"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return conform(arrivals, PUBLISHED_TRIP_VALUES)

@@ -34,7 +34,8 @@ def stream_raw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add zone names to arriving trips, setting aside those without; return the enriched trips."""
     sandbox = Sandbox(spark, data_dir)
-    return _stream(ZoneEnrichment(sandbox.warehouse, sandbox.read("raw_zones")), sandbox, "trip_files")
+    sandbox.restore_raw_zones()
+    return _stream(ZoneEnrichment(sandbox.warehouse), sandbox, "trip_files")
 
 
 def stream_deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:

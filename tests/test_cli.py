@@ -1,6 +1,9 @@
+import pyarrow.parquet as pq
 import pytest
 
 from meterhouse.cli import main
+from meterhouse.schemas import RAW_TRIPS
+from meterhouse.sources.jdbc import URL_SETTING, JdbcTable
 from tests.support import trip, write_file
 
 
@@ -24,6 +27,7 @@ def test_from_monthly_files_to_sql_over_the_star_schema(run, tmp_path):
     run("rebuild", *warehouse, "2015-01")
     run("load-zones", *warehouse, tmp_path / "zones.csv")
     assert {passed for *_, passed in run("models", *warehouse)} == {"true"}
+    assert run("export-csv", *warehouse, tmp_path / "export")[0][1] == "3"
 
     revenue = """SELECT vendor_name, sum(total_amount) FROM clean.fact_trips JOIN clean.dim_vendor USING (vendor_key)
                  GROUP BY ALL ORDER BY ALL"""
@@ -36,10 +40,37 @@ def test_a_file_loads_on_its_own(run, tmp_path):
     assert run("load-file", "--warehouse", tmp_path / "warehouse", file) == [["latest_month", "3"]]
 
 
-def test_a_ready_made_query_runs_over_a_snapshot(run, data_dir):
-    assert len(run("query", "check_inventory", data_dir)) == 6
+def test_a_ready_made_query_runs_over_a_snapshot_and_stores_its_whole_result(run, data_dir, tmp_path):
+    assert len(run("query", "check_inventory", data_dir, "--rows", 2, "--output", tmp_path / "checks")) == 2
+    assert pq.read_table(tmp_path / "checks").num_rows == 6
+
+
+@pytest.mark.parametrize(("period", "status"), [("2015-01", 0), ("2014-12", 1)])
+def test_a_strict_run_fails_with_its_checks(spark, tmp_path, period, status):
+    write_file(tmp_path / "trip_files.parquet", [trip(file=period)])
+    write_file(tmp_path / "raw_trips.parquet", [trip()], RAW_TRIPS)
+    assert main(["query", "check_inventory", str(tmp_path), "--strict"]) == status
 
 
 def test_a_refused_job_exits_with_a_message(spark, tmp_path, caplog):
     assert main(["star", "--warehouse", str(tmp_path)]) == 1
     assert "there is no table" in caplog.text
+
+
+def test_raw_layer_commands(run, spark, tmp_path):
+    file = write_file(tmp_path / "in" / "2015-01.parquet", [trip(), trip(fare_amount=0)])
+    warehouse = "--warehouse", tmp_path / "warehouse"
+    files = tmp_path / "in" / "{year}-{month:02d}.parquet", "--end-year", 2016, "--months", 1, 2
+
+    assert [month[2] for month in run("inspect", *files)] == ["read", "missing"]
+    assert [month[2] for month in run("ingest", *warehouse, *files)] == ["fresh", "missing"]
+    assert run("append", *warehouse, file, "2015-01") == [["2015", "1", "4", "4"]]
+    assert run("merge", *warehouse, *files) == [["2015", "1", "replaced"]]
+    assert run("quarantine", *warehouse) == [["accepted", "1"], ["quarantined", "1"]]
+    assert run("stream", *warehouse, "deduplication", file.parent)[0][1] == "2"
+
+    spark.conf.set(URL_SETTING, JdbcTable.embedded(spark, str(tmp_path / "database"), "raw", "trips").url)
+    try:
+        assert run("export-database", *warehouse, "raw", "trips") == [["raw.trips", "2"]]
+    finally:
+        spark.conf.unset(URL_SETTING)

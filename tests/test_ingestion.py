@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -91,6 +93,27 @@ def test_bad_months_neither_stop_the_load_nor_lose_stored_rows(spark, warehouse,
     assert count_by_period(warehouse.raw_trips.read()) == {(2015, 1): 3, (2015, 4): 1, (2015, 7): 3}
 
 
+def test_a_month_in_a_layout_that_spark_cannot_open_affects_no_other(spark, folder, template, publish):
+    pickup = "tpep_pickup_datetime"
+    publish(1, [trip()])
+    publish(2, [trip()], changed_layout(pickup, pa.field(pickup, pa.timestamp("ns"))))
+    publish(3, [trip()], FILE_LAYOUT.append(pa.field("vendorid", pa.int64())))
+    in_parts = folder / "2015" / "trips_04.parquet"
+    write_file(in_parts / "a.parquet", [trip()])
+    write_file(in_parts / "b.parquet", [trip(extra="x")], changed_layout("extra", pa.field("extra", pa.string())))
+
+    report = inspect_months(spark, template, period_range(2015, 2016, range(1, 5)))
+    assert column(report, "status") == ["read", "unreadable", "unreadable", "unreadable"]
+
+
+def test_zoned_times_are_read_as_utc_and_numbers_in_text_as_numbers(spark, template, publish):
+    pickup = "tpep_pickup_datetime"
+    publish(1, [trip("2015-03-08 02:30")], changed_layout(pickup, pa.field(pickup, pa.timestamp("us", "UTC"))))
+    publish(2, [trip(None, tip_amount="NaN")], changed_layout("tip_amount", pa.field("tip_amount", pa.string())))
+    trips = MonthlyFiles(spark, template, period_range(2015, 2016, [1, 2])).read()
+    assert rows(trips, pickup, "tip_amount") == [(datetime(2015, 3, 8, 2, 30), 2.0), (None, None)]
+
+
 def test_a_failure_that_is_not_a_damaged_file_stops_the_job(spark, template, publish):
     publish(1, [trip()])
     files = MonthlyFiles(spark, template, [Period(2015, 1)])

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from meterhouse.operators.dimensional import resolve_dimension_keys
 from meterhouse.queries import equivalent_sql
+from meterhouse.schemas import RAW_TRIPS, RAW_ZONES, TRIP_FILES
 from meterhouse.snapshot import Snapshot
 from meterhouse.streaming import queries
 from meterhouse.streaming.demand import HourlyZoneDemand, WatermarkedDemand, ZoneBusySpells
 from meterhouse.streaming.jobs import read_arrivals
 from meterhouse.streaming.loads import RawAudit, RawIngestion, StarSchemaLoad, TripDeduplication, ZoneEnrichment
-from tests.support import assert_same_table, column, rows, run_sql, stop_before_rename, trip, write_file
+from tests.support import assert_same_table, column, frame_of, rows, run_sql, stop_before_rename, trip, write_file
 
 JOBS = {
     RawIngestion: queries.stream_raw_ingestion,
@@ -76,8 +77,28 @@ def test_streamed_facts_keep_their_keys_and_top_up_their_month(warehouse, tmp_pa
     assert [vendor for _, vendor in final] == [2, 2, 1, None]
 
 
+def test_files_as_published_stream_through_the_raw_table_into_the_star_schema(spark, warehouse, tmp_path):
+    for month in ("2015-01", "2015-02"):
+        write_file(tmp_path / "inbox" / f"trips_{month}.parquet", [trip()], TRIP_FILES[1:])
+        RawIngestion(warehouse).catch_up(read_arrivals(spark, str(tmp_path / "inbox")))
+        StarSchemaLoad(warehouse).catch_up(read_arrivals(spark, warehouse.raw_trips.path, RAW_TRIPS))
+    assert rows(warehouse.fact_trips.read(), "trip_key", "source_month") == [(1, 1), (2, 2)]
+
+
+def test_a_running_enrichment_picks_up_a_reloaded_zone_lookup(spark, warehouse, tmp_path):
+    def load_zones(name):
+        warehouse.raw_zones.replace(frame_of(spark, [{"locationid": 1, "_zone": name}], RAW_ZONES))
+
+    load_zones("Old Pier")
+    inbox = Inbox(tmp_path / "inbox", ZoneEnrichment(warehouse))
+    load_zones("New Pier")
+    inbox.deliver(trip(dolocationid=1))
+    assert column(inbox.job.table.read(), "pickup_location_name") == ["New Pier"]
+
+
 def test_a_trip_without_zone_names_is_set_aside_once(spark, warehouse, tmp_path, data_dir):
-    job = ZoneEnrichment(warehouse, Snapshot(spark, data_dir).read("raw_zones"))
+    warehouse.raw_zones.replace(Snapshot(spark, data_dir).read("raw_zones"))
+    job = ZoneEnrichment(warehouse)
     dropped = trip(passenger_count=None, pulocationid=44), trip(pulocationid=None, dolocationid=777)
     Inbox(tmp_path / "inbox", job).deliver(trip(), *dropped, stop_within="/unenriched_trips/pending")
     assert job.table.read().count() == 1
