@@ -1,5 +1,5 @@
 """Models fitted to the trips.
 
-Every training row counts. Where a fit needs several passes, Spark first reduces the rows to weighted
+Every training row is read. Where a fit needs several passes, Spark first reduces the rows to weighted
 cells or moments, and the passes read only those.
 """

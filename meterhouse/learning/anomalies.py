@@ -18,8 +18,10 @@ from meterhouse.functions.labels import FLAT_AIRPORT_RATE, STANDARD_RATE
 from meterhouse.functions.numeric import finite_or_null
 from meterhouse.functions.times import trip_duration_minutes
 from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits, is_valid_trip
+from meterhouse.learning.weights import distinct_trips
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.schemas import DURATION
+from meterhouse.scratch import checkpoint
 from meterhouse.summaries import small_frame
 
 MEASURES = (DURATION, "trip_distance", "fare_amount", "total_amount")
@@ -31,10 +33,12 @@ _ODD_SCORES = (0.0, 4.42, 4.80, 5.09, 5.34)
 # A tariff with fewer ordinary trips than this is judged by the cloud of the commonest one.
 _MIN_TARIFF_TRIPS = 50
 
-# Differences of about 1% are never odd. This also keeps a cloud without spread invertible.
-_MIN_VARIANCE = 1e-4
+# Cells are about 5% wide. Adding back the spread inside a cell also keeps every cloud invertible.
+_CELL_WIDTH = 0.05
+_CELL_VARIANCE = _CELL_WIDTH**2 / 12
 
 _POSITIONS = range(len(MEASURES))
+_LOGS = tuple(f"_log_{position}" for position in _POSITIONS)
 _PAIRS = tuple(combinations_with_replacement(_POSITIONS, 2))
 
 
@@ -48,11 +52,11 @@ class Cloud:
 
     @classmethod
     def from_moments(cls, row: Row) -> Cloud:
-        """Unpack a row of counts, means and pairwise covariances."""
-        covariance = np.zeros((len(MEASURES), len(MEASURES)))
-        for (first, second), value in zip(_PAIRS, row.covariances):
-            covariance[first, second] = covariance[second, first] = value
-        return cls(row.trips, np.array(row.means), covariance + np.eye(len(MEASURES)) * _MIN_VARIANCE)
+        """Build a cloud from a count, the means and the mean products of every two measures."""
+        mean, products = np.array(row.means), np.zeros((len(MEASURES), len(MEASURES)))
+        for (first, second), value in zip(_PAIRS, row.mean_products):
+            products[first, second] = products[second, first] = value
+        return cls(row.trips, mean, products - np.outer(mean, mean) + np.eye(len(MEASURES)) * _CELL_VARIANCE)
 
     def precision(self, known: int) -> list[float]:
         """The flattened inverse covariance of the measures in the bit mask ``known``; zero for the others."""
@@ -71,21 +75,29 @@ def score_trips(trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFr
     only if it has none, or if no trip at all is valid.
     """
     trips = trips.withColumn(DURATION, trip_duration_minutes())
-    valid = trips.where(is_valid_trip(limits))
-    ordinary = _score(valid, _fit(valid)).where(~F.col("is_anomalous"))
-    return _score(trips, _fit(ordinary))
-
-
-def _fit(trips: DataFrame) -> dict[str, Cloud]:
-    logs = [f"_log_{position}" for position in _POSITIONS]
-    moments = (
-        _with_model_inputs(trips)
-        .groupBy("_tariff")
-        .agg(
-            F.count("*").alias("trips"),
-            F.array(*map(F.avg, logs)).alias("means"),
-            F.array(*[F.covar_pop(logs[first], logs[second]) for first, second in _PAIRS]).alias("covariances"),
-        )
+    inputs = _with_model_inputs(trips)
+    cells = checkpoint(_to_cells(inputs.where(is_valid_trip(limits))))
+    ordinary = _score(cells, _fit(cells)).where(~F.col("is_anomalous"))
+    return _score(inputs, _fit(ordinary)).drop("_tariff", *_LOGS)
+
+
+def _to_cells(inputs: DataFrame) -> DataFrame:
+    """Merge the trips of a tariff that nearly agree in every measure into one weighted point."""
+    bands = [F.rint(F.col(name) / _CELL_WIDTH) for name in _LOGS]
+    cells = inputs.groupBy("_tariff", *bands).agg(
+        distinct_trips().alias("trips"), *[F.avg(name).alias(name) for name in _LOGS]
+    )
+    return cells.select("_tariff", "trips", *_LOGS)
+
+
+def _fit(cells: DataFrame) -> dict[str, Cloud]:
+    def mean(value: str) -> Column:
+        return F.expr(f"sum(trips * {value}) / sum(trips)")
+
+    moments = cells.groupBy("_tariff").agg(
+        F.sum("trips").alias("trips"),
+        F.array(*map(mean, _LOGS)).alias("means"),
+        F.array(*[mean(f"{_LOGS[first]} * {_LOGS[second]}") for first, second in _PAIRS]).alias("mean_products"),
     )
     clouds = {row["_tariff"]: Cloud.from_moments(row) for row in sorted(moments.collect())}
     if not clouds:
@@ -95,7 +107,7 @@ def _fit(trips: DataFrame) -> dict[str, Cloud]:
     return {tariff: reliable.get(tariff, commonest) for tariff in TARIFFS}
 
 
-def _score(trips: DataFrame, clouds: dict[str, Cloud]) -> DataFrame:
+def _score(inputs: DataFrame, clouds: dict[str, Cloud]) -> DataFrame:
     """With d the trip's offsets from the mean and P the precision, the score is the root of d'Pd.
 
     That product has one term per measure, and the measure with the largest term is the oddest.
@@ -111,13 +123,12 @@ def _score(trips: DataFrame, clouds: dict[str, Cloud]) -> DataFrame:
     score = F.sqrt(F.abs(F.expr(" + ".join(terms))))
     oddest = F.coalesce(*[F.when(F.col(each) == F.greatest(*terms), name) for name, each in zip(MEASURES, terms)])
     return (
-        _with_model_inputs(trips)
-        .withColumn("_known", F.expr(known))
-        .join(_cloud_table(trips.sparkSession, clouds), ["_tariff", "_known"], "left")
+        inputs.withColumn("_known", F.expr(known))
+        .join(_cloud_table(inputs.sparkSession, clouds), ["_tariff", "_known"], "left")
         .withColumns(offsets)
         .withColumns(terms)
         .select(
-            *trips.columns,
+            *inputs.columns,
             score.alias("anomaly_score"),
             (score > F.col("_odd_score")).alias("is_anomalous"),
             oddest.alias("oddest_measure"),
@@ -139,7 +150,7 @@ def _cloud_table(spark: SparkSession, clouds: dict[str, Cloud]) -> DataFrame:
 def _with_model_inputs(trips: DataFrame) -> DataFrame:
     rate = F.coalesce(finite_or_null("ratecodeid"), F.lit(STANDARD_RATE))
     tariff = F.when(rate == STANDARD_RATE, "standard").when(rate == FLAT_AIRPORT_RATE, "flat").otherwise("other")
-    logs = {f"_log_{position}": _signed_log(finite_or_null(name)) for position, name in enumerate(MEASURES)}
+    logs = {log: _signed_log(finite_or_null(measure)) for log, measure in zip(_LOGS, MEASURES)}
     return trips.withColumns({"_tariff": tariff, **logs})
 
 

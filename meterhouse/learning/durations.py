@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.numeric import clamp
 from meterhouse.functions.times import calendar_date, iso_weekday
 from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits
+from meterhouse.learning.weights import distinct_trips
 from meterhouse.operators.cleaning import ROUTE, with_route_names
 from meterhouse.schemas import DURATION, PICKUP
 from meterhouse.scratch import checkpoint
@@ -45,7 +46,7 @@ class DurationModel:
             .agg(
                 F.avg(log_miles).alias("log_miles"),
                 F.avg(F.log(DURATION)).alias("log_minutes"),
-                F.count("*").alias("trips"),
+                distinct_trips().alias("trips"),
             )
         )
         trips = cells.agg(F.sum("trips")).first()[0]

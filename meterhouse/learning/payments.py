@@ -11,6 +11,7 @@ from meterhouse.functions.labels import CARD_PAYMENT, CASH_PAYMENT, UNLISTED_PAY
 from meterhouse.functions.numeric import finite_or_null
 from meterhouse.functions.times import calendar_date
 from meterhouse.learning.logistic import fit_logistic
+from meterhouse.learning.weights import distinct_trips
 from meterhouse.schemas import DROPOFF, PICKUP
 
 
@@ -23,7 +24,7 @@ def predict_payment_types(valid_trips: DataFrame, cutoff: date) -> DataFrame:
     payment = F.col("payment_type")
     is_labelled, is_past = payment.isin(CARD_PAYMENT, CASH_PAYMENT), calendar_date() < cutoff
     features = _features()
-    model = fit_logistic(valid_trips.where(is_labelled & is_past), features, payment == CARD_PAYMENT)
+    model = fit_logistic(valid_trips.where(is_labelled & is_past), features, payment == CARD_PAYMENT, distinct_trips())
 
     role = F.when(is_labelled & ~is_past, "test").when(payment.isNull() | (payment == UNLISTED_PAYMENT), "fill")
     likelier_type = F.when(F.col("card_probability") >= 0.5, CARD_PAYMENT).otherwise(CASH_PAYMENT)

@@ -1,0 +1,18 @@
+"""How much a cell of training trips should count."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from meterhouse.schemas import TRIP_IDENTITY
+
+
+def distinct_trips() -> Column:
+    """An aggregate: the number of different trips in a group, to within about 10%.
+
+    Copies of a record are no new evidence. Weighed by rows, one trip that was sent a billion times
+    would decide a model. The estimate needs a few bytes per group, where exact deduplication would
+    shuffle every trip.
+    """
+    return F.approx_count_distinct(F.xxhash64(*TRIP_IDENTITY), 0.1)

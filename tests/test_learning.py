@@ -83,13 +83,36 @@ def test_payment_types_are_mostly_right_on_later_trips(spark, training_dir):
     assert found.card_probability.between(0, 1).all() and (tested.predicted_type == tested.payment_type).mean() >= 0.95
 
 
-@pytest.mark.parametrize(("past", "probability"), [([], 0.5), ([trip(payment_type=2)] * 3, 0.2)])
+@pytest.mark.parametrize(
+    ("past", "probability"),
+    [
+        ([], 1 / 2),
+        ([trip(payment_type=2)] * 3, 1 / 3),
+        ([trip(payment_type=2, minutes=minutes) for minutes in (5, 6, 7)], 1 / 5),
+    ],
+    ids=["no trips", "copies of one cash trip", "three cash trips"],
+)
 def test_payment_types_fall_back_on_a_rate_without_both_kinds_to_learn_from(spark, past, probability):
     scored = [trip(payment_type=None, tip_amount=NAN, tolls_amount=INF), trip("2017-05-05 10:00", tip_amount=None)]
     found = predict_payment_types(valid_trips(spark, past + scored), CUTOFF)
     assert column(found, "card_probability") == pytest.approx([probability] * 2)
 
 
+def test_one_odd_trip_repeated_to_a_third_of_the_rows_does_not_steer_the_models(spark, training_dir):
+    trips = Snapshot(spark, training_dir).valid_trips()
+    slow_untipped_card_trip = trip(minutes=170, tip_amount=0.0, payment_type=1)
+    flooded = trips.unionByName(valid_trips(spark, [slow_untipped_card_trip] * (trips.count() // 2)))
+
+    def duration_error(training):
+        predicted = predict_later_durations(training, CUTOFF)
+        return predicted.selectExpr("avg(abs(actual_mins - predicted_mins))").first()[0]
+
+    tested = predict_payment_types(flooded, CUTOFF).where("role = 'test'")
+    accuracy = tested.selectExpr("avg(int(predicted_type = payment_type))").first()[0]
+    error_ratio = duration_error(flooded) / duration_error(trips)
+    assert accuracy >= 0.95 and error_ratio < 1.02, (accuracy, error_ratio)
+
+
 def test_forecast_beats_the_baseline(spark, training_dir):
     trips = valid_trip_table(training_dir)
     daily = trips.groupby([trips.PULocationID, trips.tpep_pickup_datetime.dt.date]).size().to_dict()
@@ -147,8 +170,10 @@ def test_a_passengers_own_label_does_not_affect_their_score(spark, data_dir):
     assert if_lost[0] == pytest.approx(if_saved[0], abs=1e-9) and if_lost != pytest.approx(if_saved, abs=1e-9)
 
 
-def test_anomalies_are_odd_mixes_of_plausible_numbers(spark, training_dir):
+@pytest.mark.parametrize("copies_of_an_odd_trip", [0, 12_000])
+def test_anomalies_are_odd_mixes_of_plausible_numbers(spark, training_dir, copies_of_an_odd_trip):
     planted = [
+        *[trip(vendorid=99, minutes=170)] * copies_of_an_odd_trip,
         trip(vendorid=100),
         trip(vendorid=101, fare_amount=90.0, total_amount=92.0),
         trip(vendorid=102, minutes=170),
@@ -162,4 +187,4 @@ def test_anomalies_are_odd_mixes_of_plausible_numbers(spark, training_dir):
 
     assert [is_odd for is_odd, _ in found.values()] == [False, True, True, True, False, False]
     assert (found[102][1], found[103][1]) == ("trip_duration_minutes", "total_amount")
-    assert np.mean([is_odd for _, is_odd, _ in verdicts]) < 0.05
+    assert np.mean([is_odd for vendor, is_odd, _ in verdicts if vendor != 99]) < 0.05
