@@ -66,6 +66,14 @@ class StoragePath:
         self._file_system.deleteOnExit(child._hadoop_path)
         return child
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this small file, which must not exist."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: StoragePath) -> None:
         """Rename to ``target``, which must not exist."""
         if target.exists():
