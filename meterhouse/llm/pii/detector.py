@@ -54,7 +54,7 @@ def fit_personal_data_model(
 ) -> PersonalDataModel:
     """Fit on texts with all their personal data given as spans of ``kind``, ``start`` and ``end``.
 
-    The texts' candidates are labelled by whether they are such a span, and at most ``max_candidates`` of
+    The texts' candidates are labelled by whether they cover such a span, and at most ``max_candidates`` of
     them, chosen by hash, are used. Two thirds of the texts grow the trees. The others calibrate them, and
     set each kind's threshold as low as ``precision`` allows.
     """
@@ -99,13 +99,20 @@ def _label_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = []
         for example in batch.to_pylist():
             text = example["text"]
-            truth = {Span(span["kind"], span["start"], span["end"]) for span in example["spans"] or [] if span}
-            rows += ((example["digest"], at.start, at.kind, at in truth, features(text, at)) for at in propose(text))
+            truth = [Span(span["kind"], span["start"], span["end"]) for span in example["spans"] or [] if span]
+            for span in propose(text):
+                is_personal = any(_covers(span, each) for each in truth)
+                rows.append((example["digest"], span.start, span.kind, is_personal, features(text, span)))
         if rows:
             columns = dict(zip(names, zip(*rows)))
             yield columns | {"features": list(np.array(columns["features"], float))}
 
 
+def _covers(candidate: Span, truth: Span) -> bool:
+    """Whether redacting ``candidate`` hides ``truth``, and at most a sign of punctuation on either side."""
+    return candidate.kind == truth.kind and {truth.start - candidate.start, candidate.end - truth.end} <= {0, 1}
+
+
 def _threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
     for threshold in _THRESHOLDS:
         chosen = labels[probabilities >= threshold]

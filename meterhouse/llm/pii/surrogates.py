@@ -1,6 +1,6 @@
 """Labelled examples for teams that have none, or may not keep real personal data to train on.
 
-Each is a made-up sentence around one random value: personal data in one of its usual spellings, or a
+Each is a made-up sentence around a random value or two: personal data in one of its usual spellings, or a
 harmless look-alike such as an order number, a date or a checksum.
 """
 
@@ -85,16 +85,17 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
             (False, _HARMLESS, chance.choice([harmless_cue, chance.choice(_FILLER)])),
         ]
     )
-    value = "".join(_fill(sign, chance) for sign in chance.choice(formats))
-    if personal and (kind == "iban" or kind == "card" and chance.random() < 0.6):
-        value = _with_check_digits(kind, value)
-
-    before = " ".join(chance.choices(_FILLER, k=chance.randrange(12))) + chance.choice(_ENDINGS)
-    before += cue and cue + chance.choice(_LINKS)
-    after = '"' * before.endswith('"') + chance.choice(_ENDINGS)
-    text = before + value + after + " ".join(chance.choices(_FILLER, k=chance.randrange(12)))
-    spans = [Span(kind, len(before), len(before) + len(value))] if personal else []
-    return (text.upper() if chance.random() < 0.1 else text), spans
+    text = " ".join(chance.choices(_FILLER, k=chance.randrange(12))) + chance.choice(_ENDINGS)
+    text += cue and cue + chance.choice(_LINKS)
+    closing, spans = '"' * text.endswith('"') + chance.choice(_ENDINGS), []
+    for separator in [""] if chance.random() < 0.9 else [chance.choice([" ", ", "]), ""]:
+        value = "".join(_fill(sign, chance) for sign in chance.choice(formats))
+        if personal and (kind == "iban" or kind == "card" and chance.random() < 0.6):
+            value = _with_check_digits(kind, value)
+        spans.append(Span(kind, len(text), len(text) + len(value)))
+        text += value + separator
+    text += closing + " ".join(chance.choices(_FILLER, k=chance.randrange(12)))
+    return (text.upper() if chance.random() < 0.1 else text), (spans if personal else [])
 
 
 def _fill(sign: str, chance: random.Random) -> str:
