@@ -11,14 +11,14 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.labels import FLAT_AIRPORT_RATE, STANDARD_RATE
 from meterhouse.functions.numeric import finite_or_null
 from meterhouse.functions.times import trip_duration_minutes
 from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits, is_valid_trip
-from meterhouse.learning.weights import distinct_trips
+from meterhouse.learning.training import training_trips
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.schemas import DURATION
 from meterhouse.scratch import checkpoint
@@ -30,8 +30,8 @@ TARIFFS = ("standard", "flat", "other")
 # By number of known measures, the score that one in 100,000 normally distributed trips exceeds.
 _ODD_SCORES = (0.0, 4.42, 4.80, 5.09, 5.34)
 
-# A tariff with fewer ordinary trips than this is judged by the cloud of the commonest one.
-_MIN_TARIFF_TRIPS = 50
+# Each tariff's cloud is learnt as if it also had this many trips drawn from all tariffs.
+_PRIOR_TRIPS = 2
 
 # Cells are about 5% wide. Adding back the spread inside a cell also keeps every cloud invertible.
 _CELL_WIDTH = 0.05
@@ -46,17 +46,16 @@ _PAIRS = tuple(combinations_with_replacement(_POSITIONS, 2))
 class Cloud:
     """The mean and covariance of some trips' log measures."""
 
-    trips: int
     mean: np.ndarray
     covariance: np.ndarray
 
     @classmethod
-    def from_moments(cls, row: Row) -> Cloud:
-        """Build a cloud from a count, the means and the mean products of every two measures."""
-        mean, products = np.array(row.means), np.zeros((len(MEASURES), len(MEASURES)))
-        for (first, second), value in zip(_PAIRS, row.mean_products):
+    def from_moments(cls, moments: np.ndarray) -> Cloud:
+        """Build a cloud from the measures' means, followed by the mean products of every two."""
+        mean, products = moments[: len(MEASURES)], np.zeros((len(MEASURES), len(MEASURES)))
+        for (first, second), value in zip(_PAIRS, moments[len(MEASURES) :]):
             products[first, second] = products[second, first] = value
-        return cls(row.trips, mean, products - np.outer(mean, mean) + np.eye(len(MEASURES)) * _CELL_VARIANCE)
+        return cls(mean, products - np.outer(mean, mean) + np.eye(len(MEASURES)) * _CELL_VARIANCE)
 
     def precision(self, known: int) -> list[float]:
         """The flattened inverse covariance of the measures in the bit mask ``known``; zero for the others."""
@@ -67,16 +66,16 @@ class Cloud:
         return inverse.ravel().tolist()
 
 
-def score_trips(trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFrame:
+def score_trips(trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS, copies_count: bool = True) -> DataFrame:
     """Add a duration, ``anomaly_score``, ``is_anomalous`` and ``oddest_measure`` to every trip.
 
     The clouds are learnt from the valid trips, and then once more without those that stand out, so
     that anomalies cannot widen them. A trip is judged on the measures that it has. The score is null
-    only if it has none, or if no trip at all is valid.
+    only if it has none, or if no trip at all is valid. Without ``copies_count``, distinct trips are learnt from.
     """
     trips = trips.withColumn(DURATION, trip_duration_minutes())
     inputs = _with_model_inputs(trips)
-    cells = checkpoint(_to_cells(inputs.where(is_valid_trip(limits))))
+    cells = checkpoint(_to_cells(training_trips(inputs.where(is_valid_trip(limits)), copies_count)))
     ordinary = _score(cells, _fit(cells)).where(~F.col("is_anomalous"))
     return _score(inputs, _fit(ordinary)).drop("_tariff", *_LOGS)
 
@@ -85,26 +84,21 @@ def _to_cells(inputs: DataFrame) -> DataFrame:
     """Merge the trips of a tariff that nearly agree in every measure into one weighted point."""
     bands = [F.rint(F.col(name) / _CELL_WIDTH) for name in _LOGS]
     cells = inputs.groupBy("_tariff", *bands).agg(
-        distinct_trips().alias("trips"), *[F.avg(name).alias(name) for name in _LOGS]
+        F.count("*").alias("trips"), *[F.avg(name).alias(name) for name in _LOGS]
     )
     return cells.select("_tariff", "trips", *_LOGS)
 
 
 def _fit(cells: DataFrame) -> dict[str, Cloud]:
-    def mean(value: str) -> Column:
-        return F.expr(f"sum(trips * {value}) / sum(trips)")
-
-    moments = cells.groupBy("_tariff").agg(
-        F.sum("trips").alias("trips"),
-        F.array(*map(mean, _LOGS)).alias("means"),
-        F.array(*[mean(f"{_LOGS[first]} * {_LOGS[second]}") for first, second in _PAIRS]).alias("mean_products"),
-    )
-    clouds = {row["_tariff"]: Cloud.from_moments(row) for row in sorted(moments.collect())}
-    if not clouds:
+    """Each tariff's cloud: its own n trips' moments and the pooled ones, weighed n to ``_PRIOR_TRIPS``."""
+    terms = [*_LOGS, *(f"{_LOGS[first]} * {_LOGS[second]}" for first, second in _PAIRS), "1"]
+    summed = cells.groupBy("_tariff").agg(F.array(*(F.expr(f"sum(double(trips) * {term})") for term in terms)))
+    sums = {tariff: np.array(values) for tariff, values in sorted(summed.collect())}
+    if not sums:
         return {}
-    commonest = max(clouds.values(), key=lambda cloud: cloud.trips)
-    reliable = {tariff: cloud for tariff, cloud in clouds.items() if cloud.trips >= _MIN_TARIFF_TRIPS}
-    return {tariff: reliable.get(tariff, commonest) for tariff in TARIFFS}
+    pooled = sum(sums.values())
+    shrunk = {tariff: sums.get(tariff, 0) + _PRIOR_TRIPS * pooled / pooled[-1] for tariff in TARIFFS}
+    return {tariff: Cloud.from_moments(values[:-1] / values[-1]) for tariff, values in shrunk.items()}
 
 
 def _score(inputs: DataFrame, clouds: dict[str, Cloud]) -> DataFrame:

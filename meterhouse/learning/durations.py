@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.numeric import clamp
 from meterhouse.functions.times import calendar_date, iso_weekday
 from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits
-from meterhouse.learning.weights import distinct_trips
+from meterhouse.learning.training import training_trips
 from meterhouse.operators.cleaning import ROUTE, with_route_names
 from meterhouse.schemas import DURATION, PICKUP
 from meterhouse.scratch import checkpoint
@@ -46,7 +46,7 @@ class DurationModel:
             .agg(
                 F.avg(log_miles).alias("log_miles"),
                 F.avg(F.log(DURATION)).alias("log_minutes"),
-                distinct_trips().alias("trips"),
+                F.count("*").alias("trips"),
             )
         )
         trips = cells.agg(F.sum("trips")).first()[0]
@@ -71,13 +71,16 @@ class DurationModel:
         return scored.select(*trips.columns, minutes.alias("predicted_mins"))
 
 
-def predict_later_durations(valid_trips: DataFrame, cutoff: date) -> DataFrame:
-    """Train on the trips picked up before ``cutoff``; give the rest their actual and predicted minutes."""
+def predict_later_durations(valid_trips: DataFrame, cutoff: date, copies_count: bool = True) -> DataFrame:
+    """Train on the trips picked up before ``cutoff``; give the rest their actual and predicted minutes.
+
+    Without ``copies_count``, only distinct trips are learnt from.
+    """
     is_past = calendar_date() < cutoff
     later = with_route_names(valid_trips.where(~is_past)).select(
         PICKUP, *ROUTE, "trip_distance", F.col(DURATION).alias("actual_mins")
     )
-    return DurationModel.fit(valid_trips.where(is_past)).predict(later)
+    return DurationModel.fit(training_trips(valid_trips.where(is_past), copies_count)).predict(later)
 
 
 def _calendar_features() -> dict[str, Column]:

@@ -29,23 +29,18 @@ class LogisticModel:
 
 
 def fit_logistic(
-    rows: DataFrame,
-    features: Mapping[str, Column],
-    outcome: Column,
-    weight: Column | None = None,
-    penalty: float = 1e-4,
+    rows: DataFrame, features: Mapping[str, Column], outcome: Column, penalty: float = 1e-4
 ) -> LogisticModel:
     """Fit a logistic regression of a boolean ``outcome`` on finite, non-null ``features``.
 
-    Rows with equal features and outcome become one cell. It weighs their number, which leaves the fit
-    unchanged, or else the aggregate ``weight``. Unless both outcomes occur there is nothing to tell
-    apart, and the model is their smoothed rate.
+    Rows with equal features and outcome become one cell that weighs their number, which leaves the fit
+    unchanged. Unless both outcomes occur there is nothing to tell apart, and the model is their smoothed rate.
     """
     cells = checkpoint(
         rows.groupBy(
             *[value.cast("double").alias(name) for name, value in features.items()],
             outcome.cast("double").alias("label"),
-        ).agg((F.count("*") if weight is None else weight).alias("weight"))
+        ).agg(F.count("*").alias("weight"))
     )
     outcomes = dict(cells.groupBy("label").sum("weight").collect())
     if len(outcomes) < 2:

@@ -11,20 +11,22 @@ from meterhouse.functions.labels import CARD_PAYMENT, CASH_PAYMENT, UNLISTED_PAY
 from meterhouse.functions.numeric import finite_or_null
 from meterhouse.functions.times import calendar_date
 from meterhouse.learning.logistic import fit_logistic
-from meterhouse.learning.weights import distinct_trips
+from meterhouse.learning.training import training_trips
 from meterhouse.schemas import DROPOFF, PICKUP
 
 
-def predict_payment_types(valid_trips: DataFrame, cutoff: date) -> DataFrame:
+def predict_payment_types(valid_trips: DataFrame, cutoff: date, copies_count: bool = True) -> DataFrame:
     """Train on the card and cash trips picked up before ``cutoff``, and score two other kinds of trip.
 
     Role ``test`` marks the later card and cash trips, which show how good the model is. Role ``fill``
-    marks the trips of any date whose payment type is missing or unlisted.
+    marks the trips of any date whose payment type is missing or unlisted. Without ``copies_count``, only
+    distinct trips are learnt from.
     """
     payment = F.col("payment_type")
     is_labelled, is_past = payment.isin(CARD_PAYMENT, CASH_PAYMENT), calendar_date() < cutoff
     features = _features()
-    model = fit_logistic(valid_trips.where(is_labelled & is_past), features, payment == CARD_PAYMENT, distinct_trips())
+    training = training_trips(valid_trips.where(is_labelled & is_past), copies_count)
+    model = fit_logistic(training, features, payment == CARD_PAYMENT)
 
     role = F.when(is_labelled & ~is_past, "test").when(payment.isNull() | (payment == UNLISTED_PAYMENT), "fill")
     likelier_type = F.when(F.col("card_probability") >= 0.5, CARD_PAYMENT).otherwise(CASH_PAYMENT)

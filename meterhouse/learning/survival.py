@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.concurrency import run_concurrently
-from meterhouse.functions.numeric import clamp, nan_to_null
+from meterhouse.functions.numeric import finite_or_null, magnitude_band
 from meterhouse.learning.logistic import fit_logistic
 from meterhouse.operators.columns import stack_measures
 from meterhouse.operators.quantiles import MEDIAN, exact_quantiles
 
-# Each input with the greatest value that it is taken at, so that one wild entry cannot steer the fit.
-_INPUT_CAPS = {"Age": 100, "Fare": 10_000, "Parch": 20, "Pclass": 3, "SibSp": 20}
+_INPUTS = ("Age", "Fare", "Parch", "Pclass", "SibSp")
 
 _CHILD_AGE = 13
 
@@ -23,7 +22,8 @@ def score_passengers(passengers: DataFrame, folds: int = 5) -> DataFrame:
     """Each passenger's ``survival_probability``, by cross-fitting.
 
     A hash of the id deals the passengers into folds. Each fold is scored by a logistic model, and has
-    its gaps filled with medians, learnt from the labelled passengers of the other folds.
+    its gaps filled with medians, learnt from the labelled passengers of the other folds. NaN and infinite
+    values are gaps too.
     """
     if folds < 2:
         raise ValueError("scoring out of sample needs at least two folds")
@@ -48,28 +48,23 @@ def score_passengers(passengers: DataFrame, folds: int = 5) -> DataFrame:
 def _training_medians(labelled: DataFrame, folds: int) -> list[dict[str, float]]:
     """For each fold, the upper median of every input over the other folds; 0 where it has no value."""
     counts = (
-        stack_measures(labelled, ["fold"], {name: name for name in _INPUT_CAPS})
+        stack_measures(labelled, ["fold"], {name: finite_or_null(name) for name in _INPUTS})
         .groupBy("fold", "measure", "value")
         .count()
         .withColumn("scored_fold", F.explode(F.lit(list(range(folds)))))
         .where("scored_fold != fold")
     )
-    medians = [dict.fromkeys(_INPUT_CAPS, 0.0) for _ in range(folds)]
+    medians = [dict.fromkeys(_INPUTS, 0.0) for _ in range(folds)]
     for row in exact_quantiles(counts, ["scored_fold", "measure"], "value", {"median": MEDIAN}, "count").collect():
         medians[row.scored_fold][row.measure] = row.median
     return medians
 
 
 def _features(medians: Mapping[str, float]) -> dict[str, Column]:
-    filled = {
-        name: clamp(F.coalesce(nan_to_null(name), F.lit(medians[name])), 0, cap) for name, cap in _INPUT_CAPS.items()
-    }
+    """Inputs enter on a log scale, where one wild entry has little pull and equal passengers are many."""
+    filled = {name: F.coalesce(finite_or_null(name), F.lit(medians[name])) for name in _INPUTS}
     return {
-        "years": F.rint(filled["Age"]),
+        **{f"{name}_band": magnitude_band(value, 10) for name, value in filled.items()},
         "is_child": filled["Age"] < _CHILD_AGE,
-        "fare_band": F.rint(F.log1p(filled["Fare"]) * 10),
-        "travel_class": filled["Pclass"],
-        "parents_and_children": filled["Parch"],
-        "siblings_and_spouses": filled["SibSp"],
         "is_alone": filled["Parch"] + filled["SibSp"] == 0,
     }

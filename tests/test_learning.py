@@ -13,6 +13,7 @@ from meterhouse.learning.segments import STARTING_CENTRES, trip_segments
 from meterhouse.learning.survival import score_passengers
 from meterhouse.learning.tariffs import fare_regression
 from meterhouse.snapshot import Snapshot
+from meterhouse.summaries import small_frame
 from tests.support import INF, NAN, assert_same_rows, column, published_trips, rows, trip, valid_trip_table, valid_trips
 
 CUTOFF = date(2017, 1, 1)
@@ -87,7 +88,7 @@ def test_payment_types_are_mostly_right_on_later_trips(spark, training_dir):
     ("past", "probability"),
     [
         ([], 1 / 2),
-        ([trip(payment_type=2)] * 3, 1 / 3),
+        ([trip(payment_type=2)] * 3, 1 / 5),
         ([trip(payment_type=2, minutes=minutes) for minutes in (5, 6, 7)], 1 / 5),
     ],
     ids=["no trips", "copies of one cash trip", "three cash trips"],
@@ -98,16 +99,22 @@ def test_payment_types_fall_back_on_a_rate_without_both_kinds_to_learn_from(spar
     assert column(found, "card_probability") == pytest.approx([probability] * 2)
 
 
-def test_one_odd_trip_repeated_to_a_third_of_the_rows_does_not_steer_the_models(spark, training_dir):
+def test_every_copy_of_a_trip_weighs_on_the_durations(spark):
+    past = [trip(minutes=10)] * 3 + [trip(minutes=160)]
+    predicted = predict_later_durations(valid_trips(spark, [*past, trip("2017-01-07 12:00")]), CUTOFF)
+    assert column(predicted, "predicted_mins") == pytest.approx([20])
+
+
+def test_one_odd_trip_repeated_to_a_third_of_the_rows_need_not_steer_the_models(spark, training_dir):
     trips = Snapshot(spark, training_dir).valid_trips()
     slow_untipped_card_trip = trip(minutes=170, tip_amount=0.0, payment_type=1)
     flooded = trips.unionByName(valid_trips(spark, [slow_untipped_card_trip] * (trips.count() // 2)))
 
     def duration_error(training):
-        predicted = predict_later_durations(training, CUTOFF)
+        predicted = predict_later_durations(training, CUTOFF, copies_count=False)
         return predicted.selectExpr("avg(abs(actual_mins - predicted_mins))").first()[0]
 
-    tested = predict_payment_types(flooded, CUTOFF).where("role = 'test'")
+    tested = predict_payment_types(flooded, CUTOFF, copies_count=False).where("role = 'test'")
     accuracy = tested.selectExpr("avg(int(predicted_type = payment_type))").first()[0]
     error_ratio = duration_error(flooded) / duration_error(trips)
     assert accuracy >= 0.95 and error_ratio < 1.02, (accuracy, error_ratio)
@@ -141,12 +148,32 @@ def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     assert [row[-1] for row in rows(forecast)] == pytest.approx([5, 0, 0, 0, 0, 0, 0])
 
 
-@pytest.mark.parametrize("burst_day", ["2017-03-03", "2017-11-28"])
-def test_forecast_does_not_expect_a_burst_of_copies_to_recur(spark, burst_day):
-    start = date(2017, 12, 1)
-    daily = [trip(f"{start - timedelta(days)} 12:00", pulocationid=zone) for days in range(1, 300) for zone in (1, 2)]
-    forecast = forecast_zone_demand(valid_trips(spark, daily + [trip(f"{burst_day} 09:00")] * 5000), start)
-    assert column(forecast, "predicted_trips") == pytest.approx([1] * 56, abs=0.25)
+def weekly_forecast(spark, trips_by_zone_and_days_ago):
+    counts = [(zone, days, trips) for (zone, days), trips in trips_by_zone_and_days_ago.items()]
+    trips = small_frame(spark, counts, "pulocationid long, days int, trips int").selectExpr(
+        "pulocationid",
+        "CAST(DATE '2017-12-01' - days AS TIMESTAMP_NTZ) AS tpep_pickup_datetime",
+        "explode(sequence(1, trips))",
+    )
+    forecast = forecast_zone_demand(trips, date(2017, 12, 1), weeks=1)
+    return dict(rows(forecast.groupBy("location_id").sum("predicted_trips")))
+
+
+def test_a_new_zones_first_day_counts_in_full(spark):
+    assert weekly_forecast(spark, {(1, 1): 1000}) == pytest.approx({1: 1000})
+
+
+def test_a_paused_zone_is_forecast_from_its_real_past(spark):
+    steady = {(1, days): 100 for days in range(1, 261)}
+    paused = {(zone, days): trips for zone, trips in ((2, 1000), (3, 3)) for days in range(61, 261)}
+    forecast = weekly_forecast(spark, steady | paused)
+    assert forecast[2] > 100 * forecast[3] > 0 and forecast[2] < 0.1 * 7000
+
+
+def test_a_strong_season_is_expected_to_return(spark):
+    festive = {*range(358, 365), *range(722, 729)}
+    history = {(1, days): 300 if days in festive else 100 for days in range(1, 785)}
+    assert 1.8 * 700 < weekly_forecast(spark, history)[1] < 3 * 700
 
 
 def test_survival_scores_rank_survivors_first(spark, training_dir):
@@ -159,6 +186,16 @@ def test_survival_scores_rank_survivors_first(spark, training_dir):
     assert wins / survivors / (len(labelled) - survivors) >= 0.68
 
 
+def test_large_inputs_count_and_infinite_ones_are_gaps(spark):
+    # The passengers are made up for the test: only those who paid a million survive.
+    labelled = [(key, key % 2, 30.0, (20_000.0, 1e6)[key % 2], 0, 1, 0) for key in range(200)]
+    unlabelled = [(1000, None, age, 1e6, 0, 1, 0) for age in (30.0, INF, -INF, NAN)]
+    columns = "PassengerId long, Survived long, Age double, Fare double, Parch long, Pclass long, SibSp long"
+    scores = rows(score_passengers(small_frame(spark, labelled + unlabelled, columns), folds=2))
+    assert all(round(score) == survived for _, survived, score in scores[:200])
+    assert len({score for _, _, score in scores[200:]}) == 1
+
+
 def test_a_passengers_own_label_does_not_affect_their_score(spark, data_dir):
     passengers = Snapshot(spark, data_dir).read("passenger_list")
 
@@ -181,10 +218,19 @@ def test_anomalies_are_odd_mixes_of_plausible_numbers(spark, training_dir, copie
         trip(None, vendorid=104, trip_distance=NAN),
         trip(vendorid=105, ratecodeid=2, minutes=45, trip_distance=16.0, fare_amount=48.0, total_amount=58.0),
     ]
-    scored = score_trips(Snapshot(spark, training_dir).trips().unionByName(published_trips(spark, planted)))
+    trips = Snapshot(spark, training_dir).trips().unionByName(published_trips(spark, planted))
+    scored = score_trips(trips, copies_count=not copies_of_an_odd_trip)
     verdicts = rows(scored, "vendorid", "is_anomalous", "oddest_measure")
     found = {vendor: verdict for vendor, *verdict in verdicts if vendor in range(100, 106)}
 
     assert [is_odd for is_odd, _ in found.values()] == [False, True, True, True, False, False]
     assert (found[102][1], found[103][1]) == ("trip_duration_minutes", "total_amount")
     assert np.mean([is_odd for vendor, is_odd, _ in verdicts if vendor != 99]) < 0.05
+
+
+@pytest.mark.parametrize("flat_fare_trips", [45, 60])
+def test_a_small_tariff_is_judged_by_its_own_trips(spark, training_dir, flat_fare_trips):
+    tariff = {"ratecodeid": 2, "fare_amount": 52.0, "total_amount": 58.0}
+    flat = [trip(minutes=25 + step % 30, trip_distance=5.0 + step % 15, **tariff) for step in range(flat_fare_trips)]
+    trips = Snapshot(spark, training_dir).trips().where("ratecodeid = 1").unionByName(published_trips(spark, flat))
+    assert column(score_trips(trips).where("ratecodeid = 2"), "is_anomalous") == [False] * flat_fare_trips
