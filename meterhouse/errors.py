@@ -17,6 +17,10 @@ class LayoutError(MeterhouseError):
     """The columns of an input cannot be matched to the layout that the job needs."""
 
 
+class UnreadableFileError(MeterhouseError):
+    """A delivered file is damaged, or is not Parquet."""
+
+
 class InventoryError(MeterhouseError):
     """The raw table is empty or holds years that it should not."""
 

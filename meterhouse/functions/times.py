@@ -61,3 +61,9 @@ def minute_number(time: str = PICKUP) -> Column:
     """Whole wall-clock minutes since the start of 1970."""
     hours = F.unix_date(calendar_date(time)).cast("long") * 24 + F.hour(time)
     return hours * 60 + F.minute(time)
+
+
+def from_nanoseconds(nanoseconds: Column) -> Column:
+    """The wall-clock time that many nanoseconds after the start of 1970, rounded down to the microsecond."""
+    microseconds = F.call_function("div", nanoseconds, F.lit(1000)) - (nanoseconds % 1000 < 0).cast("int")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * microseconds

@@ -118,7 +118,7 @@ def union_layouts(frames: Sequence[DataFrame]) -> DataFrame:
         for field in frame.schema:
             types_seen.setdefault(normalize_name(field.name), set()).add(field.dataType)
     common = layout(**{name: _common_type(name, types) for name, types in types_seen.items()})
-    return union_all(conform(frame, common, fill_absent=True) for frame in frames)
+    return union_all(conform(downcast_floats(frame), common, fill_absent=True) for frame in frames)
 
 
 def _common_type(name: str, types: set[DataType]) -> DataType:

@@ -65,5 +65,7 @@ def count_by_file(published: DataFrame) -> DataFrame:
 
 def missing_periods(source: DataFrame, target: DataFrame) -> DataFrame:
     """The periods that ``source`` has rows for and ``target`` has none for, ascending."""
-    present = target.select(*PERIOD).distinct()
-    return source.select(*PERIOD).distinct().join(present, list(PERIOD), "left_anti").orderBy(*PERIOD)
+    # An outer join stays above the distinct; an anti join would be pushed down to every row of the source.
+    present = target.select(*PERIOD).distinct().withColumn("is_present", F.lit(True))
+    matched = source.select(*PERIOD).distinct().join(present, list(PERIOD), "left")
+    return matched.where(F.isnull("is_present")).select(*PERIOD).orderBy(*PERIOD)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -14,8 +14,8 @@ from meterhouse.periods import ALL_MONTHS, ROWS_PER_LOAD, Period, load_batches,
 from meterhouse.quality.audits import raw_quality_report
 from meterhouse.quality.reconciliation import reconcile_files_with_raw
 from meterhouse.schemas import PERIOD, PUBLISHED_TRIP_VALUES, RAW_TRIPS, layout
-from meterhouse.sources.monthly_files import MonthlyFiles, MonthSource
-from meterhouse.sources.tables import scan_parquet
+from meterhouse.sources.monthly_files import UNREADABLE, MonthlyFiles, MonthSource
+from meterhouse.sources.parquet_files import scan_delivered
 from meterhouse.summaries import report, small_frame
 from meterhouse.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ def ingest_months(
 
     Returns one row per month, with its row counts beforehand, its audit afterwards and its ``action``:
 
-    - ``missing``: the file is absent, empty or unreadable, and whatever is stored stays;
+    - ``missing``: the file is absent, empty or unreadable, as ``reason`` says, and whatever is stored stays;
     - ``skip``: at least as many rows as the file has are stored already;
     - ``resume``: fewer are stored, so the month is loaded again from its start;
     - ``fresh``: none are stored.
@@ -54,15 +54,20 @@ def ingest_months(
     for batch in load_batches(unfinished, rows_per_load):
         files.process(raw.replace_partitions, batch)
 
+    time_units = files.time_units()
+
     def outcome(period: Period) -> tuple:
         incoming_rows = 0 if period in files.skipped else incoming.get(period, 0)
         stored_rows = stored.get(period, 0)
-        return (*period, _action(incoming_rows, stored_rows), incoming_rows, stored_rows)
+        reason = files.skipped[period].reason if period in files.skipped else "the file has no rows"
+        action = _action(incoming_rows, stored_rows)
+        return (*period, action, incoming_rows, stored_rows, time_units.get(period), None if incoming_rows else reason)
 
     outcomes = small_frame(
         warehouse.spark,
         map(outcome, periods),
-        "source_year int, source_month int, action string, incoming_rows bigint, stored_rows bigint",
+        "source_year int, source_month int, action string, incoming_rows bigint, stored_rows bigint, "
+        "time_unit string, reason string",
     )
     audited = outcomes.join(raw_quality_report(filter_periods(raw.read(), periods)), list(PERIOD), "left")
     return report("raw month", audited.fillna(0, ["total_rows", "null_vendors", "null_payments"]), sort=True)
@@ -103,15 +108,15 @@ def inspect_months(spark: SparkSession, template: str, periods: Iterable[Period]
 
 def append_month(warehouse: Warehouse, path: str, period: Period) -> None:
     """Append a file's trips to the raw table under ``period``, whatever is stored for it already."""
-    warehouse.raw_trips.append(to_raw_trips(scan_parquet(warehouse.spark, path), period))
+    warehouse.raw_trips.append(to_raw_trips(scan_delivered(warehouse.spark, path), period))
 
 
 def merge_reissued_months(warehouse: Warehouse, files: MonthSource, rows_per_load: int = ROWS_PER_LOAD) -> DataFrame:
     """Make the raw table agree with the current files, rewriting only the months that differ.
 
     Unlike :func:`ingest_months`, this compares contents, so it notices a corrected file of the same
-    length. Returns each period's ``action``: ``inserted``, ``replaced``, ``unchanged``, or ``retained``
-    for a stored period without a file.
+    length. Returns each period's ``action``: ``inserted``, ``replaced``, ``unchanged``, ``retained`` for
+    a stored period without a file, or ``unreadable``, which also keeps whatever is stored.
     """
     raw = warehouse.raw_trips.create_if_absent()
     action = (
@@ -120,16 +125,20 @@ def merge_reissued_months(warehouse: Warehouse, files: MonthSource, rows_per_loa
         .when(F.col("identical"), "unchanged")
         .otherwise("replaced")
     )
-    comparison = reconcile_files_with_raw(files, raw.read())
-    months = report("merged month", comparison.select(*PERIOD, action.alias("action"), "file_rows"), sort=True)
-    changed = {
-        Period(year, month): rows
-        for year, month, action, rows in months.collect()
-        if action in ("inserted", "replaced")
-    }
+
+    def compare() -> list[Row]:
+        return reconcile_files_with_raw(files, raw.read()).select(*PERIOD, action, "file_rows").collect()
+
+    months = {Period(year, month): (action, rows) for year, month, action, rows in files.retrying(compare)}
+    changed = {period: rows for period, (action, rows) in months.items() if action in ("inserted", "replaced")}
     for batch in load_batches(changed, rows_per_load):
-        raw.replace_partitions(files.read(batch))
-    return months.drop("file_rows")
+        files.retrying(lambda periods=batch: raw.replace_partitions(files.read(periods)), batch)
+
+    actions = {period: action for period, (action, _) in months.items()}
+    actions |= {period: UNREADABLE for period, skipped in files.skipped.items() if skipped.status == UNREADABLE}
+    outcomes = [(*period, action) for period, action in actions.items()]
+    columns = "source_year int, source_month int, action string"
+    return report("merged month", small_frame(warehouse.spark, outcomes, columns), sort=True)
 
 
 def refile_by_pickup_month(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

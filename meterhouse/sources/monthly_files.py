@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Protocol, TypeVar
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from meterhouse.concurrency import run_concurrently
-from meterhouse.errors import ConfigurationError, LayoutError
+from meterhouse.errors import ConfigurationError, LayoutError, UnreadableFileError
 from meterhouse.operators.columns import conform, conformed_columns, union_all
 from meterhouse.operators.joins import broadcast_if_small
-from meterhouse.operators.periods import count_by_file, count_by_period, to_raw_trips
+from meterhouse.operators.periods import count_by_file, to_raw_trips
 from meterhouse.periods import Period
-from meterhouse.schemas import PERIOD, PERIOD_VALUES, RAW_TRIP_VALUES, layout
+from meterhouse.schemas import PERIOD, PERIOD_VALUES, PICKUP, RAW_TRIP_VALUES, layout
+from meterhouse.sources.parquet_files import (
+    SPARK_ERRORS,
+    FileLayout,
+    LayoutReader,
+    damage_behind,
+    damage_in,
+    first_line,
+)
 from meterhouse.sources.storage import StoragePath
 from meterhouse.summaries import small_frame
 
@@ -32,9 +39,6 @@ Result = TypeVar("Result")
 MISSING = "missing"
 UNREADABLE = "unreadable"
 
-# Spark's messages for files that it cannot decode. Any other failure must stop the job.
-_DAMAGED_FILE = re.compile(r"\[(?:FAILED_READ_FILE|CANNOT_MERGE_SCHEMAS|PARQUET_TYPE_).*")
-
 _FILE_PERIODS = layout(PERIOD_VALUES, _file=StringType())
 
 
@@ -49,17 +53,23 @@ class SkippedMonth:
 class MonthSource(Protocol):
     """Published trips that can be counted, and read in the raw layout, month by month."""
 
+    skipped: dict[Period, SkippedMonth]
+
     def row_counts(self) -> dict[Period, int]:
         """The number of rows in each period that has any."""
 
     def read(self, periods: Iterable[Period]) -> DataFrame:
         """The rows of these periods, without scanning the others."""
 
+    def retrying(self, action: Callable[[], Result], periods: Iterable[Period] | None = None) -> Result:
+        """Run an ``action`` that reads all or some periods, leaving out those that turn out to be damaged."""
+
 
 class BundledFiles:
     """Monthly files that are held as one table, in which every row has its ``file_name``."""
 
     def __init__(self, published: DataFrame) -> None:
+        self.skipped: dict[Period, SkippedMonth] = {}
         self._published = published
         files = count_by_file(published).collect()
         self._files = [(Period(year, month), name, rows) for name, rows, year, month in files]
@@ -77,6 +87,10 @@ class BundledFiles:
         names = [name for period, name, _ in self._files if period in wanted]
         return to_raw_trips(self._published.where(F.col("file_name").isin(names)))
 
+    def retrying(self, action: Callable[[], Result], periods: Iterable[Period] | None = None) -> Result:
+        """Run ``action``. Damage to the one table cannot be put down to a month."""
+        return action()
+
 
 class MonthlyFiles:
     """The files of some periods, as one table with the given ``columns`` plus the period.
@@ -96,17 +110,32 @@ class MonthlyFiles:
     ) -> None:
         self.skipped: dict[Period, SkippedMonth] = {}
         self._spark = spark
-        self._layout = columns
+        self._columns = columns
         self._paths = {period: template.format(year=period.year, month=period.month) for period in periods}
         if len(set(self._paths.values())) < len(self._paths):
             raise ConfigurationError(f"{template} must give every year and month a path of its own")
-        self._opened: dict[Period, DataFrame] = {}
+        self._reader = LayoutReader(spark)
+        self._layouts: dict[Period, FileLayout] = {}
         run_concurrently(spark, self._open, self._paths)
         self._skip_unusable_layouts()
 
     def row_counts(self) -> dict[Period, int]:
         """The number of rows in each period that has any."""
-        return self.process(count_by_period)
+
+        def count() -> dict[Period, int]:
+            counts: Counter[Period] = Counter()
+            for months in self._by_layout():
+                scan = self._as_stored(months)
+                periods = self._periods_of_files(scan, months)
+                for file, rows in scan.groupBy("_metadata.file_path").count().collect():
+                    counts[periods[file]] += rows
+            return dict(counts)
+
+        return self.retrying(count)
+
+    def time_units(self) -> dict[Period, str | None]:
+        """The unit in which each readable month stores its pickup times: ``ms``, ``us`` or ``ns``."""
+        return {period: self._layouts[period].time_unit(PICKUP) for period in self._readable(None)}
 
     def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
         """The rows of all or some periods. Months that share a layout share one scan."""
@@ -114,25 +143,28 @@ class MonthlyFiles:
         return union_all(scans) if scans else small_frame(self._spark, [], self.schema)
 
     def process(self, action: Callable[[DataFrame], Result], periods: Iterable[Period] | None = None) -> Result:
-        """Run ``action`` on :meth:`read`, leaving out months that turn out to be damaged inside.
+        """Run ``action`` on :meth:`read`, as :meth:`retrying` does."""
+        chosen = self._readable(periods)
+        return self.retrying(lambda: action(self.read(chosen)), chosen)
+
+    def retrying(self, action: Callable[[], Result], periods: Iterable[Period] | None = None) -> Result:
+        """Run an ``action`` that reads all or some periods, leaving out those that turn out to be damaged.
 
         Opening a file checks its footer only. Rather than decode everything twice, this looks for
         the damaged months once the action has failed, and then runs the action again without them.
         A failed action must therefore leave nothing behind.
         """
-        chosen = self._readable(periods)
         try:
-            return action(self.read(chosen))
-        except (Py4JJavaError, PySparkException) as error:
-            if not _DAMAGED_FILE.search(str(error)):
-                raise
-        run_concurrently(self._spark, self._decode, chosen)
-        return action(self.read(chosen))
+            return action()
+        except SPARK_ERRORS as error:
+            log.warning("looking for damaged months after: %s", damage_behind(error))
+        run_concurrently(self._spark, self._decode, self._readable(periods))
+        return action()
 
     @property
     def schema(self) -> StructType:
         """The columns of :meth:`read`."""
-        return layout(self._layout, PERIOD_VALUES)
+        return layout(self._columns, PERIOD_VALUES)
 
     def _open(self, period: Period) -> None:
         path = self._paths[period]
@@ -140,32 +172,21 @@ class MonthlyFiles:
             self._skip(period, MISSING, f"there is no file at {path}")
             return
         try:
-            # Merging reads the footer of every part; a scan alone would pass over an emptied one.
-            self._opened[period] = self._spark.read.option("mergeSchema", True).parquet(path)
-        except AnalysisException as error:
-            self._skip(period, UNREADABLE, _first_line(error))
-        except (Py4JJavaError, PySparkException) as error:
-            self._skip_if_damaged(period, error)
+            self._layouts[period] = self._reader.layout_of(path)
+        except UnreadableFileError as error:
+            self._skip(period, UNREADABLE, str(error))
 
     def _decode(self, period: Period) -> None:
-        try:
-            conform(self._opened[period], self._layout).write.format("noop").mode("append").save()
-        except (Py4JJavaError, PySparkException) as error:
-            self._skip_if_damaged(period, error)
+        if damage := damage_in(conform(self._as_stored([period]), self._columns)):
+            self._skip(period, UNREADABLE, damage)
 
     def _skip_unusable_layouts(self) -> None:
         for months in self._by_layout():
             try:
-                conform(self._opened[months[0]], self._layout)
+                conform(self._as_stored(months[:1]), self._columns)
             except (LayoutError, AnalysisException) as error:
                 for period in months:
-                    self._skip(period, UNREADABLE, _first_line(error))
-
-    def _skip_if_damaged(self, period: Period, error: Exception) -> None:
-        causes = _DAMAGED_FILE.findall(str(error))
-        if not causes:
-            raise error
-        self._skip(period, UNREADABLE, causes[-1])
+                    self._skip(period, UNREADABLE, first_line(error))
 
     def _skip(self, period: Period, status: str, reason: str) -> None:
         log.warning("skipping %s, which is %s: %s", period, status, reason)
@@ -175,28 +196,32 @@ class MonthlyFiles:
         return [period for period in (self._paths if periods is None else periods) if period not in self.skipped]
 
     def _by_layout(self, periods: Iterable[Period] | None = None) -> list[list[Period]]:
-        groups: dict[str, list[Period]] = {}
+        groups: dict[FileLayout, list[Period]] = {}
         for period in self._readable(periods):
-            groups.setdefault(self._opened[period].schema.json(), []).append(period)
+            groups.setdefault(self._layouts[period], []).append(period)
         return list(groups.values())
 
-    def _scan(self, months: list[Period]) -> DataFrame:
-        schema = self._opened[months[0]].schema
-        rows = self._spark.read.schema(schema).parquet(*[self._paths[period] for period in months])
+    def _as_stored(self, months: list[Period]) -> DataFrame:
+        return self._layouts[months[0]].scan(self._spark, [self._paths[period] for period in months])
+
+    def _periods_of_files(self, scan: DataFrame, months: list[Period]) -> dict[str, Period]:
+        """The month of each file that ``scan`` reads, by the file's spelling in the metadata column."""
+        periods = {str(StoragePath.of(self._spark, self._paths[period])): period for period in months}
+
+        def period_of(path: str) -> Period:
+            return periods.get(path) or period_of(path[: path.rindex("/")])
+
         # The file list spells a path without a host as file:///a, the metadata column as file:/a.
-        files = [
-            (*period, file.replace(":///", ":/", 1))
-            for period in months
-            for file in self._opened[period].inputFiles()
-        ]
-        file_periods = broadcast_if_small(small_frame(self._spark, files, _FILE_PERIODS), len(files))
-        unlisted = F.raise_error(F.concat(F.lit("a file appeared while its month was being read: "), "_file"))
+        files = (file.replace(":///", ":/", 1) for file in scan.inputFiles())
+        return {file: period_of(unquote(file)) for file in files}
+
+    def _scan(self, months: list[Period]) -> DataFrame:
+        rows = self._as_stored(months)
+        files = [(*period, file) for file, period in self._periods_of_files(rows, months).items()]
+        file_periods = broadcast_if_small(small_frame(self._spark, files, _FILE_PERIODS))
+        unlisted = F.raise_error(F.concat(F.lit("no month is known for the file "), "_file"))
         return (
-            rows.select(*conformed_columns(schema, self._layout), F.col("_metadata.file_path").alias("_file"))
+            rows.select(*conformed_columns(rows.schema, self._columns), F.col("_metadata.file_path").alias("_file"))
             .join(file_periods, "_file", "left")
-            .select(*self._layout.names, *[F.coalesce(name, unlisted).alias(name) for name in PERIOD])
+            .select(*self._columns.names, *[F.coalesce(name, unlisted).alias(name) for name in PERIOD])
         )
-
-
-def _first_line(error: Exception) -> str:
-    return str(error).splitlines()[0]

@@ -45,6 +45,10 @@ class StoragePath:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self._file_system.isDirectory(self._hadoop_path)
+
     def children(self) -> list[str]:
         """The sorted names inside this folder, without the hidden ones that Spark's readers skip."""
         if not self.exists():
@@ -82,6 +86,10 @@ class StoragePath:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise LoadError(f"could not move {self} to {target}")
 
+    def remove_file(self) -> None:
+        """Delete this file. A folder that holds anything is refused."""
+        self._file_system.delete(self._hadoop_path, False)
+
     @property
     def _hadoop_path(self) -> Any:
         return self._path_class(self._uri)

@@ -80,6 +80,14 @@ def write_file(path: Path, trips: Iterable[dict], schema: pa.Schema | StructType
     return path
 
 
+def damage_fares(file: Path) -> None:
+    """Garble the page that holds a file's fares, leaving its footer sound."""
+    fares = pq.read_metadata(file).row_group(0).column(pq.read_schema(file).get_field_index("fare_amount"))
+    with file.open("r+b") as content:
+        content.seek(fares.data_page_offset)
+        content.write(b"\xff" * 16)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, as sorted tuples."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())

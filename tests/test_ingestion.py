@@ -15,7 +15,9 @@ from meterhouse.sources.monthly_files import BundledFiles, MonthlyFiles
 from tests.support import (
     NAN,
     Stopped,
+    arrow_table,
     column,
+    damage_fares,
     files_under,
     published_trips,
     raw_trips,
@@ -57,10 +59,7 @@ def damaged_months(publish):
     files = {month: publish(month, [trip(), trip(vendorid=None), trip(vendorid=300)]) for month in (1, 2, 3, 4, 7)}
     files[2].write_bytes(files[2].read_bytes()[:500])
     files[3].write_bytes(b"")
-    fares = pq.read_metadata(files[4]).row_group(0).column(FILE_LAYOUT.get_field_index("fare_amount"))
-    with files[4].open("r+b") as file:
-        file.seek(fares.data_page_offset)
-        file.write(b"\xff" * 16)
+    damage_fares(files[4])
     publish(5, [trip()], changed_layout("total_amount"))
     fare_lists = pa.field("fare_amount", pa.list_(pa.float64()))
     publish(6, [trip(fare_amount=[1.0])], changed_layout("fare_amount", fare_lists))
@@ -91,6 +90,35 @@ def test_bad_months_neither_stop_the_load_nor_lose_stored_rows(spark, warehouse,
     report = ingest_months(warehouse, template, 2015, 2016, range(1, 9))
     assert column(report.where("action = 'fresh'"), "source_month") == [1, 7]
     assert count_by_period(warehouse.raw_trips.read()) == {(2015, 1): 3, (2015, 4): 1, (2015, 7): 3}
+    reasons = dict(rows(report, "source_month", "reason"))
+    assert "trips_04.parquet" in reasons[4] and "total_amount" in reasons[5] and "no file" in reasons[8]
+    assert reasons[1] is None
+
+
+@pytest.mark.parametrize("stored", [[], [trip(file="2015-04")]])
+def test_bad_months_do_not_stop_a_merge(spark, warehouse, template, damaged_months, stored):
+    warehouse.raw_trips.append(raw_trips(spark, stored))
+    files = MonthlyFiles(spark, template, period_range(2015, 2016, [1, 2, 4, 8]))
+    actions = rows(merge_reissued_months(warehouse, files), "source_month", "action")
+    assert actions == [(1, "inserted"), (2, "unreadable"), (4, "unreadable")]
+    assert column(warehouse.raw_trips.read(), "source_month") == [1, 1, 1] + [4] * len(stored)
+
+
+def test_times_load_in_any_unit_and_round_down_to_the_microsecond(warehouse, template, publish):
+    pickup, in_clock_change = "tpep_pickup_datetime", 1_425_781_800
+    times = {"ms": [in_clock_change * 1000, -1], "ns": [in_clock_change * 10**9 + 999, -1], "us": [None, -1]}
+    for month, (unit, values) in enumerate(times.items(), 1):
+        table = arrow_table([trip()] * 2, FILE_LAYOUT).set_column(1, pickup, pa.array(values, pa.timestamp(unit)))
+        pq.write_table(table, publish(month, []))
+
+    report = ingest_months(warehouse, template, 2015, 2016, [1, 2, 3])
+
+    assert rows(report, "source_month", "time_unit") == list(enumerate(times, 1))
+    assert [str(time) for _, time in rows(warehouse.raw_trips.read(), "source_month", pickup)] == [
+        *("1969-12-31 23:59:59.999000", "2015-03-08 02:30:00"),
+        *("1969-12-31 23:59:59.999999", "2015-03-08 02:30:00"),
+        *("1969-12-31 23:59:59.999999", "None"),
+    ]
 
 
 def test_a_month_in_a_layout_that_spark_cannot_open_affects_no_other(spark, folder, template, publish):
@@ -103,7 +131,7 @@ def test_a_month_in_a_layout_that_spark_cannot_open_affects_no_other(spark, fold
     write_file(in_parts / "b.parquet", [trip(extra="x")], changed_layout("extra", pa.field("extra", pa.string())))
 
     report = inspect_months(spark, template, period_range(2015, 2016, range(1, 5)))
-    assert column(report, "status") == ["read", "unreadable", "unreadable", "unreadable"]
+    assert column(report, "status") == ["read", "read", "unreadable", "unreadable"]
 
 
 def test_zoned_times_are_read_as_utc_and_numbers_in_text_as_numbers(spark, template, publish):
