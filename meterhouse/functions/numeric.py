@@ -74,6 +74,9 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     if source == target:
         return value
     converted = value.try_cast(target.simpleString())
+    if isinstance(source, StringType) and isinstance(target, IntegralType):
+        # Tools that hold an integer column with gaps as floats write its values as "2.0".
+        return F.coalesce(converted, F.bround(value.try_cast("decimal(38,18)")).try_cast(target.simpleString()))
     return nan_to_null(converted) if isinstance(source, StringType) and is_floating(target) else converted
 
 

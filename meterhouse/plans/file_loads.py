@@ -8,8 +8,10 @@ from meterhouse.operators.columns import conform, nans_to_nulls, normalize_colum
 from meterhouse.operators.imputation import impute_median
 from meterhouse.quality.profiling import profile_table
 from meterhouse.schemas import PASSENGER_FEATURES
+from meterhouse.scratch import materialize
 from meterhouse.sources.csv_files import export_csv, scan_csv, scan_zone_lookup
-from meterhouse.sources.tables import Table, scan_parquet
+from meterhouse.sources.parquet_files import scan_delivered
+from meterhouse.sources.tables import Table
 from meterhouse.summaries import report
 from meterhouse.warehouse import Warehouse
 
@@ -19,7 +21,7 @@ def load_file(path: str, target: Table, batch_rows: int = 100_000) -> DataFrame:
 
     NaN is stored as null, and no stored file exceeds ``batch_rows``. Returns the table as stored.
     """
-    published = scan_parquet(target.spark, path)
+    published = scan_delivered(target.spark, path)
     report("file column", profile_table(published))
     target.replace(nans_to_nulls(published), rows_per_file=batch_rows)
     return target.read()
@@ -27,7 +29,7 @@ def load_file(path: str, target: Table, batch_rows: int = 100_000) -> DataFrame:
 
 def load_file_with_warehouse_names(path: str, target: Table, batch_rows: int = 500_000) -> DataFrame:
     """Like :func:`load_file`, but with lower-case column names whose words are separated."""
-    renamed = rename_columns(normalize_column_names(scan_parquet(target.spark, path)))
+    renamed = rename_columns(normalize_column_names(scan_delivered(target.spark, path)))
     target.replace(nans_to_nulls(renamed), rows_per_file=batch_rows)
     return target.read()
 
@@ -38,10 +40,10 @@ def load_zone_lookup(warehouse: Warehouse, path: str) -> DataFrame:
     return warehouse.raw_zones.read()
 
 
-def clean_passenger_list(spark: SparkSession, source: str, target: str) -> DataFrame:
+def clean_passenger_list(spark: SparkSession, source: str, target: str, multiline: bool | None = None) -> DataFrame:
     """Export the six numeric features of a passenger CSV, their gaps filled with medians, as CSV.
 
-    Returns the export as read back.
+    The list is parsed once; ``multiline`` is that of :func:`scan_csv`. Returns the export as read back.
     """
-    features = conform(scan_csv(spark, source), PASSENGER_FEATURES)
+    features = materialize(conform(scan_csv(spark, source, multiline=multiline), PASSENGER_FEATURES))
     return export_csv(impute_median(features, features.columns), target)

@@ -36,15 +36,19 @@ def scan_csv(
     path: str,
     schema: StructType | None = None,
     infer_types: bool = False,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder with headers. Columns are text unless declared or inferred.
 
-    Turn ``multiline`` off when no field holds a line break: a large file can then be split.
+    A file can be split over many tasks only if no field holds a line break. Unless ``multiline`` says whether
+    one does, a quick parallel pass looks for a line that leaves a quote open.
     """
     location = StagedFolder(StoragePath.of(spark, path)).current_edition()
     if not location.exists():
         raise MissingTableError(f"there is no CSV file at {path}")
+    if multiline is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multiline = not spark.read.text(str(location)).where(quotes % 2 == 1).isEmpty()
     reader = spark.read.options(**_DIALECT, header=True, multiLine=multiline, inferSchema=infer_types)
     return reader.csv(str(location), schema)
 
@@ -56,7 +60,7 @@ def export_csv(frame: DataFrame, path: str) -> DataFrame:
         frame.write.options(**_DIALECT, header=True, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(str(folder))
 
     StagedFolder(StoragePath.of(frame.sparkSession, path)).load(LoadMode.REPLACE, write)
-    return scan_csv(frame.sparkSession, path, frame.schema)
+    return scan_csv(frame.sparkSession, path, frame.schema, multiline=True)
 
 
 def scan_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
