@@ -15,7 +15,7 @@ from meterhouse.schemas import DROPOFF, PICKUP
 
 @dataclass(frozen=True)
 class TripLimits:
-    """Inclusive limits of a plausible trip. Distance, fare and total must also be above zero.
+    """Inclusive limits of a plausible trip. Distance, fare, total and duration must also be above zero.
 
     Tips, tolls and codes are never checked.
     """
@@ -55,7 +55,7 @@ def _requirements(limits: TripLimits) -> dict[str, Column]:
         "total": _positive_up_to("total_amount", limits.max_total),
         "passengers": F.col("passenger_count").between(limits.min_passengers, limits.max_passengers),
         "timestamps": F.isnotnull(PICKUP) & F.isnotnull(DROPOFF),
-        "duration": lasts_between(limits.min_minutes, limits.max_minutes),
+        "duration": (F.col(DROPOFF) > F.col(PICKUP)) & lasts_between(limits.min_minutes, limits.max_minutes),
     }
 
 

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse import Period
+from meterhouse import Period, TripLimits
 from meterhouse.errors import InventoryError, MissingTableError
 from meterhouse.operators.dimensional import list_members, resolve_dimension_keys
 from meterhouse.plans import queries
@@ -124,3 +124,32 @@ def test_a_rebuild_tops_up_or_empties_the_chosen_months_only(spark, warehouse):
     rebuild_fact_months(warehouse, [Period(2015, 2), Period(2015, 3)])
     assert rows(resolved_fact(warehouse), "source_month", "vendor_id") == [(1, None), (2, 9), (2, 9)]
     assert column(warehouse.fact_trips.read(), "trip_key") == [1, 4, 5]
+
+
+def test_keys_stay_unique_after_a_keyed_row_is_appended_by_hand(spark, warehouse):
+    warehouse.raw_trips.append(raw_trips(spark, [trip()]))
+    load_star_schema(warehouse)
+    warehouse.fact_trips.append(frame_of(spark, [trip(file="2015-02", trip_key=2)], FACT_TRIPS))
+    warehouse.raw_trips.append(raw_trips(spark, [trip(file="2015-03")]))
+    load_star_schema(warehouse)
+    assert column(warehouse.fact_trips.read(), "trip_key") == [1, 2, 3]
+
+
+def test_a_rebuild_with_a_new_code_decodes_no_other_month(spark, warehouse):
+    warehouse.raw_trips.append(raw_trips(spark, [trip(), trip(file="2015-02")]))
+    load_star_schema(warehouse)
+    # January's pages are garbled for the test, and only its footer is left sound.
+    (january,) = files_under(f"{warehouse.fact_trips.path}/source_year=2015/source_month=1")
+    content = january.read_bytes()
+    pages = len(content) - 12 - int.from_bytes(content[-8:-4], "little")
+    garbled = january.rename(january.with_name("without-a-checksum.parquet"))
+    garbled.write_bytes(content[:4] + b"\xff" * pages + content[4 + pages :])
+
+    warehouse.raw_trips.append(raw_trips(spark, [trip(file="2015-02", vendorid=9)]))
+    assert column(rebuild_fact_months(warehouse, [Period(2015, 2)]), "trips") == [2]
+
+
+def test_a_trip_of_no_length_is_never_valid(spark, warehouse):
+    warehouse.raw_trips.append(raw_trips(spark, [trip(minutes=0), trip(minutes=0.5)]))
+    load_star_schema(warehouse, limits=TripLimits(min_minutes=0))
+    assert column(warehouse.fact_trips.read(), "trip_duration_minutes") == [0.5]
