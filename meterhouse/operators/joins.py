@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
 
+# A Bloom filter of this many 64-bit words stays selective up to some 50 million keys.
+_FILTER_WORDS = 1 << 22
+
 
 def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark ``lookup`` for broadcast if it is known to be small, so that the trips are not shuffled.
@@ -20,5 +23,21 @@ def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(lookup) if small else lookup
 
 
+def probably_among(rows: DataFrame, others: DataFrame, key_hash: Column) -> DataFrame:
+    """The ``rows`` whose 64-bit ``key_hash`` occurs among ``others``, and a few more, without shuffling ``rows``.
+
+    The hashes are folded into a Bloom filter, a table of bounded size that is broadcast.
+    """
+
+    def bit(shift: int) -> Column:
+        position = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+    probe = {"_word": F.shiftright(key_hash, 32).bitwiseAND(_FILTER_WORDS - 1), "_bits": bit(0).bitwiseOR(bit(6))}
+    words = others.withColumns(probe).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    matched = rows.withColumns(probe).join(F.broadcast(words), "_word")
+    return matched.where(F.col("_bits").bitwiseAND(F.col("_set")) == F.col("_bits")).select(*rows.columns)
+
+
 def _planned_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,13 +8,15 @@ doubles rows when a load is repeated. Loads here pass through a work folder besi
     _loads/<target>/done/<load>         published; keeps whatever the load replaced
 
 The rename from ``staging`` to ``pending`` is the commit. Publishing can be repeated, so the next
-load finishes one that was interrupted. Nothing is ever deleted. A target must have one writer at a
-time, on a file system that renames folders atomically.
+load finishes one that was interrupted. A writer deletes nothing but, if asked to, old editions of
+files that it published itself. A target must have one writer at a time, on a file system that renames
+folders atomically.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -40,12 +42,19 @@ class PendingRows:
 
 
 class StagedFolder:
-    """A folder that changes only by whole loads. ``depth`` is its number of partition levels."""
+    """A folder that changes only by whole loads. ``depth`` is its number of partition levels.
+
+    Set ``kept_editions`` to delete a file that this object published, once it has been replaced and that many
+    loads, counting the one that replaced it, have kept it.
+    """
 
     def __init__(self, target: StoragePath, depth: int = 0) -> None:
         self.target = target
         self._depth = depth
         self._work = target.parent / "_loads" / target.name
+        self.kept_editions: int | None = None
+        self._own_files: dict[str, list[str]] = {}
+        self._replaced_by_load: deque[list[StoragePath]] = deque()
 
     def load(self, mode: LoadMode, write: Callable[[StoragePath], None], load_id: str | None = None) -> None:
         """Have ``write`` fill a new folder, then publish it. A ``load_id`` takes effect only once."""
@@ -55,8 +64,11 @@ class StagedFolder:
         attempt_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         attempt = self._work / "staging" / attempt_id
         write(attempt / mode.value)
+        written = self._files_by_partition(mode, attempt) if self.kept_editions is not None else {}
         attempt.move_to(self._work / "pending" / (load_id or attempt_id))
         self.publish_pending()
+        if written:
+            self._expire_own_editions(written, self._work / "done" / (load_id or attempt_id) / "replaced")
 
     def has_load(self, load_id: str) -> bool:
         """Whether a load with this id was committed."""
@@ -84,6 +96,23 @@ class StagedFolder:
                 self._publish(pending, load / "replaced")
             load.move_to(self._work / "done" / load_id)
 
+    def _files_by_partition(self, mode: LoadMode, attempt: StoragePath) -> dict[str, list[str]]:
+        """The files with which a load replaces each partition; none for an append."""
+        if mode is LoadMode.APPEND:
+            return {}
+        rows = attempt / mode.value
+        depth = 0 if mode is LoadMode.REPLACE else self._depth
+        return {partition: (rows / partition).children() for partition in partition_folders(rows, depth)}
+
+    def _expire_own_editions(self, written: dict[str, list[str]], archive: StoragePath) -> None:
+        replaced = [archive / partition / name for partition in written for name in self._own_files.get(partition, [])]
+        self._own_files |= written
+        self._replaced_by_load.append(replaced)
+        while len(self._replaced_by_load) > self.kept_editions:
+            for file in self._replaced_by_load.popleft():
+                if not file.is_folder():
+                    file.remove_file()
+
     def _publish(self, pending: PendingRows, archive: StoragePath) -> None:
         depth = 0 if pending.mode is LoadMode.REPLACE else self._depth
         for partition in partition_folders(pending.folder, depth):

@@ -94,10 +94,20 @@ class Table:
         self._folder.target.make_folder()
         return self
 
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The values, as text, of every partition. An interrupted load is published first."""
+        self._folder.publish_pending()
+        folders = partition_folders(self._folder.target, len(self.partition_by))
+        return [tuple(level.partition("=")[2] for level in folder.split("/")) for folder in folders]
+
     def has_load(self, load_id: str) -> bool:
         """Whether a load with this id was committed."""
         return self._folder.has_load(load_id)
 
+    def limit_own_editions(self, kept: int | None) -> None:
+        """Of the files that this handle loads and replaces again, keep only those that its last loads replaced."""
+        self._folder.kept_editions = kept
+
     def gather(self, frame: DataFrame) -> DataFrame:
         """Shuffle rows by partition before a load in which every task would write a tiny file to each.
 
@@ -117,12 +127,19 @@ class Table:
         self._load(LoadMode.REPLACE, frame, load_id, rows_per_file=rows_per_file)
 
     def replace_partitions(
-        self, frame: DataFrame, partitions: Iterable[Sequence[Any]] = (), load_id: str | None = None
+        self,
+        frame: DataFrame,
+        partitions: Iterable[Sequence[Any]] = (),
+        load_id: str | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
-        """Replace the partitions that ``frame`` has rows for, and empty any other of ``partitions``."""
+        """Replace the partitions that ``frame`` has rows for, and empty any other of ``partitions``.
+
+        With ``rows_per_file`` 0, a task writes one file to each partition, however large.
+        """
         if not self.partition_by:
             raise ValueError(f"the table at {self.path} has no partitions")
-        self._load(LoadMode.REPLACE_PARTITIONS, frame, load_id, partitions=partitions)
+        self._load(LoadMode.REPLACE_PARTITIONS, frame, load_id, partitions, rows_per_file)
 
     def _load(
         self,

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from meterhouse.analytics.revenue import summed_trips_and_revenue, trips_and_revenue
-from meterhouse.functions.times import hour_start, minute_number, month_label, month_start
+from meterhouse.functions.times import hour_start, minute_number, month_start
 from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits
 from meterhouse.operators.cleaning import filter_valid_trips, zone_pickups
 from meterhouse.operators.columns import union_labelled
+from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.periods import add_source_period
 from meterhouse.schemas import PERIOD, PICKUP, layout
 from meterhouse.scratch import checkpoint
 from meterhouse.sources.tables import Table
-from meterhouse.streaming.jobs import StreamJob
-from meterhouse.summaries import distinct_labels
+from meterhouse.streaming.jobs import StreamJob, StreamStorage
+from meterhouse.summaries import distinct_labels, small_frame
 from meterhouse.warehouse import Warehouse
 
 _ZONE_HOUR = ["location_id", "hour_start"]
@@ -29,9 +30,13 @@ _SPELLS = layout(
     last_pickup=TimestampNTZType(),
     trips=LongType(),
     revenue=DoubleType(),
-    month=StringType(),
+    block=StringType(),
 )
 
+# Counted from this long before 1970, the minute of any time is positive and its partition has 28 bits.
+_EPOCH_MINUTES = 24 * 60 << 27
+_BLOCK_LEVELS = range(29)
+
 _LATE_TRIPS = layout(
     file_name=StringType(),
     location_id=LongType(),
@@ -45,68 +50,82 @@ _LATE_TRIPS = layout(
 class HourlyZoneDemand(StreamJob):
     """Keep the trips and revenue of every zone and hour, correcting past hours when late trips come.
 
-    There is no watermark, so the running totals stay in the stream's state. Each batch brings the new
-    totals of the hours that it changed, and only the months of those hours are rewritten.
+    The table is the job's only state. A batch is added to the partitions that hold its hours, and no
+    other partition is read or written.
     """
 
     name = "hourly-demand"
-    output_mode = "update"
 
     def output_table(self) -> Table:
-        return self.warehouse.table("gold", "hourly_zone_demand", layout(_HOURLY_DEMAND, month=StringType()), ["month"])
-
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        pickups = zone_pickups(filter_valid_trips(arrivals, self.limits))
-        return pickups.groupBy("location_id", hour_start().alias("hour_start")).agg(*trips_and_revenue())
+        schema = layout(_HOURLY_DEMAND, first_day=StringType())
+        return self.warehouse.table("gold", "hourly_zone_demand", schema, ["first_day"])
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        changed = checkpoint(batch.withColumn("month", month_label("hour_start")))
-        stored = self.table.read().where(F.col("month").isin(distinct_labels(changed, "month")))
-        current = stored.join(changed, _ZONE_HOUR, "left_anti").unionByName(changed)
-        self.table.replace_partitions(current.hint("rebalance", "month"), load_id=load_id)
+        if self.table.has_load(load_id):
+            return
+        arrived = checkpoint(
+            zone_pickups(filter_valid_trips(batch, self.limits))
+            .groupBy("location_id", hour_start().alias("hour_start"))
+            .agg(*trips_and_revenue())
+            .withColumn("first_day", self.storage.partition_of("hour_start"))
+        )
+        stored = self.table.read().where(F.col("first_day").isin(distinct_labels(arrived, "first_day")))
+        current = stored.unionByName(arrived).groupBy(*_ZONE_HOUR, "first_day").agg(*summed_trips_and_revenue())
+        self.table.replace_partitions(current.hint("rebalance", "first_day"), load_id=load_id)
 
 
 class ZoneBusySpells(StreamJob):
     """Keep each zone's spells of pickups that follow each other within ``max_gap_minutes``.
 
     A late trip can bridge two stored spells, which Spark's session windows allow only if the whole
-    result is rewritten with every batch. Here each batch is merged into the stored spells, and only
-    the months in which a changed spell starts, or used to start, are rewritten.
+    result is rewritten with every batch. Here the calendar is cut into aligned blocks of 1, 2, 4, ...
+    partition lengths, and a spell is stored in the smallest block that holds it. However long a spell is,
+    a batch then finds it in one of the few blocks around its own trips, and touches no other.
     """
 
     name = "busy-spells"
 
-    def __init__(self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS, max_gap_minutes: int = 30) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        limits: TripLimits = DEFAULT_LIMITS,
+        storage: StreamStorage = StreamStorage(),
+        max_gap_minutes: int = 30,
+    ) -> None:
         if max_gap_minutes < 1:
             raise ValueError("the gap between spells must be a minute at least")
-        super().__init__(warehouse, limits)
+        super().__init__(warehouse, limits, storage)
         self.max_gap_minutes = max_gap_minutes
 
     def output_table(self) -> Table:
-        return self.warehouse.table("gold", "zone_busy_spells", _SPELLS, ["month"])
-
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return zone_pickups(filter_valid_trips(arrivals, self.limits)).select("location_id", PICKUP, "total_amount")
+        return self.warehouse.table("gold", "zone_busy_spells", _SPELLS, ["block"])
 
     def store(self, batch: DataFrame, load_id: str) -> None:
+        if self.table.has_load(load_id):
+            return
         # Pickups in one slot of the gap's length always share a spell. So however busy a zone is, it
         # reaches the window below as one row per slot at most.
-        slot = F.floor(minute_number() / self.max_gap_minutes)
-        arrived = (
-            batch.groupBy("location_id", slot.alias("slot"))
+        gap = self.max_gap_minutes
+        arrived = checkpoint(
+            zone_pickups(filter_valid_trips(batch, self.limits))
+            .groupBy("location_id", F.floor(minute_number() / gap).alias("slot"))
             .agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), *trips_and_revenue())
             .drop("slot")
-            .withColumn("is_new", F.lit(True))
-        )
-        stored = self.table.read().drop("month").withColumn("is_new", F.lit(False))
-        spells = checkpoint(self._merge(stored.unionByName(arrived)))
-
-        spanned = F.sequence(month_start("first_pickup"), month_start("last_pickup"), F.expr("INTERVAL 1 MONTH"))
-        months = distinct_labels(spells.where("is_new").select(F.explode(spanned).alias("day")), month_label("day"))
-        current = spells.withColumn("month", month_label("first_pickup")).where(F.col("month").isin(months))
-        self.table.replace_partitions(
-            current.drop("is_new").hint("rebalance", "month"), [(month,) for month in months], load_id
         )
+        reached = F.explode(F.sequence(self._unit_at("first_pickup", -gap), self._unit_at("last_pickup", gap)))
+        around = {f"{level}-{unit >> level}" for unit in distinct_labels(arrived, reached) for level in _BLOCK_LEVELS}
+        blocks = [(block,) for (block,) in self.table.partitions() if block in around]
+        stored = self.table.read().where(F.col("block").isin([block for (block,) in blocks])).drop("block")
+
+        first, last = self._unit_at("first_pickup"), self._unit_at("last_pickup")
+        level = F.when(first == last, 0).otherwise(F.length(F.bin(first.bitwiseXOR(last))))
+        block = F.concat_ws("-", level, F.call_function("shiftright", first, level))
+        spells = self._merge(stored.unionByName(arrived)).withColumn("block", block)
+        self.table.replace_partitions(spells.hint("rebalance", "block"), blocks, load_id)
+
+    def _unit_at(self, time: str, minutes_later: int = 0) -> Column:
+        """The number of the smallest block that holds a time."""
+        return F.floor((minute_number(time) + minutes_later + _EPOCH_MINUTES) / (24 * 60 * self.storage.partition_days))
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """Join the pieces of a zone that overlap, or lie within the gap of each other."""
@@ -121,7 +140,6 @@ class ZoneBusySpells(StreamJob):
                 F.min("first_pickup").alias("first_pickup"),
                 F.max("last_pickup").alias("last_pickup"),
                 *summed_trips_and_revenue(),
-                F.bool_or("is_new").alias("is_new"),
             )
             .drop("spell")
         )
@@ -130,46 +148,64 @@ class ZoneBusySpells(StreamJob):
 class WatermarkedDemand(StreamJob):
     """Publish each zone's hour once, ``wait_minutes`` after it ends, and set later arrivals aside.
 
-    The stream's clock is the latest pickup seen so far. Spark's own watermark does not fit: it drops
-    late rows instead of handing them over, and one meter that is years ahead would move it past every
-    later trip. Here a pickup after its file's month still counts, but does not move the clock.
+    The stream's clock is the latest pickup seen so far. It moves after every file, and the files of a batch
+    count in the order of their names, so what is late does not depend on how many come at once.
+
+    Spark's own watermark does not fit: it moves per batch, it drops late rows instead of handing them over,
+    and one meter that is years ahead would move it past every later trip. Here a pickup after its file's
+    month still counts, but does not move the clock.
 
     Every valid trip ends up in exactly one of ``table``, ``open_hours`` and ``late_trips``.
     """
 
     name = "watermarked-demand"
 
-    def __init__(self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS, wait_minutes: int = 24 * 60) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        limits: TripLimits = DEFAULT_LIMITS,
+        storage: StreamStorage = StreamStorage(),
+        wait_minutes: int = 24 * 60,
+    ) -> None:
         if wait_minutes < 0:
             raise ValueError("an hour cannot be published before it has ended")
-        super().__init__(warehouse, limits)
+        super().__init__(warehouse, limits, storage)
         self.wait_minutes = wait_minutes
         # The hour that holds the latest pickup is always still open, so this table also keeps the clock.
         open_hours = layout(_HOURLY_DEMAND, clock_minute=LongType())
         self.open_hours = warehouse.table("gold", "unpublished_demand", open_hours).create_if_absent()
+        self.open_hours.limit_own_editions(storage.kept_editions)
         self.late_trips = warehouse.table("gold", "late_trips", _LATE_TRIPS).create_if_absent()
 
     def output_table(self) -> Table:
         return self.warehouse.table("gold", "published_demand", _HOURLY_DEMAND)
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        pickups = add_source_period(zone_pickups(filter_valid_trips(arrivals, self.limits)))
-        is_credible = month_start() <= F.make_date(*PERIOD, F.lit(1))
-        timed = pickups.withColumns({"hour_start": hour_start(), "clock_minute": F.when(is_credible, minute_number())})
-        return timed.select(*_LATE_TRIPS.names, "clock_minute")
-
     def store(self, batch: DataFrame, load_id: str) -> None:
         # The open hours are written last, so a repeated batch starts from the same state as before.
         if self.open_hours.has_load(load_id):
             return
+        is_credible = month_start() <= F.make_date(*PERIOD, F.lit(1))
+        trips = (
+            add_source_period(zone_pickups(filter_valid_trips(batch, self.limits)))
+            .withColumns({"hour_start": hour_start(), "clock_minute": F.when(is_credible, minute_number())})
+            .select(*_LATE_TRIPS.names, "clock_minute")
+        )
+        latest = F.max("clock_minute").alias("clock_minute")
+        by_file = checkpoint(trips.groupBy("file_name", *_ZONE_HOUR).agg(*trips_and_revenue(), latest))
         waiting = self.open_hours.read()
-        was_closed = self._is_closed(waiting)
-        self.late_trips.append(batch.where(was_closed).drop("clock_minute").hint("rebalance"), load_id)
 
-        clock = F.max("clock_minute").alias("clock_minute")
-        arrived = batch.where(~was_closed).groupBy(_ZONE_HOUR).agg(*trips_and_revenue(), clock)
-        hours = checkpoint(waiting.unionByName(arrived).groupBy(_ZONE_HOUR).agg(*summed_trips_and_revenue(), clock))
-        is_closed = self._is_closed(hours)
+        clock, on_arrival = waiting.agg(latest).first()[0], []
+        for name, minute in sorted(by_file.groupBy("file_name").agg(latest).collect()):
+            on_arrival.append((name, clock))
+            clock = max((reading for reading in (clock, minute) if reading is not None), default=None)
+        clocks = broadcast_if_small(small_frame(self.warehouse.spark, on_arrival, "file_name string, clock long"))
+        is_late = self._is_closed(F.col("clock"))
+        late = trips.join(clocks, "file_name").where(is_late)
+        self.late_trips.append(late.select(*_LATE_TRIPS.names).hint("rebalance"), load_id)
+
+        in_time = by_file.join(clocks, "file_name").where(~is_late).select(*waiting.columns)
+        hours = checkpoint(waiting.unionByName(in_time).groupBy(_ZONE_HOUR).agg(*summed_trips_and_revenue(), latest))
+        is_closed = self._is_closed(F.lit(clock))
         self.table.append(hours.where(is_closed).drop("clock_minute"), load_id)
         self.open_hours.replace(hours.where(~is_closed), load_id)
 
@@ -182,7 +218,6 @@ class WatermarkedDemand(StreamJob):
         }
         return union_labelled(parts, "status")
 
-    def _is_closed(self, hours: DataFrame) -> Column:
-        """Whether a row's hour ended at least the wait before the clock that ``hours`` show."""
-        clock = hours.agg(F.max("clock_minute")).first()[0]
-        return F.lit(False) if clock is None else minute_number("hour_start") + 60 + self.wait_minutes <= clock
+    def _is_closed(self, clock: Column) -> Column:
+        """Whether a row's hour ended at least the wait before ``clock``, which is null until it first moves."""
+        return F.coalesce(minute_number("hour_start") + 60 + self.wait_minutes <= clock, F.lit(False))

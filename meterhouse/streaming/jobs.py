@@ -1,82 +1,91 @@
-"""What all streaming jobs share: the file source, the checkpoint and the identity of a batch."""
+"""What all streaming jobs share: the checkpoint, the identity of a batch and the handling of bad files."""
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from meterhouse.errors import ConfigurationError
+from meterhouse.functions.times import calendar_date
 from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits
-from meterhouse.operators.columns import normalize_column_names
-from meterhouse.schemas import TRIP_FILES
+from meterhouse.schemas import PICKUP, TRIP_FILES, layout
+from meterhouse.sources.parquet_files import SPARK_ERRORS, damage_behind
 from meterhouse.sources.tables import Table
+from meterhouse.streaming.arrivals import Delivery
+from meterhouse.summaries import small_frame
 from meterhouse.warehouse import Warehouse
 
-# A backlog is worked off in batches of about this size, each with its own restart point.
-BYTES_PER_BATCH = 256 * 1024**3
+log = logging.getLogger(__name__)
 
+_SKIPPED_FILES = layout(path=StringType(), reason=StringType())
 
-def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType = TRIP_FILES, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear in a folder, oldest first, as a stream with lower-case column names.
 
-    Where the schema has a ``file_name`` that a file does not fill, the file's own name stands in.
+@dataclass(frozen=True)
+class StreamStorage:
+    """How a job that revisits its own table stores it.
+
+    A late trip costs a read or a rewrite of its partition, so choose fewer ``partition_days`` the more trips
+    a day has. The number must not change once the table has rows. Of the partitions that a running job wrote
+    and has replaced since, it keeps those from its last ``kept_editions`` batches, or all with None.
     """
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    arrivals = spark.readStream.schema(schema).options(**limit).parquet(path)
-    if "file_name" in schema.names:
-        arrivals = arrivals.withColumn("file_name", F.coalesce("file_name", "_metadata.file_name"))
-    return normalize_column_names(arrivals)
+
+    partition_days: int = 7
+    kept_editions: int | None = 2
+
+    def __post_init__(self) -> None:
+        if self.partition_days < 1 or (self.kept_editions or 0) < 0:
+            raise ConfigurationError("partition_days must be positive, and kept_editions not negative")
+
+    def partition_of(self, time: str = PICKUP) -> Column:
+        """The first day of the time's partition as ``YYYY-MM-DD``, or ``unknown`` for null."""
+        day = calendar_date(time)
+        first_day = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self.partition_days)))
+        return F.coalesce(first_day.cast("string"), F.lit("unknown"))
 
 
 class StreamJob(ABC):
-    """A job that applies each micro-batch of a stream to warehouse tables.
+    """A job that applies each micro-batch of arriving files to warehouse tables.
 
     After a failure Spark repeats the last batch. A batch therefore comes with a load id that is the
-    same on every attempt, and a table ignores a load whose id it has committed already. ``limits``
-    matter only to the jobs that keep valid trips.
+    same on every attempt, and a table ignores a load whose id it has committed already. A file that cannot
+    be read is listed in ``skipped_files``, and stops nothing. ``limits`` matter only to the jobs that keep
+    valid trips.
     """
 
     name: ClassVar[str]
     input_schema: ClassVar[StructType] = TRIP_FILES
-    output_mode: ClassVar[str] = "append"
 
-    def __init__(self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS) -> None:
+    def __init__(
+        self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS, storage: StreamStorage = StreamStorage()
+    ) -> None:
         self.warehouse = warehouse
         self.limits = limits
+        self.storage = storage
         self.table = self.output_table().create_if_absent()
+        self.table.limit_own_editions(storage.kept_editions)
+        self.skipped_files = warehouse.table("raw", f"skipped_by_{self.name.replace('-', '_')}", _SKIPPED_FILES)
 
     @abstractmethod
     def output_table(self) -> Table:
         """The job's main output."""
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output is handed to :meth:`store`."""
-        return arrivals
-
     @abstractmethod
     def store(self, batch: DataFrame, load_id: str) -> None:
-        """Apply one batch. Doing so twice must equal doing so once."""
+        """Apply the rows of one batch. Doing so twice must equal doing so once."""
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``, such as ``"1 minute"``, or just once without one."""
-
-        def store_batch(batch: DataFrame, number: int) -> None:
-            # The query id is kept in the checkpoint: it survives restarts, and changes with a new one.
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.store(batch, f"{self.name}-{query_id}-{number}")
-
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(arrivals)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.path("_streams", self.name))
-            .foreachBatch(store_batch)
+            arrivals.writeStream.option("checkpointLocation", self.warehouse.path("_streams", self.name))
+            .foreachBatch(self._store_files)
             .trigger(**trigger)
             .start()
         )
@@ -84,3 +93,26 @@ class StreamJob(ABC):
     def catch_up(self, arrivals: DataFrame) -> None:
         """Process everything that has arrived since the last run, and return."""
         self.start(arrivals).awaitTermination()
+
+    def _store_files(self, files: DataFrame, number: int) -> None:
+        # The query id is kept in the checkpoint: it survives restarts, and changes with a new one.
+        query_id = files.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_id = f"{self.name}-{query_id}-{number}"
+        # Spark lists a batch's files more than once if one of their names holds a wildcard character.
+        delivery = Delivery(self.warehouse.spark, sorted({row.path for row in files.collect()}), self.input_schema)
+        self._report(delivery.open(), f"{load_id}-opening")
+        try:
+            if delivery:
+                self.store(delivery.read(), load_id)
+        except SPARK_ERRORS as error:
+            # Damage behind a sound footer shows only now. Looking for it beforehand would decode everything twice.
+            log.warning("looking for damaged files after: %s", damage_behind(error))
+            self._report(delivery.drop_damaged(), f"{load_id}-decoding")
+            if delivery:
+                self.store(delivery.read(), load_id)
+
+    def _report(self, skipped: dict[str, str], load_id: str) -> None:
+        for file, reason in skipped.items():
+            log.warning("skipping %s: %s", file, reason)
+        if skipped:
+            self.skipped_files.append(small_frame(self.warehouse.spark, skipped.items(), _SKIPPED_FILES), load_id)

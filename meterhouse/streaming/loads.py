@@ -4,24 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampNTZType
 
-from meterhouse.functions.times import calendar_date, minute_number, month_label
+from meterhouse.functions.times import calendar_date
 from meterhouse.functions.validity import DEFAULT_LIMITS, TripLimits
 from meterhouse.operators.checks import NotNull, Relationship, failing_rows
 from meterhouse.operators.cleaning import ROUTE, filter_not_null, with_route_names
 from meterhouse.operators.columns import conform
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import probably_among
 from meterhouse.operators.periods import to_raw_trips
 from meterhouse.operators.staging import join_trip_zones, stage_zones
 from meterhouse.plans.dimensions import upsert_dimensions
 from meterhouse.plans.fact import build_fact_rows
 from meterhouse.quality.audits import raw_quality_report
-from meterhouse.schemas import PUBLISHED_TRIP_VALUES, RAW_TRIPS, TRIP_COLUMNS, layout
-from meterhouse.scratch import checkpoint
-from meterhouse.sources.tables import Table, with_file_position
-from meterhouse.streaming.jobs import StreamJob
-from meterhouse.summaries import distinct_labels
+from meterhouse.schemas import PICKUP, PUBLISHED_TRIP_VALUES, RAW_TRIPS, TRIP_COLUMNS, layout
+from meterhouse.sources.tables import Table
+from meterhouse.streaming.jobs import StreamJob, StreamStorage
 from meterhouse.warehouse import Warehouse
 
 _FILE_AUDIT = layout(
@@ -52,11 +50,8 @@ class RawIngestion(StreamJob):
     def output_table(self) -> Table:
         return self.warehouse.raw_trips
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return to_raw_trips(arrivals)
-
     def store(self, batch: DataFrame, load_id: str) -> None:
-        self.table.append(batch, load_id)
+        self.table.append(to_raw_trips(batch), load_id)
 
 
 class StarSchemaLoad(StreamJob):
@@ -68,9 +63,6 @@ class StarSchemaLoad(StreamJob):
     def output_table(self) -> Table:
         return self.warehouse.fact_trips
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return with_file_position(arrivals)
-
     def store(self, batch: DataFrame, load_id: str) -> None:
         if not self.table.has_load(load_id):
             upsert_dimensions(self.warehouse, batch)
@@ -78,20 +70,18 @@ class StarSchemaLoad(StreamJob):
 
 
 class RawAudit(StreamJob):
-    """Keep a table with the quality report of every file. The stream's state is one row per file."""
+    """Keep a table with the quality report of every file."""
 
     name = "raw-audit"
-    output_mode = "complete"
 
     def output_table(self) -> Table:
         return self.warehouse.table("gold", "file_audit", _FILE_AUDIT)
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return raw_quality_report(arrivals, by=["file_name"])
-
     def store(self, batch: DataFrame, load_id: str) -> None:
-        # A repeated batch is written again, because Spark saves its state only when the batch is read.
-        self.table.replace(batch)
+        reports = self.table.read().unionByName(raw_quality_report(batch, by=["file_name"]))
+        counts = [F.sum(name).alias(name) for name in ("total_rows", "null_vendors", "null_payments")]
+        extremes = F.min("min_distance").alias("min_distance"), F.max("max_amount").alias("max_amount")
+        self.table.replace(reports.groupBy("file_name").agg(*counts, *extremes), load_id)
 
 
 class ZoneEnrichment(StreamJob):
@@ -102,8 +92,10 @@ class ZoneEnrichment(StreamJob):
 
     name = "zone-enrichment"
 
-    def __init__(self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS) -> None:
-        super().__init__(warehouse, limits)
+    def __init__(
+        self, warehouse: Warehouse, limits: TripLimits = DEFAULT_LIMITS, storage: StreamStorage = StreamStorage()
+    ) -> None:
+        super().__init__(warehouse, limits, storage)
         schema = layout(_LOCATED_TRIPS, failed_checks=StringType())
         self.quarantine = warehouse.table("silver", "unenriched_trips", schema).create_if_absent()
 
@@ -111,17 +103,15 @@ class ZoneEnrichment(StreamJob):
         schema = layout(_LOCATED_TRIPS, pickup_location_name=StringType(), dropoff_location_name=StringType())
         return self.warehouse.table("silver", "enriched_trips", schema)
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return conform(with_route_names(arrivals), _LOCATED_TRIPS)
-
     def store(self, batch: DataFrame, load_id: str) -> None:
+        trips = conform(with_route_names(batch), _LOCATED_TRIPS)
         zones = stage_zones(self.warehouse.raw_zones.read())
         requirements = [
             *[NotNull(name) for name in ("passenger_count", *ROUTE)],
             *[Relationship(end, zones, "location_id") for end in ROUTE],
         ]
-        self.table.append(join_trip_zones(filter_not_null(batch, ["passenger_count"]), zones), load_id)
-        self.quarantine.append(failing_rows(batch, requirements).hint("rebalance"), load_id)
+        self.table.append(join_trip_zones(filter_not_null(trips, ["passenger_count"]), zones), load_id)
+        self.quarantine.append(failing_rows(trips, requirements).hint("rebalance"), load_id)
 
 
 class TripDeduplication(StreamJob):
@@ -129,33 +119,37 @@ class TripDeduplication(StreamJob):
 
     Without a limit on lateness every trip has to be remembered, and ``dropDuplicates`` would hold them
     all a second time as stream state. The table itself is the memory here. Copies share their pickup
-    time, so a batch reads only the stored months, and shuffles only the minutes, that it has trips for.
+    time, so a batch reads only the stored days that it has trips for. Of those it shuffles only the trips
+    whose hash it probably holds, and compares them exactly.
     """
 
     name = "deduplication"
 
     def output_table(self) -> Table:
-        schema = layout(PUBLISHED_TRIP_VALUES, pickup_month=StringType())
-        return self.warehouse.table("silver", "distinct_trips", schema, ["pickup_month"])
-
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return conform(arrivals, PUBLISHED_TRIP_VALUES)
+        schema = layout(PUBLISHED_TRIP_VALUES, pickup_date=DateType(), first_day=StringType())
+        return self.warehouse.table("silver", "distinct_trips", schema, ["first_day"])
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        sightings = batch.withColumn("is_stored", F.lit(False)).unionByName(
-            self._possible_copies(batch).select(*TRIP_COLUMNS, F.lit(True).alias("is_stored"))
+        arrived = conform(batch, PUBLISHED_TRIP_VALUES)
+        sightings = arrived.withColumn("is_stored", F.lit(False)).unionByName(
+            self.possible_copies(arrived).withColumn("is_stored", F.lit(True))
         )
         first_sightings = (
             sightings.groupBy(*TRIP_COLUMNS)
             .agg(F.bool_or("is_stored").alias("is_stored"))
             .where(~F.col("is_stored"))
-            .select(*TRIP_COLUMNS, month_label().alias("pickup_month"))
+            .select(*TRIP_COLUMNS, calendar_date().alias("pickup_date"), self.storage.partition_of().alias("first_day"))
         )
-        self.table.append(self.table.gather(first_sightings), load_id)
-
-    def _possible_copies(self, batch: DataFrame) -> DataFrame:
-        """The stored trips that were picked up in the same minute as a trip of the batch."""
-        minutes = checkpoint(batch.select(calendar_date().alias("day"), minute_number().alias("minute")).distinct())
-        stored = self.table.read().where(F.col("pickup_month").isin(distinct_labels(minutes, month_label("day"))))
-        same_minute = minute_number().eqNullSafe(F.col("minute"))
-        return stored.join(broadcast_if_small(minutes, minutes.count()), same_minute, "left_semi")
+        # Sorted files let later batches skip the other days of a partition by their page statistics.
+        self.table.append(self.table.gather(first_sightings).sortWithinPartitions("first_day", PICKUP), load_id)
+
+    def possible_copies(self, arrived: DataFrame) -> DataFrame:
+        """The stored trips that have to be compared with ``arrived``: every equal one, and few others."""
+        partition = self.storage.partition_of()
+        stored_partitions = {value for (value,) in self.table.partitions()}
+        days = arrived.select(calendar_date(), partition).distinct().collect()
+        revisited = {day: label for day, label in days if label in stored_partitions}
+        same_day = F.col("pickup_date").isin([day for day in revisited if day]) | F.isnull("pickup_date")
+        stored = self.table.read().where(F.col("first_day").isin(*set(revisited.values())) & same_day)
+        late = arrived.where(partition.isin(*set(revisited.values())))
+        return probably_among(stored.select(*TRIP_COLUMNS), late, F.xxhash64(*TRIP_COLUMNS))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.operators.dimensional import resolve_dimension_keys
 from meterhouse.snapshot import Sandbox
+from meterhouse.streaming.arrivals import read_arrivals
 from meterhouse.streaming.demand import HourlyZoneDemand, WatermarkedDemand, ZoneBusySpells
-from meterhouse.streaming.jobs import StreamJob, read_arrivals
+from meterhouse.streaming.jobs import StreamJob
 from meterhouse.streaming.loads import RawAudit, RawIngestion, StarSchemaLoad, TripDeduplication, ZoneEnrichment
-from meterhouse.streaming.replay import replay_in_file_order
 
 
 def stream_raw_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,33 +41,30 @@ def stream_zone_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each arriving trip on only once, and return the distinct trips."""
     sandbox = Sandbox(spark, data_dir)
-    return _stream(TripDeduplication(sandbox.warehouse), sandbox, "trip_files").drop("pickup_month")
+    return _stream(TripDeduplication(sandbox.warehouse), sandbox, "trip_files").drop("pickup_date", "first_day")
 
 
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each zone's hourly pickups and revenue, late trips included, and return the table."""
     sandbox = Sandbox(spark, data_dir)
-    return _stream(HourlyZoneDemand(sandbox.warehouse), sandbox, "trip_files").drop("month")
+    return _stream(HourlyZoneDemand(sandbox.warehouse), sandbox, "trip_files").drop("first_day")
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each zone's unbroken spells of pickups, late trips included, and return the table."""
     sandbox = Sandbox(spark, data_dir)
-    return _stream(ZoneBusySpells(sandbox.warehouse), sandbox, "trip_files").drop("month")
+    return _stream(ZoneBusySpells(sandbox.warehouse), sandbox, "trip_files").drop("block")
 
 
-def stream_watermarked_demand(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Publish hourly demand after a day's wait; return the published, open and late trips of each hour.
-
-    What is late depends on the order of arrival, so the files are replayed oldest first.
-    """
+def stream_watermarked_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish hourly demand after a day's wait; return the published, open and late trips of each hour."""
     sandbox = Sandbox(spark, data_dir)
     job = WatermarkedDemand(sandbox.warehouse)
-    replay_in_file_order(job, sandbox.read("trip_files"), sandbox.warehouse.path("published"), deliveries)
+    _stream(job, sandbox, "trip_files")
     return job.ledger()
 
 
 def _stream(job: StreamJob, sandbox: Sandbox, table: str) -> DataFrame:
     # The file source takes a folder or a pattern; the braces make a single file's name a pattern.
-    job.catch_up(read_arrivals(sandbox.spark, sandbox.path(f"{{{table}}}"), job.input_schema))
+    job.catch_up(read_arrivals(sandbox.spark, sandbox.path(f"{{{table}}}")))
     return job.table.read()

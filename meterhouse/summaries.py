@@ -27,7 +27,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
 
 
 def distinct_labels(frame: DataFrame, label: Column | str) -> list[str]:
-    """The sorted values of a label that has one value per calendar month at most, and no nulls."""
+    """The sorted values of a label that has one value per calendar day at most, and no nulls."""
     return sorted(value for (value,) in frame.select(label).distinct().collect())
 
 

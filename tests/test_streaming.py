@@ -1,21 +1,35 @@
 """Each job is fed in several deliveries and is killed halfway through one of them."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterhouse.operators.dimensional import resolve_dimension_keys
 from meterhouse.queries import equivalent_sql
-from meterhouse.schemas import RAW_TRIPS, RAW_ZONES, TRIP_FILES
+from meterhouse.schemas import PICKUP, PUBLISHED_TRIP_VALUES, RAW_ZONES, TRIP_FILES
 from meterhouse.snapshot import Snapshot
 from meterhouse.streaming import queries
+from meterhouse.streaming.arrivals import read_arrivals
 from meterhouse.streaming.demand import HourlyZoneDemand, WatermarkedDemand, ZoneBusySpells
-from meterhouse.streaming.jobs import read_arrivals
+from meterhouse.streaming.jobs import StreamStorage
 from meterhouse.streaming.loads import RawAudit, RawIngestion, StarSchemaLoad, TripDeduplication, ZoneEnrichment
-from tests.support import assert_same_table, column, frame_of, rows, run_sql, stop_before_rename, trip, write_file
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    column,
+    damage_fares,
+    files_under,
+    frame_of,
+    rows,
+    run_sql,
+    stop_before_rename,
+    trip,
+    write_file,
+)
 
 JOBS = {
     RawIngestion: queries.stream_raw_ingestion,
@@ -41,7 +55,7 @@ class Inbox:
         self.run(stop_within)
 
     def run(self, stop_within=None):
-        arrivals = read_arrivals(self.job.warehouse.spark, str(self.folder), self.job.input_schema)
+        arrivals = read_arrivals(self.job.warehouse.spark, str(self.folder))
         if stop_within:
             with stop_before_rename(0, stop_within), pytest.raises(StreamingQueryException, match="Stopped"):
                 self.job.catch_up(arrivals)
@@ -81,7 +95,7 @@ def test_files_as_published_stream_through_the_raw_table_into_the_star_schema(sp
     for month in ("2015-01", "2015-02"):
         write_file(tmp_path / "inbox" / f"trips_{month}.parquet", [trip()], TRIP_FILES[1:])
         RawIngestion(warehouse).catch_up(read_arrivals(spark, str(tmp_path / "inbox")))
-        StarSchemaLoad(warehouse).catch_up(read_arrivals(spark, warehouse.raw_trips.path, RAW_TRIPS))
+        StarSchemaLoad(warehouse).catch_up(read_arrivals(spark, warehouse.raw_trips.path))
     assert rows(warehouse.fact_trips.read(), "trip_key", "source_month") == [(1, 1), (2, 2)]
 
 
@@ -112,9 +126,9 @@ def test_a_late_trip_joins_spells_across_the_end_of_a_month(warehouse, tmp_path)
     inbox = Inbox(tmp_path / "inbox", ZoneBusySpells(warehouse))
     inbox.deliver(trip("2015-01-31 23:20"), trip("2015-02-01 00:20"))
     assert column(inbox.job.table.read(), "trips") == [1, 1]
-    inbox.deliver(trip("2015-01-31 23:50"), stop_within="gold/zone_busy_spells/month=2015-01")
-    joined = (1, datetime(2015, 1, 31, 23, 20), datetime(2015, 2, 1, 0, 20), 3, 37.5, "2015-01")
-    assert rows(inbox.job.table.read()) == [joined]
+    inbox.deliver(trip("2015-01-31 23:50"), stop_within="gold/zone_busy_spells/block=")
+    joined = (1, datetime(2015, 1, 31, 23, 20), datetime(2015, 2, 1, 0, 20), 3, 37.5)
+    assert rows(inbox.job.table.read().drop("block")) == [joined]
 
 
 def test_an_hour_is_published_once_and_a_wrong_clock_closes_nothing(warehouse, tmp_path):
@@ -137,6 +151,89 @@ def test_every_valid_trip_is_published_open_or_late(spark, training_dir):
     hours = ledger.groupBy("location_id", "hour_start").sum("trips", "revenue").toDF(*ledger.columns[1:])
     assert_same_table(hours, run_sql(training_dir, equivalent_sql(queries.stream_hourly_zone_demand)))
 
-    trips = dict(rows(ledger.groupBy("status").sum("trips")))
-    assert 0 < trips["late"] + trips["open"] < 0.01 * trips["published"]
+    assert_same_table(ledger, run_sql(training_dir, equivalent_sql(queries.stream_watermarked_demand)))
     assert ledger.count() == ledger.select("status", "location_id", "hour_start").distinct().count()
+
+
+@pytest.mark.parametrize("files_per_delivery", [1, 2, 6])
+def test_what_is_late_does_not_depend_on_the_deliveries(warehouse, tmp_path, files_per_delivery):
+    chance, inbox = random.Random(1), Inbox(tmp_path / "inbox", WatermarkedDemand(warehouse))
+    clock, late = datetime.min, []
+    for month in range(1, 7):
+        pickups = [datetime(2015, month, 28) - timedelta(hours=chance.randrange(900)) for _ in range(60)]
+        late += [(f"trips_2015-0{month}.parquet", time) for time in pickups if time + timedelta(hours=25) <= clock]
+        clock = max(clock, *pickups)
+        write_file(inbox.next_file(), [trip(str(time), file=f"2015-0{month}") for time in pickups])
+        if month % files_per_delivery == 0:
+            inbox.run()
+
+    assert rows(inbox.job.late_trips.read(), "file_name", PICKUP) == sorted(late) and len(late) > 20
+    still_open = sum(time + timedelta(hours=25) > clock for time in pickups)
+    totals = dict(rows(inbox.job.ledger().groupBy("status").sum("trips")))
+    assert totals == {"late": len(late), "open": still_open, "published": 360 - len(late) - still_open}
+
+
+def test_newer_layouts_load_and_bad_files_are_reported_without_blocking_anything(warehouse, tmp_path, data_dir):
+    inbox = Inbox(tmp_path / "inbox", RawIngestion(warehouse))
+    latest, one_trip = pq.read_table(f"{data_dir}/latest_trips.parquet"), arrow_table([trip()], TRIP_FILES[1:])
+    in_nanoseconds = one_trip.set_column(1, PICKUP, one_trip[PICKUP].cast(pa.timestamp("ns")))
+    files = {"2025-01": latest, "2015-01 [a]": one_trip, "2015-02": in_nanoseconds, "2015-03": one_trip}
+    for name, table in {**files, "2015-04": one_trip.drop_columns("total_amount")}.items():
+        pq.write_table(table, inbox.folder / f"{name}.parquet")
+    # The damage is made up for the test.
+    damage_fares(inbox.folder / "2015-03.parquet")
+    (inbox.folder / "2015-05.parquet").write_text("not Parquet at all")
+    inbox.run(stop_within="/trips/done/")
+    inbox.deliver(trip(file="2015-06"))
+
+    months = rows(warehouse.raw_trips.read().groupBy("source_year", "source_month").count())
+    assert months == [(2015, 1, 1), (2015, 2, 1), (2015, 6, 1), (2025, 1, len(latest))]
+    skipped = rows(inbox.job.skipped_files.read())
+    assert [path[-15:-8] for path, _ in skipped] == ["2015-03", "2015-04", "2015-05"]
+    assert "total_amount" in skipped[1][1]
+
+
+@pytest.mark.parametrize("job_class", [TripDeduplication, HourlyZoneDemand, ZoneBusySpells])
+def test_a_batch_neither_reads_nor_rewrites_the_days_it_has_no_trips_for(warehouse, tmp_path, job_class):
+    inbox = Inbox(tmp_path / "inbox", job_class(warehouse, storage=StreamStorage(partition_days=1, kept_editions=1)))
+    inbox.deliver(*(trip(f"2015-01-{day:02d} 12:00") for day in range(1, 10)))
+    history = {file: file.read_bytes() for file in files_under(inbox.job.table.path)}
+    # The files are made unreadable for the test, so that any batch that opened one would fail.
+    for file in history:
+        file.write_text("unreadable")
+    for batch in range(6):
+        inbox.deliver(trip(f"2015-01-10 1{batch}:00"), trip(f"2015-01-{11 + batch} 12:00"))
+    for file, content in history.items():
+        assert file.read_text() == "unreadable"
+        file.write_bytes(content)
+
+    assert len(history) == 9 and inbox.job.table.read().count() == 9 + 2 * 6
+    assert len(files_under(warehouse.root) - files_under(inbox.job.table.path)) <= 1
+
+
+def test_a_restarted_job_deletes_nothing_that_an_earlier_run_wrote(warehouse, tmp_path):
+    storage = StreamStorage(kept_editions=0)
+    inbox = Inbox(tmp_path / "inbox", HourlyZoneDemand(warehouse, storage=storage))
+    inbox.deliver(trip())
+    (first,) = files_under(warehouse.root)
+    inbox.job = HourlyZoneDemand(warehouse, storage=storage)
+    inbox.deliver(trip())
+    inbox.deliver(trip())
+    assert {file.name for file in files_under(warehouse.root) - files_under(inbox.job.table.path)} == {first.name}
+
+
+def test_only_probable_copies_of_a_late_trip_are_compared(spark, warehouse, tmp_path):
+    inbox = Inbox(tmp_path / "inbox", TripDeduplication(warehouse))
+    inbox.deliver(*(trip(total_amount=float(cents), tip_amount=-0.0) for cents in range(500)))
+    late = frame_of(spark, [trip(total_amount=7.0, tip_amount=0.0), trip(total_amount=0.5)], PUBLISHED_TRIP_VALUES)
+    assert column(inbox.job.possible_copies(late), "total_amount") == [7.0]
+
+
+def test_a_spell_of_many_days_is_found_from_any_of_them(warehouse, tmp_path):
+    inbox = Inbox(tmp_path / "inbox", ZoneBusySpells(warehouse, storage=StreamStorage(partition_days=1)))
+    times = [datetime(1969, 12, 25) + timedelta(minutes=30 * step) for step in range(1000)]
+    inbox.deliver(*(trip(str(time)) for time in times[:600] + times[601:]))
+    inbox.deliver(trip(str(times[100])))
+    assert column(inbox.job.table.read(), "trips") == [399, 601]
+    inbox.deliver(trip(str(times[600])))
+    assert rows(inbox.job.table.read(), "first_pickup", "last_pickup", "trips") == [(times[0], times[-1], 1001)]
