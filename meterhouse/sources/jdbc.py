@@ -1,4 +1,4 @@
-"""Exporting a table to a SQL database, and reading it back."""
+"""Loading tables of a SQL database, and reading them in parallel."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import compress
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType, TimestampNTZType
 
 from meterhouse.errors import ConfigurationError, LayoutError, LoadError
 from meterhouse.operators.columns import cast_columns, named, nans_to_nulls
@@ -20,10 +22,8 @@ from meterhouse.operators.columns import cast_columns, named, nans_to_nulls
 SETTINGS_PREFIX = "spark.meterhouse.jdbc."
 URL_SETTING = SETTINGS_PREFIX + "url"
 
-EXPORT_BATCH_ROWS = 500_000
-EXPORT_CONNECTIONS = 16
-
 _EXPORT_ATTEMPTS = 3
+_DATABASE_ERROR = re.compile(r"(?:SQL\w*|BatchUpdate)Exception: (.*)")
 
 # Standard SQL types by Spark type.
 _SQL_TYPES = {
@@ -34,26 +34,46 @@ _SQL_TYPES = {
     "bigint": "BIGINT",
     "float": "REAL",
     "double": "DOUBLE PRECISION",
-    "string": "VARCHAR(32000)",
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
 }
 
 
-class _TimestampSql(NamedTuple):
-    """SQL templates that turn text into a timestamp and back, with no time zone involved."""
+@dataclass(frozen=True)
+class _Dialect:
+    """Where databases differ: unlimited text, renaming, and timestamps to and from text with no time zone involved."""
+
+    text_type: str = "TEXT"
+    rename: str = "ALTER TABLE {0} RENAME TO {1}"
+    parse_timestamp: str = "CAST({0} AS TIMESTAMP)"
+    show_timestamp: str = "CAST({0} AS VARCHAR(32))"
+    properties: Mapping[str, str] = field(default_factory=dict)
+
+
+_DIALECTS = {
+    # Derby's casts go through the JVM's time zone, whereas its date and time functions do not.
+    "derby": _Dialect(
+        "CLOB",
+        "RENAME TABLE {0} TO {1}",
+        "TIMESTAMP({0})",
+        "CAST(DATE({0}) AS CHAR(10)) || ' ' || CAST(TIME({0}) AS CHAR(8)) || SUBSTR(CAST({0} AS VARCHAR(32)), 20)",
+    ),
+    # PostgreSQL takes text for a timestamp column only if the connection leaves its type open.
+    "postgresql": _Dialect(properties={"stringtype": "unspecified"}),
+}
 
-    parse: str
-    show: str
 
+@dataclass(frozen=True)
+class Transfer:
+    """How hard to press a database: rows per batch, writers at once, and ranges that a table is read in."""
 
-_STANDARD_TIMESTAMPS = _TimestampSql("CAST({0} AS TIMESTAMP)", "CAST({0} AS VARCHAR(32))")
+    batch_rows: int = 500_000
+    connections: int = 16
+    read_ranges: int = 16
 
-# Derby's casts go through the JVM's time zone, whereas its date and time functions do not.
-_DERBY_TIMESTAMPS = _TimestampSql(
-    "TIMESTAMP({0})",
-    "CAST(DATE({0}) AS CHAR(10)) || ' ' || CAST(TIME({0}) AS CHAR(8)) || SUBSTR(CAST({0} AS VARCHAR(32)), 20)",
-)
+    def __post_init__(self) -> None:
+        if min(self.batch_rows, self.connections, self.read_ranges) < 1:
+            raise ConfigurationError("the batch size and the numbers of connections and ranges must be positive")
 
 
 @dataclass(frozen=True)
@@ -94,40 +114,51 @@ class JdbcTable:
 
 
 def export_table(
-    frame: DataFrame, target: JdbcTable, batch_size: int = EXPORT_BATCH_ROWS, connections: int = EXPORT_CONNECTIONS
+    frame: DataFrame,
+    target: JdbcTable,
+    transfer: Transfer = Transfer(),
+    keys: Sequence[str] = (),
+    index: Sequence[str] = (),
 ) -> int:
     """Replace ``target`` by the rows of ``frame``, with NaN as null, and return their number.
 
-    Executors fill a staging table, and one transaction then puts its rows in the target's place, so a
-    failed export leaves the old table alone. A task that is lost just after its commit is run again
-    and doubles its rows; the staged rows are therefore counted, and sent afresh if the count is wrong.
+    Executors fill a new table, and one transaction then renames it into the target's place. So a failed
+    export, also one with a value that the database cannot hold, leaves the old table alone. The first of
+    ``keys`` is the primary key and the others are unique. The ``index`` is made if the database has indexes.
     """
-    definition = ", ".join(f"{_quoted(column)} {_sql_type(column.dataType)}" for column in frame.schema)
-    restored = ", ".join(_restored_from_staging(column, target) for column in frame.schema)
-    writer = _staging_writer(frame).options(batchsize=batch_size, numPartitions=connections)
-    staging = f"{target}_{uuid.uuid4().hex[:12]}"
-    expected_rows = frame.count()
+    with _connect(frame.sparkSession, target) as database, _staged(frame, target, transfer, keys) as (staging, rows):
+        if index:
+            database.attempt(f"CREATE INDEX {staging.name}_index ON {staging} ({', '.join(map(quoted, index))})")
+        drop = [f"DROP TABLE {target}"] if database.has(target) else []
+        database.transact(*drop, _dialect(target).rename.format(staging, target.name))
+    return rows
 
-    with _connect(frame.sparkSession, target) as database:
-        database.attempt(f"CREATE SCHEMA {target.schema}")
-        for _ in range(_EXPORT_ATTEMPTS):
-            try:
-                writer.jdbc(target.url, staging, properties=dict(target.properties))
-                if (staged_rows := database.count_rows(staging)) == expected_rows:
-                    database.replace_table(str(target), definition, f"SELECT {restored} FROM {staging}")
-                    return expected_rows
-            finally:
-                database.attempt(f"DROP TABLE {staging}")
-    raise LoadError(f"{staged_rows} rows arrived instead of {expected_rows}; {target} is unchanged")
 
+def append_rows(frame: DataFrame, target: JdbcTable, transfer: Transfer = Transfer()) -> int:
+    """Add all rows of ``frame`` to ``target`` or none, with NaN as null, and return their number."""
+    columns = ", ".join(map(quoted, frame.columns))
+    with _connect(frame.sparkSession, target) as database, _staged(frame, target, transfer) as (staging, rows):
+        database.transact(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}")
+    return rows
 
-def _staging_writer(frame: DataFrame) -> DataFrameWriter:
-    """Wall-clock times travel as text, empty for null, which keeps the executors' time zones out of them."""
-    times = [column.name for column in frame.schema if isinstance(column.dataType, TimestampNTZType)]
-    as_text = {name: F.coalesce(named(name).cast("string"), F.lit("")) for name in times}
-    writer = nans_to_nulls(frame).withColumns(as_text).write
-    text_types = ", ".join(f"`{name}` VARCHAR(32)" for name in times)
-    return writer.option("createTableColumnTypes", text_types) if times else writer
+
+def table_exists(spark: SparkSession, table: JdbcTable) -> bool:
+    """Whether the database has this table."""
+    with _connect(spark, table) as database:
+        return database.has(table)
+
+
+def query_integers(spark: SparkSession, table: JdbcTable, query: str) -> list[tuple[int, ...]]:
+    """Have the table's database compute a small summary of integers. Null comes back as 0."""
+    with _connect(spark, table) as database:
+        return database.integers(query)
+
+
+def time_ranges(column: str, cuts: Sequence[str]) -> list[str]:
+    """Predicates that cut a timestamp column at ascending times. Every row meets exactly one."""
+    name = quoted(column)
+    bounds = [f"{name} IS NOT NULL", *(f"{name} >= '{cut}'" for cut in cuts)]
+    return [*(f"{bound} AND {name} < '{cut}'" for bound, cut in zip(bounds, cuts)), bounds[-1], f"{name} IS NULL"]
 
 
 def scan_table(
@@ -137,19 +168,112 @@ def scan_table(
 
     Every row must meet exactly one predicate.
     """
-    columns = ", ".join(
-        f"{_timestamp_sql(source).show.format(_quoted(column))} AS {_quoted(column)}"
-        if isinstance(column.dataType, TimestampNTZType)
-        else _quoted(column)
-        for column in schema
-    )
+    # Times are read as text under another name, so that predicates still reach the indexed columns.
+    times = {name: f"{name} as text" for name in _time_columns(schema)}
+    shown = [f"{_dialect(source).show_timestamp.format(quoted(name))} AS {quoted(times[name])}" for name in times]
     rows = spark.read.option("fetchsize", 10_000).jdbc(
         source.url,
-        f"(SELECT {columns} FROM {source}) stored",
+        f"(SELECT {', '.join([*map(quoted, schema.names), *shown])} FROM {source}) stored",
         predicates=list(predicates) if predicates else None,
-        properties=dict(source.properties),
+        # Spark's filters stay in Spark: not every database can compare unlimited text.
+        properties={**source.properties, "pushDownPredicate": "false"},
     )
-    return cast_columns(rows, {column.name: column.dataType for column in schema})
+    stored = rows.select(*(named(times.get(name, name)).alias(name) for name in schema.names))
+    return cast_columns(stored, {column.name: column.dataType for column in schema})
+
+
+def quoted(name: str) -> str:
+    """A column's name for use in SQL, in exactly this spelling."""
+    return '"' + name.replace('"', '""') + '"'
+
+
+@contextmanager
+def _staged(
+    frame: DataFrame, target: JdbcTable, transfer: Transfer, keys: Sequence[str] = ()
+) -> Iterator[tuple[JdbcTable, int]]:
+    """A new table beside ``target`` that holds the rows of ``frame`` until the block ends, and their number.
+
+    A task that is lost just after its commit is run again and doubles its rows. The staged rows are therefore
+    counted, and sent afresh if the count is wrong. Keys are declared last, for the same reason.
+    """
+    staging = replace(target, name=f"{target.name}_{uuid.uuid4().hex[:12]}")
+    constraints = [f"{'UNIQUE' if number else 'PRIMARY KEY'} ({quoted(key)})" for number, key in enumerate(keys)]
+    parts, expected_rows = _sendable_parts(frame)
+
+    with _connect(frame.sparkSession, target) as database:
+        database.attempt(f"CREATE SCHEMA {target.schema}")
+        for _ in range(_EXPORT_ATTEMPTS):
+            database.transact(_create_table(staging, frame.schema, keys))
+            try:
+                for part in parts:
+                    _send(part, staging, transfer, database)
+                if (staged_rows := database.integers(f"SELECT COUNT(*) FROM {staging}")[0][0]) == expected_rows:
+                    database.transact(*(f"ALTER TABLE {staging} ADD {constraint}" for constraint in constraints))
+                    yield staging, expected_rows
+                    return
+            except (Py4JJavaError, PySparkException) as error:
+                if not (refusal := _DATABASE_ERROR.search(str(error))):
+                    raise
+                raise LoadError(f"the database refused the rows, and {target} is unchanged: {refusal[1]}") from error
+            finally:
+                database.attempt(f"DROP TABLE {staging}")
+    raise LoadError(f"{staged_rows} rows arrived instead of {expected_rows}; {target} is unchanged")
+
+
+class _Part(NamedTuple):
+    """Rows whose ``times`` are all present, as text; ``skipped`` if the local clock never shows one of them."""
+
+    rows: DataFrame
+    times: list[str]
+    skipped: bool
+
+
+def _sendable_parts(frame: DataFrame) -> tuple[list[_Part], int]:
+    """``frame`` split by how its times have to travel, and its number of rows.
+
+    Wall-clock times travel as text, which keeps the executors' time zones out of them. Spark would send a null
+    text in a type that a timestamp column refuses, so a part leaves out the times that it lacks.
+    """
+    times = _time_columns(frame.schema)
+    zone, utc = F.lit(frame.sparkSession._jvm.java.time.ZoneId.systemDefault().toString()), F.lit("UTC")
+    moves = (F.convert_timezone(utc, zone, F.convert_timezone(zone, utc, named(name))) != named(name) for name in times)
+    is_skipped = F.coalesce(*(F.when(moved, True) for moved in moves), F.lit(False))
+    kind = F.array(is_skipped, *(named(name).isNotNull() for name in times))
+    as_text = {name: named(name).cast("string") for name in times}
+    parts, rows = [], 0
+    for (skipped, *present), count in frame.select(kind.alias("kind")).groupBy("kind").count().collect():
+        own = nans_to_nulls(frame).where(kind == F.lit([skipped, *present])).withColumns(as_text)
+        sent = list(compress(times, present))
+        parts.append(_Part(own.drop(*set(times).difference(sent)), sent, skipped))
+        rows += count
+    return parts, rows
+
+
+def _send(part: _Part, table: JdbcTable, transfer: Transfer, database: _Database) -> None:
+    writer = part.rows.write.mode("append").options(batchsize=transfer.batch_rows, numPartitions=transfer.connections)
+    properties = {**_dialect(table).properties, **table.properties}
+    if not part.skipped:
+        writer.jdbc(table.url, str(table), properties=properties)
+        return
+    # A connection may move a time that falls in a clock change even so. The database parses these few itself.
+    detour = replace(table, name=f"{table.name}_text")
+    database.transact(_create_table(detour, part.rows.schema, short_texts=part.times))
+    try:
+        writer.jdbc(table.url, str(detour), properties=properties)
+        columns = {name: quoted(name) for name in part.rows.columns}
+        parsed = columns | {name: _dialect(table).parse_timestamp.format(quoted(name)) for name in part.times}
+        names, values = ", ".join(columns.values()), ", ".join(parsed.values())
+        database.transact(f"INSERT INTO {table} ({names}) SELECT {values} FROM {detour}")
+    finally:
+        database.attempt(f"DROP TABLE {detour}")
+
+
+def _create_table(
+    table: JdbcTable, schema: StructType, keys: Sequence[str] = (), short_texts: Sequence[str] = ()
+) -> str:
+    types = {column.name: _sql_type(column.dataType, table) for column in schema}
+    types |= dict.fromkeys(short_texts, "VARCHAR(32)") | {key: f"{types[key]} NOT NULL" for key in keys}
+    return f"CREATE TABLE {table} ({', '.join(f'{quoted(name)} {kind}' for name, kind in types.items())})"
 
 
 class _Database:
@@ -177,14 +301,17 @@ class _Database:
             return False
         return True
 
-    def replace_table(self, table: str, definition: str, query: str) -> None:
-        drop = [f"DROP TABLE {table}"] if self.attempt(f"SELECT 1 FROM {table} WHERE 1 = 0") else []
-        self.transact(*drop, f"CREATE TABLE {table} ({definition})", f"INSERT INTO {table} {query}")
+    def has(self, table: JdbcTable) -> bool:
+        return self.attempt(f"SELECT 1 FROM {table} WHERE 1 = 0")
 
-    def count_rows(self, table: str) -> int:
-        result = self._statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-        result.next()
-        return result.getLong(1)
+    def integers(self, query: str) -> list[tuple[int, ...]]:
+        result, rows = self._statement.executeQuery(query), []
+        columns = range(1, result.getMetaData().getColumnCount() + 1)
+        while result.next():
+            rows.append(tuple(map(result.getLong, columns)))
+        result.close()
+        self._connection.commit()
+        return rows
 
 
 @contextmanager
@@ -203,23 +330,19 @@ def _connect(spark: SparkSession, table: JdbcTable) -> Iterator[_Database]:
         connection.close()
 
 
-def _timestamp_sql(table: JdbcTable) -> _TimestampSql:
-    return _DERBY_TIMESTAMPS if table.url.startswith("jdbc:derby:") else _STANDARD_TIMESTAMPS
+def _dialect(table: JdbcTable) -> _Dialect:
+    return _DIALECTS.get(table.url.removeprefix("jdbc:").partition(":")[0], _Dialect())
 
 
-def _restored_from_staging(column: StructField, table: JdbcTable) -> str:
-    if isinstance(column.dataType, TimestampNTZType):
-        return _timestamp_sql(table).parse.format(f"NULLIF({_quoted(column)}, '')")
-    return f"CAST({_quoted(column)} AS {_sql_type(column.dataType)})"
+def _time_columns(schema: StructType) -> list[str]:
+    return [column.name for column in schema if isinstance(column.dataType, TimestampNTZType)]
 
 
-def _sql_type(kind: DataType) -> str:
+def _sql_type(kind: DataType, table: JdbcTable) -> str:
+    if isinstance(kind, StringType):
+        return _dialect(table).text_type
     if isinstance(kind, DecimalType):
         return kind.simpleString().upper()
     if kind.simpleString() not in _SQL_TYPES:
         raise LayoutError(f"columns of type {kind.simpleString()} cannot be exported")
     return _SQL_TYPES[kind.simpleString()]
-
-
-def _quoted(column: StructField) -> str:
-    return '"' + column.name.replace('"', '""') + '"'

@@ -1,16 +1,20 @@
+from decimal import Decimal
 from itertools import count
 from unittest import mock
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from meterhouse.errors import ConfigurationError, LoadError, MissingTableError
-from meterhouse.plans.exports import export_raw_trips
+from meterhouse.plans.exports import export_to_database
 from meterhouse.plans.file_loads import clean_passenger_list, load_file, load_zone_lookup
 from meterhouse.schemas import RAW_TRIPS, TRIP_FILES
 from meterhouse.sources.csv_files import export_csv, scan_csv
-from meterhouse.sources.jdbc import JdbcTable, export_table, scan_table
+from meterhouse.sources.jdbc import JdbcTable, Transfer, export_table, scan_table
+from meterhouse.sources.tables import scan_parquet
 from meterhouse.summaries import small_frame
 from tests.support import INF, NAN, assert_same_rows, files_under, raw_trips, rows, trip, write_file
 
@@ -45,6 +49,27 @@ def test_cleaning_a_clean_passenger_list_changes_nothing(spark, tmp_path):
     assert rows(clean_passenger_list(spark, target, target)) == cleaned
 
 
+def test_integers_that_pandas_wrote_as_floats_keep_their_values(spark, tmp_path):
+    # The passengers are made up for the test.
+    counts = {"Parch": [0, 2, None, 0], "Pclass": 1, "SibSp": [1, None, 3, 2.5], "Survived": [1, 0, None, 0]}
+    pd.DataFrame({"Age": 30.0, "Fare": 7.0, **counts}).to_csv(tmp_path / "list.csv", index=False)
+    cleaned = clean_passenger_list(spark, str(tmp_path / "list.csv"), str(tmp_path / "clean"))
+    assert rows(cleaned, "Parch", "SibSp", "Survived") == [(0, 1, 1), (0, 2, 0), (0, 3, 0), (2, 2, 0)]
+
+
+@pytest.mark.parametrize(("name", "is_split"), [('"Vex, ""Jo"""', True), ('"two\nlines"', False)])
+def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+    (tmp_path / "list.csv").write_text("name,note\n" + f"plain,{'x' * 1000}\n" * 9000 + f"{name},last\n")
+    records = scan_csv(spark, str(tmp_path / "list.csv"))
+    assert (records.rdd.getNumPartitions() > 1, records.count()) == (is_split, 9001)
+
+
+def test_a_file_is_read_whole_or_by_column(spark, tmp_path):
+    file = str(write_file(tmp_path / "month.parquet", [trip()]))
+    assert scan_parquet(spark, file).columns == TRIP_FILES.names
+    assert rows(scan_parquet(spark, file, ["total_amount", "VendorID"])) == [(12.5, 1)]
+
+
 def test_extreme_values_and_rows_of_nulls_survive_a_csv_export(spark, tmp_path):
     values = [(2**63 - 1, value) for value in (NAN, INF, -INF, 5e-324, 0.1 + 0.2)] + [(None, None)]
     exported = export_csv(small_frame(spark, values, "key bigint, amount double"), str(tmp_path / "out"))
@@ -63,7 +88,7 @@ def doubled_writes(times):
 
     def write_and_repeat(writer, *args, **kwargs):
         for _ in range(2 if next(calls) < times else 1):
-            write(writer, *args, mode="append", **kwargs)
+            write(writer, *args, **kwargs)
 
     return mock.patch.object(DataFrameWriter, "jdbc", write_and_repeat)
 
@@ -78,7 +103,28 @@ class TestDatabaseExport:
     def test_an_export_replaces_a_table_of_another_layout(self, spark, target):
         export_table(spark.range(5), target)
         trips = raw_trips(spark, [trip("2015-03-08 02:30:00.000123"), trip(None, vendorid=None), trip(source_month=13)])
-        assert rows(export_raw_trips(trips, target, batch_size=2)) == rows(trips)
+        assert rows(export_to_database(trips, target, Transfer(batch_rows=2))) == rows(trips)
+
+    def test_texts_and_decimals_survive(self, spark, target):
+        texts = [None, "", " Øvre 🙂 \n", "it's", "long " * 20_000]
+        records = [(text, Decimal("-12.30")) for text in texts]
+        values = small_frame(spark, records, "`Zone name` string, fee decimal(9,2)")
+        exported = export_to_database(values, target)
+        assert rows(exported) == rows(values) and exported.where("`Zone name` = ''").count() == 1
+
+    def test_a_value_that_the_database_cannot_hold_fails_clearly_and_changes_nothing(self, spark, target):
+        export_table(raw_trips(spark, [trip(vendorid=7)]), target)
+        with pytest.raises(LoadError, match="raw.trips is unchanged.*range"):
+            export_table(raw_trips(spark, [trip(), trip(tip_amount=INF)]), target)
+        assert rows(scan_table(spark, target, RAW_TRIPS), "vendorid") == [(7,)]
+
+    @pytest.mark.parametrize("dropped", [[], ["source_year", "source_month"]])
+    def test_one_large_month_is_read_back_in_even_ranges(self, spark, target, dropped):
+        spread = [trip(f"2015-01-{day:02d} 12:00") for day in range(1, 31)] + [trip(None), trip("2004-01-01 00:00")]
+        trips = raw_trips(spark, spread).drop(*dropped)
+        exported = export_to_database(trips, target, Transfer(read_ranges=6))
+        assert rows(exported) == rows(trips)
+        assert max(size for _, size in exported.groupBy(F.spark_partition_id()).count().collect()) <= 7
 
     def test_an_export_survives_a_task_that_committed_twice(self, spark, target):
         with doubled_writes(1):
