@@ -9,26 +9,31 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.analytics.demand import DAILY_ZONE_MART, build_daily_zone_mart
 from meterhouse.catalog import register_stored_tables
-from meterhouse.errors import MeterhouseError
+from meterhouse.errors import MeterhouseError, MissingTableError
 from meterhouse.functions.validity import TripLimits
 from meterhouse.operators.cleaning import filter_valid_trips
 from meterhouse.operators.dimensional import PICKUP_LOCATION
 from meterhouse.operators.periods import to_published_trips
 from meterhouse.periods import ALL_MONTHS, Period, period_range
-from meterhouse.plans import exports, file_loads, ingestion, models, star_schema
+from meterhouse.plans import compaction, exports, fact_rules, file_loads, ingestion, models, star_schema, zone_history
+from meterhouse.plans.database_star import DatabaseStar
 from meterhouse.quality.audits import EXPECTED_YEARS, count_rows, monthly_inventory
 from meterhouse.quality.reconciliation import reconcile_raw_with_fact
 from meterhouse.quality.rejections import quarantine_invalid_trips
 from meterhouse.queries import all_queries
 from meterhouse.session import build_session
-from meterhouse.sources.jdbc import EXPORT_BATCH_ROWS, EXPORT_CONNECTIONS, JdbcTable
+from meterhouse.sources.csv_files import scan_zone_lookup
+from meterhouse.sources.jdbc import JdbcTable, Transfer
 from meterhouse.sources.monthly_files import MonthlyFiles
+from meterhouse.sources.parquet_files import scan_delivered
 from meterhouse.sources.tables import Table
 from meterhouse.streaming import demand, loads
-from meterhouse.streaming.jobs import read_arrivals
+from meterhouse.streaming.arrivals import read_arrivals
+from meterhouse.streaming.jobs import StreamStorage
 from meterhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -92,6 +97,11 @@ def _append(args: Namespace) -> DataFrame:
     return monthly_inventory(warehouse.raw_trips.read())
 
 
+def _compact(args: Namespace) -> DataFrame:
+    """Rewrite the raw months that are scattered over more files than they need."""
+    return compaction.compact_months(_warehouse(args).raw_trips, args.file_rows)
+
+
 def _star(args: Namespace) -> DataFrame:
     """Create the star schema, or add the raw months that it lacks."""
     return star_schema.load_star_schema(_warehouse(args), limits=_limits(args), years=_years(args)).fact_audit
@@ -107,6 +117,11 @@ def _repair(args: Namespace) -> DataFrame:
     return star_schema.repair_fact_months(_warehouse(args), limits=_limits(args))
 
 
+def _enforce_rules(args: Namespace) -> DataFrame:
+    """Quarantine the fact's invalid trips and clear its dangling keys, without the raw table."""
+    return fact_rules.enforce_fact_rules(_warehouse(args), _limits(args))
+
+
 def _backfill(args: Namespace) -> DataFrame:
     """Ingest the monthly files, then load the star schema."""
     return star_schema.backfill(
@@ -148,9 +163,23 @@ def _load_zones(args: Namespace) -> DataFrame:
     return count_rows({"zones": file_loads.load_zone_lookup(_warehouse(args), args.file)})
 
 
+def _add_zone_edition(args: Namespace) -> DataFrame:
+    """Add the lookup's CSV file to the zone history, as the edition that applies from a given time."""
+    warehouse = _warehouse(args)
+    edition = scan_zone_lookup(warehouse.spark, args.file).withColumn("valid_from", F.lit(args.valid_from))
+    zone_history.add_zone_editions(warehouse, edition)
+    return warehouse.zone_history.read().groupBy("valid_from").count().orderBy("valid_from")
+
+
+def _zones_as_of(args: Namespace) -> DataFrame:
+    """Show the zone lookup as it was at a given time."""
+    return zone_history.zones_as_of(_warehouse(args).zone_history.read(), args.time).orderBy("locationid")
+
+
 def _clean_passengers(args: Namespace) -> DataFrame:
     """Turn a passenger list into a CSV of median-filled features."""
-    return count_rows({args.target: file_loads.clean_passenger_list(build_session(), args.file, args.target)})
+    cleaned = file_loads.clean_passenger_list(build_session(), args.file, args.target, args.multiline)
+    return count_rows({args.target: cleaned})
 
 
 def _export_csv(args: Namespace) -> DataFrame:
@@ -161,17 +190,31 @@ def _export_csv(args: Namespace) -> DataFrame:
 
 
 def _export_database(args: Namespace) -> DataFrame:
-    """Replace a table of the database at spark.meterhouse.jdbc.url by the raw trips."""
+    """Replace a table of the database at spark.meterhouse.jdbc.url by a stored table or a Parquet file."""
     warehouse = _warehouse(args)
     target = JdbcTable.from_settings(warehouse.spark, args.schema, args.table)
-    exported = exports.export_raw_trips(warehouse.raw_trips.read(), target, args.batch_size, args.connections)
-    return count_rows({str(target): exported})
+    if args.file:
+        rows = scan_delivered(warehouse.spark, args.file)
+    else:
+        register_stored_tables(warehouse)
+        if not warehouse.spark.catalog.tableExists(args.catalog_prefix + args.source):
+            raise MissingTableError(f"the warehouse has no table {args.source}; load it first")
+        rows = warehouse.spark.table(args.catalog_prefix + args.source)
+    return count_rows({str(target): exports.export_to_database(rows, target, _transfer(args))})
+
+
+def _database_star(args: Namespace) -> DataFrame:
+    """Create or update a star schema in the database at spark.meterhouse.jdbc.url, from its raw table."""
+    spark = build_session()
+    star = DatabaseStar(spark, JdbcTable.from_settings(spark, args.star_schema, "fact_trips"), _transfer(args))
+    return star.load(JdbcTable.from_settings(spark, args.schema, args.table), _limits(args), _years(args))
 
 
 def _stream(args: Namespace) -> DataFrame:
     """Run a streaming job over the files that arrive in a folder."""
-    job = _STREAM_JOBS[args.job](_warehouse(args), _limits(args))
-    arrivals = read_arrivals(job.warehouse.spark, args.folder, job.input_schema, args.files_per_batch)
+    storage = StreamStorage(args.partition_days, args.kept_editions)
+    job = _STREAM_JOBS[args.job](_warehouse(args), _limits(args), storage)
+    arrivals = read_arrivals(job.warehouse.spark, args.folder, args.files_per_batch)
     job.start(arrivals, args.interval).awaitTermination()
     return count_rows({job.table.path: job.table.read()})
 
@@ -205,6 +248,10 @@ def _limits(args: Namespace) -> TripLimits:
     return TripLimits(**{limit.name: getattr(args, limit.name) for limit in fields(TripLimits)})
 
 
+def _transfer(args: Namespace) -> Transfer:
+    return Transfer(args.batch_size, args.connections, args.read_ranges)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterhouse", description="A taxi-trip warehouse on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -217,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run, strict=False)
         return added
 
-    warehouse, files, limits, years, strict = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, files, limits, years, strict, database = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     strict.add_argument("--strict", action="store_true", help="exit with 1 if a reported check did not pass")
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     warehouse.add_argument("--catalog-prefix", default="", help="put before the layers' database names")
@@ -229,6 +276,11 @@ def _parser() -> argparse.ArgumentParser:
         limits.add_argument(f"--{limit.name.replace('_', '-')}", type=float, default=limit.default, metavar="LIMIT")
     expected_years = EXPECTED_YEARS[0], EXPECTED_YEARS[-1]
     years.add_argument("--expected-years", type=int, nargs=2, default=expected_years, metavar=("FIRST", "LAST"))
+    database.add_argument("schema")
+    database.add_argument("table")
+    database.add_argument("--batch-size", type=int, default=Transfer.batch_rows)
+    database.add_argument("--connections", type=int, default=Transfer.connections, help="how many tasks write at once")
+    database.add_argument("--read-ranges", type=int, default=Transfer.read_ranges, help="how finely to split reads")
 
     command(_inspect, files)
     command(_ingest, warehouse, files)
@@ -236,9 +288,11 @@ def _parser() -> argparse.ArgumentParser:
     append = command(_append, warehouse)
     append.add_argument("file")
     append.add_argument("period", type=Period.parse, help="YYYY-MM")
+    command(_compact, warehouse).add_argument("--file-rows", type=int, default=compaction.TARGET_FILE_ROWS)
     command(_star, warehouse, limits, years)
     command(_rebuild, warehouse, limits).add_argument("periods", type=Period.parse, nargs="+", help="YYYY-MM")
     command(_repair, warehouse, limits)
+    command(_enforce_rules, warehouse, limits)
     command(_backfill, warehouse, files, limits, years)
     command(_reconcile, warehouse, limits)
     command(_quarantine, warehouse, limits)
@@ -248,20 +302,28 @@ def _parser() -> argparse.ArgumentParser:
     load_file.add_argument("--table", default="latest_month")
     load_file.add_argument("--warehouse-names", action="store_true", help="rename VendorID to vendor_id and so on")
     command(_load_zones, warehouse).add_argument("file")
+    add_zone_edition = command(_add_zone_edition, warehouse)
+    add_zone_edition.add_argument("file")
+    add_zone_edition.add_argument("valid_from", help='a wall-clock time, such as "2016-03-01 00:00"')
+    command(_zones_as_of, warehouse).add_argument("time")
     clean_passengers = command(_clean_passengers)
     clean_passengers.add_argument("file")
     clean_passengers.add_argument("target")
+    clean_passengers.add_argument(
+        "--multiline", action=argparse.BooleanOptionalAction, help="whether fields hold line breaks, if known"
+    )
     command(_export_csv, warehouse).add_argument("target")
-    export_database = command(_export_database, warehouse)
-    export_database.add_argument("schema")
-    export_database.add_argument("table")
-    export_database.add_argument("--batch-size", type=int, default=EXPORT_BATCH_ROWS)
-    export_database.add_argument("--connections", type=int, default=EXPORT_CONNECTIONS)
+    exported = command(_export_database, warehouse, database).add_mutually_exclusive_group()
+    exported.add_argument("--source", default="raw.trips", help="the stored table to export, as layer.table")
+    exported.add_argument("--file", help="export this Parquet file instead, with all its columns")
+    command(_database_star, database, limits, years).add_argument("--star-schema", default="clean")
     stream = command(_stream, warehouse, limits)
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("folder")
     stream.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--partition-days", type=int, default=StreamStorage.partition_days)
+    stream.add_argument("--kept-editions", type=int, default=StreamStorage.kept_editions)
     command(_sql, warehouse).add_argument("statement")
     query = command(_query, strict)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")

@@ -7,13 +7,27 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators import cleaning, dimensional, staging
 from meterhouse.operators.columns import union_labelled, union_layouts
+from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.periods import add_source_period, in_periods
 from meterhouse.periods import Period
-from meterhouse.plans import dimensions, exports, fact, file_loads, ingestion, models, star_schema
+from meterhouse.plans import (
+    dimensions,
+    exports,
+    fact,
+    fact_rules,
+    file_loads,
+    ingestion,
+    models,
+    star_schema,
+    zone_history,
+)
 from meterhouse.quality.audits import fact_month_summary
 from meterhouse.quality.constraints import check_trip_model
 from meterhouse.schemas import DROPOFF, PERIOD, PICKUP, RAW_TRIPS
+from meterhouse.scratch import materialize
 from meterhouse.snapshot import LATEST_PERIOD, Sandbox, Snapshot
+from meterhouse.sources.jdbc import Transfer
+from meterhouse.sources.parquet_files import scan_delivered
 
 
 def ingest_raw_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +41,7 @@ def resume_raw_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the ingestion of 2015 to 2017 over the stored raw table; report what each month needed."""
     sandbox = Sandbox(spark, data_dir)
     sandbox.restore_raw_trips()
-    return ingestion.ingest_months(sandbox.warehouse, sandbox.restore_monthly_files())
+    return ingestion.ingest_months(sandbox.warehouse, sandbox.restore_monthly_files()).drop("time_unit", "reason")
 
 
 def append_month_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +95,15 @@ def load_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_loads.load_zone_lookup(sandbox.warehouse, sandbox.restore_zone_file())
 
 
+def zone_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every edition of the zone lookup, and name each trip's zones as they were at its pickup."""
+    sandbox = Sandbox(spark, data_dir)
+    zone_history.add_zone_editions(sandbox.warehouse, sandbox.read("zone_editions"))
+    trips = cleaning.with_route_names(sandbox.trips())
+    located = trips.select("file_name", PICKUP, DROPOFF, "total_amount", *cleaning.ROUTE)
+    return zone_history.name_zones_at_pickup(located, sandbox.warehouse.zone_history.read())
+
+
 def clean_passenger_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the passenger CSV into a CSV of six median-filled features, and return that export."""
     sandbox = Sandbox(spark, data_dir)
@@ -163,6 +186,18 @@ def repair_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_schema.repair_fact_months(sandbox.warehouse, sandbox.table("raw_trips"))
 
 
+def enforce_fact_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the stored fact's invalid trips and clear its dangling keys; return both tables' rows."""
+    sandbox = Sandbox(spark, data_dir)
+    sandbox.restore_star_schema()
+    warehouse = sandbox.warehouse
+    fact_rules.enforce_fact_rules(warehouse)
+    judged = fact_rules.judge_fact_rows(sandbox.read("stored_fact"), sandbox.dimensions())
+    repairs = materialize(judged.where("outcome = 'repaired'").select("trip_key", "outcome"))
+    kept = warehouse.fact_trips.read().join(broadcast_if_small(repairs), "trip_key", "left").fillna({"outcome": "kept"})
+    return kept.unionByName(warehouse.quarantined_facts.read().withColumn("outcome", F.lit("removed")))
+
+
 def backfill_files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the files of 2015 to 2017 to the star schema, and report each month."""
     sandbox = Sandbox(spark, data_dir)
@@ -202,4 +237,20 @@ def export_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_warehouse(spark: SparkSession, data_dir: str, schema: str = "raw", table: str = "trips") -> DataFrame:
     """Export the raw trips to a SQL database, and return the table as read back."""
     sandbox = Sandbox(spark, data_dir)
-    return exports.export_raw_trips(sandbox.read("raw_trips"), sandbox.database_table(schema, table))
+    return exports.export_to_database(sandbox.read("raw_trips"), sandbox.database_table(schema, table))
+
+
+def load_sources_to_warehouse(spark: SparkSession, data_dir: str, schema: str = "raw") -> DataFrame:
+    """Load the newest file and the zones into a SQL database; return its trips with their pickup zone."""
+    sandbox, transfer = Sandbox(spark, data_dir), Transfer(batch_rows=100_000)
+    trips, zones = (
+        exports.export_to_database(scan_delivered(spark, path), sandbox.database_table(schema, table), transfer)
+        for path, table in ((sandbox.path("latest_trips"), "latest_month"), (sandbox.path("raw_zones"), "zones"))
+    )
+    directory = zones.groupBy(F.col("locationid").alias("PULocationID")).agg(
+        F.count("*").alias("pickup_zone_rows"),
+        F.min("borough").alias("pickup_borough"),
+        F.min("_zone").alias("pickup_zone"),
+    )
+    located = trips.join(broadcast_if_small(materialize(directory)), "PULocationID", "left")
+    return located.select(*trips.columns, *directory.columns[1:]).fillna({"pickup_zone_rows": 0})

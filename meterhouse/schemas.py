@@ -120,6 +120,8 @@ RAW_ZONES = layout(
     service_zone=StringType(),
 )
 
+ZONE_EDITIONS = layout(RAW_ZONES, valid_from=TimestampNTZType())
+
 FACT_TRIPS = layout(
     trip_key=LongType(),
     vendor_key=LongType(),

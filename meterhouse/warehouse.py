@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from meterhouse.schemas import FACT_TRIPS, PERIOD, RAW_TRIPS, RAW_ZONES
+from meterhouse.schemas import FACT_TRIPS, PERIOD, RAW_TRIPS, RAW_ZONES, ZONE_EDITIONS
 from meterhouse.sources.dimension_store import DimensionStore
 from meterhouse.sources.tables import Table
 
@@ -45,11 +45,21 @@ class Warehouse:
         """The zone lookup as last loaded."""
         return self.table("raw", "zones", RAW_ZONES)
 
+    @property
+    def zone_history(self) -> Table:
+        """Every edition of the zone lookup, each with the time from which it applies."""
+        return self.table("raw", "zone_history", ZONE_EDITIONS)
+
     @property
     def fact_trips(self) -> Table:
         """One row per valid trip, partitioned by period."""
         return self.table("clean", "fact_trips", FACT_TRIPS, PERIOD)
 
+    @property
+    def quarantined_facts(self) -> Table:
+        """Rows that were taken out of the fact table, as they were."""
+        return self.table("clean", "quarantined_facts", FACT_TRIPS, PERIOD)
+
     @property
     def dimensions(self) -> DimensionStore:
         """The vendor, payment, pickup and dropoff dimensions."""

@@ -17,6 +17,7 @@ TABLES = (
     "stored_fact",
     "raw_zones",
     "zone_csv",
+    "zone_editions",
     "passenger_list",
     *DIMENSION_TABLES.values(),
 )

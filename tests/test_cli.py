@@ -34,6 +34,11 @@ def test_from_monthly_files_to_sql_over_the_star_schema(run, tmp_path):
     assert run("sql", *warehouse, revenue) == [["Creative Mobile Technologies", "12.5"], ["VeriFone Inc", "25.0"]]
     assert run("sql", *warehouse, "SELECT zone_name, trips FROM gold.daily_zone_trips") == [["Pier", "3"]]
 
+    run("add-zone-edition", *warehouse, tmp_path / "zones.csv", "2015-01-01 00:00")
+    assert [zone[2] for zone in run("zones-as-of", *warehouse, "2016-01-01")] == ["Pier", "Mill"]
+    run("enforce-rules", *warehouse, "--max-distance", 50)
+    assert run("sql", *warehouse, "SELECT trip_distance FROM clean.quarantined_facts") == [["60.0"]]
+
 
 def test_a_file_loads_on_its_own(run, tmp_path):
     file = write_file(tmp_path / "month.parquet", [trip()] * 3)
@@ -65,6 +70,7 @@ def test_raw_layer_commands(run, spark, tmp_path):
     assert [month[2] for month in run("inspect", *files)] == ["read", "missing"]
     assert [month[2] for month in run("ingest", *warehouse, *files)] == ["fresh", "missing"]
     assert run("append", *warehouse, file, "2015-01") == [["2015", "1", "4", "4"]]
+    assert run("compact", *warehouse) == [["2015", "1", "true", "2", "1"]]
     assert run("merge", *warehouse, *files) == [["2015", "1", "replaced"]]
     assert run("quarantine", *warehouse) == [["accepted", "1"], ["quarantined", "1"]]
     assert run("stream", *warehouse, "deduplication", file.parent)[0][1] == "2"
@@ -72,5 +78,8 @@ def test_raw_layer_commands(run, spark, tmp_path):
     spark.conf.set(URL_SETTING, JdbcTable.embedded(spark, str(tmp_path / "database"), "raw", "trips").url)
     try:
         assert run("export-database", *warehouse, "raw", "trips") == [["raw.trips", "2"]]
+        assert run("export-database", *warehouse, "raw", "whole", "--file", file) == [["raw.whole", "2"]]
+        assert run("export-database", *warehouse, "a", "b", "--source", "silver.distinct_trips") == [["a.b", "2"]]
+        assert run("database-star", "raw", "trips")[0][-1] == "10.0"
     finally:
         spark.conf.unset(URL_SETTING)
