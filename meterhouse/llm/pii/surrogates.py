@@ -29,7 +29,10 @@ _ALPHABETS = {
 _EVIDENT = {
     "email": ["~ [at] ~ [dot] com", "~.~(at)~.de", "~ at ~ dot org", "~ AT ~ DOT net", "~é.##@~#.~.com", "~ @ ~.fr"],
     "ip": ["1##[.]%#[.]#[.]1##", "%#.1##.%#.1##", "2&&&:&&&::&&&&:&&", "2&&&:&&&&:&&&:&:&&&&:&&:&&&&:&&&&"],
-    "card": ["4" + "#" * 15, "5" + "#" * 15, "#" * 16, "4### #### #### ####", "5###-####-####-####", "37## ###### #####"],
+    "card": [
+        *(first + "#" * 15 for first in "45#"),
+        *("4### #### #### ####", "5###-####-####-####", "37## ###### #####"),
+    ],
     "phone": ["(%##) ###-####", "%##-###-####", "%##.###.####", "+1 (###) ###-####", "0# ## ## ## ##", "0### #######"],
     "national_id": ["1##-%#-####", "4##-%#-####", "0%#-%#-####", "5##-1#-####"],
     "iban": ["DE00" + "#" * 18, "FR00 #### #### #### #### #### ###", "ES00 #### #### #### #### ####"],

@@ -42,14 +42,15 @@ def test_hostile_roles_and_texts_are_read_back_exactly(spark):
     chance.shuffle(rows)
 
     assert read_back(format_conversations(spark.createDataFrame(rows, TURNS))) == {
-        key: (turns, "".join(text for role, text in turns if role == "assistant")) for key, turns in conversations.items()
+        key: (turns, "".join(text for role, text in turns if role == "assistant"))
+        for key, turns in conversations.items()
     }
 
 
 def test_odd_rows(spark):
     long = "é" * 1_000_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
-    rows += [(None, 0, "assistant", long), (None, 1, "assistant", None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows += [(1, 1, None, None), (None, 0, "assistant", long), (None, 1, "assistant", None)]
 
     assert read_back(format_conversations(with_clashing_columns(spark.createDataFrame(rows, TURNS)))) == {
         1: ([("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")], ""),

@@ -39,12 +39,12 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
     docs = docs.withColumns(dict.fromkeys(["score", "rejected", "n_removed", "contaminated"], F.lit("mine")))
 
-    survivors = [[1, 1, 2, 3, 4, 5, 6, 11, None], [1, 2, 4, 5, 6, 11, None], [1, 2, 4, 6, 11, None], [1, 2, 4, 11, None]]
+    survivors = [[1, 1, 2, 3, 4, 5, 6, 11], [1, 2, 4, 5, 6, 11], [1, 2, 4, 6, 11], [1, 2, 4, 11]]
     types = docs.dtypes
     for (_, stage), expected in zip(STAGES, survivors):
         docs = store(stage(spark, docs, folder))
         assert docs.dtypes == types
-        assert [row.doc_id for row in docs.orderBy(F.asc_nulls_last("doc_id")).collect()] == expected
+        assert [row.doc_id for row in docs.orderBy(F.asc_nulls_last("doc_id")).collect()] == [*expected, None]
     assert docs.where("doc_id = 2").select("text", "n_chars", "n_removed").first() == (text(2), len(text(2)), "mine")
 
     encoded = STAGES[-1][1](spark, docs, folder).collect()

@@ -19,8 +19,8 @@ def test_held_out_documents_get_their_language(spark, training_dir):
 
 def test_odd_rows(spark):
     one, two = prose("one", 200), prose("two", 200)
-    labelled = spark.createDataFrame([("aa", one), ("aa", one), ("bb", two), (None, one), ("cc", None), ("dd", "12")], LABELLED)
-    dictionaries = fit_language_dictionaries(labelled)
+    labelled = [("aa", one), ("aa", one), ("bb", two), (None, one), ("cc", None), ("dd", "12")]
+    dictionaries = fit_language_dictionaries(spark.createDataFrame(labelled, LABELLED))
     assert sorted(dictionaries.samples) == ["aa", "bb"]
 
     mostly_two = " ".join([one] * 20 + [two] * 1000)
@@ -46,6 +46,7 @@ def test_ties_and_models_of_one_or_no_language(spark):
 
 def test_the_model_is_bounded(spark):
     labelled = spark.createDataFrame([(f"l{seed % 3}", prose(seed, 100)) for seed in range(30)], LABELLED)
-    assert {len(sample) for sample in fit_language_dictionaries(labelled, dictionary_bytes=999).samples.values()} == {999}
+    samples = fit_language_dictionaries(labelled, dictionary_bytes=999).samples
+    assert list(map(len, samples.values())) == [999] * 3
     with pytest.raises(ConfigurationError):
         fit_language_dictionaries(labelled, max_languages=2)

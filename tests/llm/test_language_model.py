@@ -47,13 +47,13 @@ def test_word_order_and_skipped_context_are_learned(spark):
     chance, vocabulary = random.Random(0), prose(0, 40).split()
 
     def sentences(echo):
-        openers = chance.choices(range(10), k=20)
-        return " ".join(f"{vocabulary[at]} {chance.choice(vocabulary[20:])} {vocabulary[10 + echo(at)]}" for at in openers)
+        triples = [(at, chance.randrange(20, 40), 10 + echo(at)) for at in chance.choices(range(10), k=20)]
+        return " ".join(vocabulary[word] for triple in triples for word in triple)
 
     model = fit_language_model(documents(spark, [(key, sentences(int)) for key in range(1500)]), table_bits=14)
     fluent, broken = sentences(int), sentences(lambda at: 9 - at)
     shuffled = " ".join(chance.sample(fluent.split(), 60))
-    scores = score_texts(documents(spark, list(enumerate([fluent, broken, shuffled]))), model).orderBy("doc_id").collect()
+    scores = sorted(score_texts(documents(spark, list(enumerate([fluent, broken, shuffled]))), model).collect())
 
     assert scores[0].base_score == pytest.approx(scores[2].base_score)
     assert scores[0].score > scores[0].base_score + 15 > scores[2].score + 15
@@ -61,7 +61,7 @@ def test_word_order_and_skipped_context_are_learned(spark):
 
 
 def test_odd_rows_with_most_words_outside_the_frequent_ones(spark):
-    training = ["a b a END", "a b a END", None, "", " \tÉ\xa0x b\x1cc\x0bD ", "d " * 300_000, prose(1, 50), prose(1, 50)]
+    training = ["a b a END", prose(1, 50)] * 2 + [None, "", " \tÉ\xa0x b\x1cc\x0bD ", "d " * 300_000]
     model = fit_language_model(documents(spark, [(1, text) for text in training]), frequent_words=3, table_bits=8)
     rows = [*enumerate([*training, "never seen"]), (0, training[0]), (None, "b")]
 

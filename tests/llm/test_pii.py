@@ -43,7 +43,8 @@ def model(spark):
 
 def test_the_rules_match_their_plain_patterns(model):
     chance = random.Random(0)
-    bits = ["a", "_", "@", "@b.c", ".", ".1", "0", "255", "256", " ", "-", "+1", "(", "é", "4111 1111 ", "000000", "1.2.3"]
+    bits = ["a", "_", "@", "@b.c", ".", ".1", "0", "255", "256", " ", "-", "+1", "(", "é"]
+    bits += ["4111 1111 ", "000000", "1.2.3"]
     texts = ["".join(chance.choices(bits, k=12)) for _ in range(5000)]
     for text, findings in zip(texts, model.findings(texts)):
         assert rule_spans(text) == plain_spans(text)
@@ -77,7 +78,8 @@ def test_format_and_context_decide(model, before, value, kind):
 
 def test_held_out_precision_and_recall(spark, model):
     examples = surrogate_examples(spark, 2000, seed=1).collect()
-    verdicts = [(bool(row.spans), bool(found)) for row, found in zip(examples, model.findings([row.text for row in examples]))]
+    findings = model.findings([row.text for row in examples])
+    verdicts = [(bool(row.spans), bool(found)) for row, found in zip(examples, findings)]
     caught = verdicts.count((True, True))
     assert caught >= 0.95 * sum(truth for truth, _ in verdicts) and caught >= 0.95 * sum(found for _, found in verdicts)
 
@@ -93,7 +95,7 @@ def test_boosted_probabilities_are_calibrated():
 
 def test_odd_rows(spark, model):
     hostile = " ".join(["a" * 200_000 + "@", "1" * 200_000, "9" * 5000 + ".1.1.1", "a." * 50_000, prose(1, 50_000)])
-    rows = [(1, None), (2, ""), (None, "🙂 a@b.co."), (3, "+4111 1111 1117"), (3, "+4111 1111 1117"), (4, hostile + " z@y.de")]
+    rows = [(1, None), (2, ""), (None, "🙂 a@b.co."), *[(3, "+4111 1111 1117")] * 2, (4, hostile + " z@y.de")]
     found = find_personal_data(with_clashing_columns(documents(spark, rows)), model)
     results = found.collect()
 

@@ -56,7 +56,8 @@ def test_texts_full_of_chance_repeats(spark, monkeypatch, size, bucket_bytes):
 def test_odd_rows_and_the_exact_length(spark):
     passage, other, long = prose(1, 60), prose(2, 60), prose(3, 25_000)
     rows = [(1, None), (2, ""), (3, "short"), (3, "short"), (4, prose(4, 50)), (4, prose(4, 50))]
-    rows += [(None, f"1{passage[:200]}1"), (None, f"2{passage[:200]}2"), (5, f"3{other[:199]}3"), (5, f"4{other[:199]}4")]
+    rows += [(None, f"1{passage[:200]}1"), (None, f"2{passage[:200]}2")]
+    rows += [(5, f"3{other[:199]}3"), (5, f"4{other[:199]}4")]
     rows += [(6, "x" * 200), (7, "y" * 201), (8, "<" + "abc" * 68 + ">"), (9, "z" * 150_000)]
     rows += [(10, long), (11, long[65_400:65_700]), (12, long[1000:1150]), (13, long[1150:1300])]
     assert_clashing_columns_survive(assert_matches_brute_force(with_clashing_columns(documents(spark, rows)), 200))
