@@ -25,7 +25,7 @@ _TIME_COLUMN = re.compile(r"^  (?:optional|required) int64 (.+) \(TIMESTAMP\((\w
 _TIME_UNITS = {"MILLIS": "ms", "MICROS": "us", "NANOS": "ns"}
 
 # Spark's messages for files that it cannot decode. Any other failure must stop the job.
-_DAMAGED_FILE = re.compile(r"\[(?:FAILED_READ_FILE|CANNOT_MERGE_SCHEMAS|PARQUET_TYPE_).*")
+_DAMAGED_FILE = re.compile(r"\[(?:FAILED_READ_FILE|CANNOT_MERGE_SCHEMAS|PARQUET_TYPE_).*|Checksum error: .*")
 
 
 @dataclass(frozen=True)
