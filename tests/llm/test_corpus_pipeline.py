@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +9,14 @@ from tests.llm.support import assert_clashing_columns_survive, prose, with_clash
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Two made-up languages.
-LETTERS = {"aa": "abcdefghijklm", "nn": "nopqrstuvwxyz"}
-ITEM = prose("item", 20, LETTERS["aa"])
+WORDS = {language: prose(language, 200).split() for language in ("aa", "nn")}
+
+
+def text(seed, words=40, language="aa"):
+    return " ".join(random.Random(str(seed)).choices(WORDS[language], k=words))
+
+
+ITEM = text("item", 20)
 
 
 @pytest.fixture
@@ -18,9 +26,6 @@ def folder(spark, tmp_path):
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
-    def text(seed, words=40, language="aa"):
-        return prose(seed, words, LETTERS[language])
-
     footer, long = text("footer", 10), text("long", 20_000)
     rewrapped = "\n".join(" ".join(long.split()[start : start + 2000]) for start in range(0, 20_000, 2000))
     texts = {
