@@ -1,13 +1,12 @@
 """Removing lines that recur across a corpus, exactly or nearly, in Spark expressions alone.
 
-Distinct lines get MinHash signatures over their character shingles, and lines that share a band of a
+Lines get MinHash signatures over their character shingles, and lines that share a band of a
 signature are candidates. Candidates are linked if their exact Jaccard similarity is high enough, and
 each component of links keeps its first line.
 """
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +20,8 @@ from meterhouse.operators.joins import broadcast_if_small
 _WHITE_SPACE = " \t\r\x0b\x0c"
 # Shingles are cut from UTF-32, where a character's offset is known without scanning the line up to it.
 _CHAR_BYTES = 4
-# Several shingles share a row, so that the signature's running minima are updated less often.
-_SHINGLES_PER_ROW = 8
+# With this many hashes for each slot of a signature, under 2% of the slots stay empty.
+_HASHES_PER_SLOT = 4
 _ROUNDING = 1e-9
 
 
@@ -40,7 +39,7 @@ class LineSimilarity:
             raise ConfigurationError("the threshold must be in (0, 1], and all sizes positive")
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines of this similarity share a band: by default 0.995 at 0.8, 0.99998 at 0.9."""
+        """About the chance that two lines of this similarity share a band: by default over 0.99 from 0.8 on."""
         return 1 - (1 - similarity**self.hashes_per_band) ** self.bands
 
 
@@ -67,12 +66,12 @@ def deduplicate_lines(
         .withColumn("line", F.lower(F.btrim("line", F.lit(_WHITE_SPACE))))
         .withColumn("line_id", F.xxhash64("line"))
     )
+    forest = _group_similar_lines(lines.select("line_id", "line"), similarity)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *DOCUMENT_KEY, "number")
-    firsts = store(lines.groupBy("line_id").agg(F.min(place).alias("first")))
     kept = store(
-        components.find(firsts, "line_id", group_similar_lines(lines.select("line_id", "line"), similarity), "root")
+        components.find(lines.drop("line"), "line_id", forest, "root")
         .groupBy("root")
-        .agg(F.min("first").alias("first"))
+        .agg(F.min(place).alias("first"))
         .select("first.*")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_list("number").alias("kept"))
@@ -80,138 +79,141 @@ def deduplicate_lines(
     return _rebuild(docs, kept, id_col, text_col)
 
 
-def group_similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _group_similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The union-find forest over ``line_id`` in which any two similar lines that share a band are united.
 
-    A bucket's lines are never all paired. Each is first verified against the bucket's most copied line,
-    which settles a family of variants in linear time. Only where that leaves several components in a bucket
-    are other pairs looked for, and an exact filter narrows those down.
+    A bucket's lines are never all paired. Each is compared with one of them, the pivot, which settles a
+    family of variants in linear time. Only where that leaves some outside the pivot's component are other
+    pairs looked for, and an exact filter narrows those down.
     """
-    members = _shared_buckets(lines, similarity)
-    candidates = broadcast_if_small(store(members.select("line_id").distinct()))
-    texts = store(lines.join(candidates, "line_id", "left_semi").distinct())
-
-    spokes = members.select(F.col("line_id").alias("a"), F.col("pivot").alias("b")).where(F.col("a") != F.col("b"))
-    forest = components.union(_verify(spokes, texts, similarity))
-
-    rooted = components.find(members, "line_id", forest, "root")
-    divided = (
-        rooted.groupBy("bucket")
-        .agg(((F.count("*") > 2) & (F.min("root") < F.max("root"))).alias("divided"))
-        .where("divided")
-    )
-    unsettled = rooted.join(divided, "bucket", "left_semi").select("line_id", "root").distinct()
-    others = _pairs_across_components(store(texts.join(unsettled, "line_id")), similarity)
-    return components.union(_verify(others, texts, similarity), forest)
-
-
-def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``line_id`` of each member of a ``bucket`` of several lines, and the bucket's most copied line as ``pivot``."""
-    signatures = store(_band_hashes(lines, similarity))
-    members = signatures.select("line_id", "copies", F.explode("buckets").alias("bucket"))
-    # A line is popular by its number of copies; the low bits break ties the same way in every bucket.
-    popularity = F.shiftleft("copies", 20) + F.pmod("line_id", F.lit(1 << 20))
-    shared = store(
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("lines"), F.max_by("line_id", popularity).alias("pivot"))
-        .where(F.col("lines") > 1)
-        .select("bucket", "pivot")
-    )
-    return store(members.join(broadcast_if_small(shared), "bucket").select("bucket", "line_id", "pivot"))
+    compared = _compare_with_pivots(_pair_with_pivots(_band_hashes(lines, similarity)), lines, similarity)
+    is_similar = (F.col("size") - F.size("added")) / (F.col("size") + F.size("dropped")) >= similarity.threshold
+    forest = components.union(compared.where(is_similar).select("line_id", "pivot").toDF("a", "b"))
+
+    rooted = components.find(compared, "line_id", forest, "root")
+    divided = rooted.groupBy("pivot").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
+    unsettled = store(rooted.join(divided, "pivot", "left_semi"))
+    others = _pairs_across_components(unsettled, similarity.threshold)
+    return components.union(_verify(others, unsettled, similarity.threshold), forest)
 
 
 def _band_hashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's ``copies`` and ``buckets``: one hash per band of its MinHash signature.
+    """One row per distinct line and band of its MinHash signature: ``line_id`` and ``bucket``.
 
-    A shingle is hashed once, and each permutation flips a fixed set of the hash's bits.
+    This is fast similarity sketching (Dahlgaard, Knudsen and Thorup, 2017). A shingle's hash picks one slot
+    of the signature, and competes for the minimum only there. The few shingles of a short line are hashed
+    in several passes, of which a later one only fills the slots that are still empty.
     """
-    width = similarity.shingle_chars
-    chars, last, offset = F.col("chars"), F.col("last"), F.col("offset")
-    offsets = F.sequence(F.lit(0), last, F.lit(_SHINGLES_PER_ROW))
-    hashes = {
-        f"hash_{step}": F.shiftright(_shingle(chars, F.least(offset + step, last), width), 32).cast("int")
-        for step in range(_SHINGLES_PER_ROW)
-    }
-    generator = random.Random(0)
-
-    def minimum() -> Column:
-        flips = generator.getrandbits(32) - 2**31
-        return F.min(F.least(*(F.col(name).bitwiseXOR(flips) for name in hashes)))
-
-    bands = [
-        F.xxhash64(F.lit(band), *(minimum() for _ in range(similarity.hashes_per_band)))
-        for band in range(similarity.bands)
-    ]
+    chars, value, slots = F.col("chars"), F.col("hash"), range(similarity.hashes_per_band)
+    starts = _shingle_starts(chars, similarity.shingle_chars)
+    passes = F.ceil(_HASHES_PER_SLOT * similarity.bands * len(slots) / F.size(starts))
+    slot = F.shiftrightunsigned(value, 48) % len(slots)
+    entry = F.shiftleft(slot, 48).bitwiseOR(F.shiftleft("pass", 28)).bitwiseOR(value.bitwiseAND((1 << 28) - 1))
+    # Flipping the slot's bits to zero puts its entries before all others.
+    minima = [F.min(F.col("entry").bitwiseXOR(number << 48)) for number in slots]
     return (
         lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
-        .withColumn("last", _last_offset(chars, width))
-        .withColumn("offset", F.explode(offsets))
-        .withColumns(hashes)
-        .groupBy("line_id")
-        .agg(F.count_if(offset == 0).alias("copies"), F.array(*bands).alias("buckets"))
+        .withColumn("pass", F.explode(F.sequence(F.lit(1), passes)))
+        .withColumn("start", F.explode(starts))
+        .withColumn("hash", F.xxhash64(F.substring(chars, "start", similarity.shingle_chars * _CHAR_BYTES), "pass"))
+        .withColumns({"band": F.shiftright(value, 28).bitwiseAND((1 << 20) - 1) % similarity.bands, "entry": entry})
+        .groupBy("line_id", "band")
+        .agg(F.xxhash64("band", *minima).alias("bucket"))
+        .drop("band")
     )
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The distinct pairs ``a``, ``b`` whose shingle sets reach the threshold."""
-    left, right = (_shingles(F.col(name), similarity.shingle_chars) for name in ("line_a", "line_b"))
+def _pair_with_pivots(members: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``line_id`` and the ``pivot`` of one of its buckets.
+
+    A pivot is the line that shares the most buckets with others, which in a family is usually the original.
+    """
+    members = store(members)
+    sizes = store(members.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0))
+    shared = store(members.join(broadcast_if_small(sizes), "bucket"))
+    pivots = (
+        shared.join(shared.groupBy("line_id").agg(F.sum("others").alias("company")), "line_id")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("company", "line_id"))["line_id"].alias("pivot"))
+    )
+    pairs = shared.join(pivots, "bucket").where(F.col("line_id") != F.col("pivot"))
+    return store(pairs.select("line_id", "pivot").distinct())
+
 
-    def jaccard(first: Column, second: Column) -> Column:
-        total = F.size(first) + F.size(second)
-        return let(F.size(F.array_intersect(first, second)), lambda common: common / (total - common))
+def _compare_with_pivots(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Add a line's ``size`` in shingles, and those that it has ``added`` to and ``dropped`` from the pivot's.
 
-    # Storing the pairs with their texts spreads the comparisons evenly, however many pairs one line is in.
-    paired = store(
-        pairs.distinct()
-        .join(texts.toDF("a", "line_a"), "a")
-        .join(texts.toDF("b", "line_b"), "b")
-        .repartition("a", "b")
+    ``retained`` holds the smallest of its other shingles, as many as it takes after the added ones to make a
+    prefix: a share of a line so large that two lines cannot be similar unless their prefixes meet.
+    """
+    involved = store(pairs.select(F.explode(F.array("line_id", "pivot")).alias("line_id")).distinct())
+    texts = store(lines.join(broadcast_if_small(involved), "line_id", "left_semi").distinct())
+    size = F.size("own")
+    prefix_length = (size - F.ceil((similarity.threshold - _ROUNDING) * size) + 1).cast("int")
+    lacking = F.greatest(prefix_length - F.size("added"), F.lit(0))
+    return store(
+        pairs.join(texts.toDF("pivot", "pivot_line"), "pivot")
+        .join(texts, "line_id")
+        .withColumns({"own": _shingle_set("line", similarity), "theirs": _shingle_set("pivot_line", similarity)})
+        .withColumns({"added": F.array_except("own", "theirs"), "dropped": F.array_except("theirs", "own")})
+        .withColumns({"size": size, "retained": F.slice(F.sort_array(F.array_except("own", "added")), 1, lacking)})
+        .select("line_id", "pivot", "size", "added", "dropped", "retained")
     )
-    measured = let(left, lambda first: let(right, lambda second: jaccard(first, second)))
-    return paired.where(measured >= similarity.threshold).select("a", "b")
 
 
-def _pairs_across_components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Pairs ``a``, ``b`` of lines with different roots, among them every such pair that is similar.
+def _pairs_across_components(compared: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of one ``pivot``'s lines with different roots, among them all that are similar.
 
-    This is prefix filtering. With each line's shingles ordered rarest first, the first shingle that two
-    similar lines share comes so early in both that enough are left to reach the threshold. Lines that
-    merely fill one template share only common shingles, and never meet.
+    A prefix has a line's added shingles, rarest first, and then the retained ones. The first shingle that two
+    similar lines share comes so early in both that enough are left to reach the threshold. Lines that merely
+    fill one template start with what only they added, and never meet.
     """
-    threshold = similarity.threshold - _ROUNDING
-    shingles = (
-        lines.select("line_id", "root", _shingles(F.col("line"), similarity.shingle_chars).alias("shingles"))
-        .withColumn("size", F.size("shingles"))
-        .select("line_id", "root", "size", F.explode_outer("shingles").alias("shingle"))
+    share = (threshold - _ROUNDING) / (1 + threshold)
+    line = ["line_id", "pivot", "root", "size"]
+    added = compared.select(*line, F.explode("added").alias("shingle"))
+    rarest_first = Window.partitionBy("line_id", "pivot").orderBy("count", "shingle")
+    ranked = added.join(added.groupBy("pivot", "shingle").count(), ["pivot", "shingle"]).select(
+        *line, "shingle", (F.row_number().over(rarest_first) - 1).alias("position")
     )
-    rarest_first = Window.partitionBy("line_id").orderBy("frequency", "shingle")
+    retained = compared.select(*line, F.size("added").alias("first"), F.posexplode("retained").alias("at", "shingle"))
     prefixes = store(
-        shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("frequency")), "shingle")
-        .withColumn("remaining", F.col("size") - F.row_number().over(rarest_first) + 1)
-        .where((F.col("frequency") > 1) & (F.col("remaining") >= threshold * F.col("size")))
-        # The smaller line of a similar pair must hold the shared shingle earlier still.
-        .withColumn("early", F.col("remaining") >= 2 * threshold / (1 + threshold) * F.col("size"))
+        ranked.union(retained.select(*line, "shingle", F.col("first") + F.col("at")))
+        .withColumn("remaining", F.col("size") - F.col("position"))
+        .where(F.col("remaining") >= (threshold - _ROUNDING) * F.col("size"))
+        # This holds for the smaller line of a similar pair.
+        .withColumn("early", F.col("remaining") >= 2 * share * F.col("size"))
     )
     # A pair across components has a line outside the shingle's largest one, so only those lines probe.
-    contested = (
-        prefixes.groupBy("shingle", "root")
-        .agg(F.count("*").alias("lines"), F.max("early").alias("early"))
-        .groupBy("shingle")
-        .agg(F.max(F.struct("lines", "root"))["root"].alias("largest"), F.max("early").alias("any_early"))
-        .where("any_early")
+    contested = store(
+        prefixes.groupBy("pivot", "shingle", "root")
+        .agg(F.count("*").alias("lines"), F.bool_or("early").alias("early"))
+        .groupBy("pivot", "shingle")
+        .agg(F.max_by("root", "lines").alias("largest"), (F.bool_or("early") & (F.count("*") > 1)).alias("contested"))
+        .where("contested")
     )
-    probes = prefixes.join(contested, "shingle").where(F.col("root") != F.col("largest")).alias("probe")
-    needed = threshold / (1 + threshold) * (F.col("probe.size") + F.col("other.size"))
+    entries = store(prefixes.join(broadcast_if_small(contested), ["pivot", "shingle"]))
+    needed = share * (F.col("probe.size") + F.col("other.size"))
+    ends = "probe.line_id", "other.line_id"
     return (
-        probes.join(prefixes.alias("other"), "shingle")
+        entries.where(F.col("root") != F.col("largest"))
+        .alias("probe")
+        .join(entries.alias("other"), ["pivot", "shingle"])
         .where((F.col("probe.root") != F.col("other.root")) & (F.least("probe.remaining", "other.remaining") >= needed))
-        .select(
-            F.least("probe.line_id", "other.line_id").alias("a"),
-            F.greatest("probe.line_id", "other.line_id").alias("b"),
-        )
+        .select("pivot", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .distinct()
     )
 
 
+def _verify(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose exact Jaccard similarity, known from how both differ from their pivot, is high enough."""
+    for end in "ab":
+        differences = F.struct("size", "added", "dropped").alias(f"of_{end}")
+        pairs = pairs.join(compared.select("pivot", F.col("line_id").alias(end), differences), ["pivot", end])
+    a, b = F.col("of_a"), F.col("of_b")
+    only_in_a = F.size(F.array_except(a.added, b.added)) + F.size(F.array_except(b.dropped, a.dropped))
+    return pairs.where((a["size"] - only_in_a) / (b["size"] + only_in_a) >= threshold).select("a", "b")
+
+
 def _rebuild(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Join each document's blank lines and its ``kept`` line numbers into its new text."""
     lines, numbers = F.col("lines"), F.coalesce("kept", F.array().cast("array<int>"))
@@ -235,19 +237,17 @@ def _is_blank(line: Column) -> Column:
     return ~line.rlike(f"[^{_WHITE_SPACE}]")
 
 
-def _shingles(line: Column, width: int) -> Column:
+def _shingle_set(line: str, similarity: LineSimilarity) -> Column:
     """The distinct hashes of a line's shingles."""
+    width = similarity.shingle_chars
 
     def cut(chars: Column) -> Column:
-        offsets = F.sequence(F.lit(0), _last_offset(chars, width))
-        return F.array_distinct(F.transform(offsets, lambda offset: _shingle(chars, offset, width)))
-
-    return let(F.encode(line, "UTF-32"), cut)
-
+        starts = _shingle_starts(chars, width)
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(chars, start, width * _CHAR_BYTES)))
 
-def _shingle(chars: Column, offset: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(chars, offset * _CHAR_BYTES + 1, width * _CHAR_BYTES))
+    return F.array_distinct(let(F.encode(line, "UTF-32"), cut))
 
 
-def _last_offset(chars: Column, width: int) -> Column:
-    return F.greatest((F.length(chars) / _CHAR_BYTES).cast("int") - width, F.lit(0))
+def _shingle_starts(chars: Column, width: int) -> Column:
+    """Where each shingle starts, counted in bytes from 1. A short line is one shingle."""
+    return F.sequence(F.lit(1), F.greatest(F.length(chars) - width * _CHAR_BYTES + 1, F.lit(1)), F.lit(_CHAR_BYTES))
