@@ -44,8 +44,8 @@ class PendingRows:
 class StagedFolder:
     """A folder that changes only by whole loads. ``depth`` is its number of partition levels.
 
-    Set ``kept_editions`` to delete a file that this object published, once it has been replaced and that many
-    loads, counting the one that replaced it, have kept it.
+    With ``kept_editions`` set, files that this object both published and replaced are deleted, except those
+    that its last ``kept_editions`` loads replaced.
     """
 
     def __init__(self, target: StoragePath, depth: int = 0) -> None:

@@ -100,6 +100,12 @@ class Table:
         folders = partition_folders(self._folder.target, len(self.partition_by))
         return [tuple(level.partition("=")[2] for level in folder.split("/")) for folder in folders]
 
+    def read_partitions(self, wanted: Iterable[tuple[str, ...]]) -> DataFrame:
+        """The rows of those of the ``wanted`` partitions that exist. No other partition's files are even listed."""
+        present = sorted(set(self.partitions()).intersection(wanted))
+        folders = [str(self._folder.target / self._partition_folder(values)) for values in present]
+        return self.spark.read.schema(self.schema).option("basePath", str(self._folder.target)).parquet(*folders)
+
     def has_load(self, load_id: str) -> bool:
         """Whether a load with this id was committed."""
         return self._folder.has_load(load_id)
@@ -154,11 +160,13 @@ class Table:
         def write(folder: StoragePath) -> None:
             writer.partitionBy(*self.partition_by).parquet(str(folder))
             for values in partitions:
-                levels = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
-                (folder / "/".join(levels)).make_folder()
+                (folder / self._partition_folder(values)).make_folder()
 
         self._folder.load(mode, write, load_id)
 
+    def _partition_folder(self, values: Sequence[Any]) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
+
     def _in_table_layout(self, frame: DataFrame) -> DataFrame:
         if self.schema is None:
             return frame

@@ -69,7 +69,7 @@ class HourlyZoneDemand(StreamJob):
             .agg(*trips_and_revenue())
             .withColumn("first_day", self.storage.partition_of("hour_start"))
         )
-        stored = self.table.read().where(F.col("first_day").isin(distinct_labels(arrived, "first_day")))
+        stored = self.table.read_partitions((day,) for day in distinct_labels(arrived, "first_day"))
         current = stored.unionByName(arrived).groupBy(*_ZONE_HOUR, "first_day").agg(*summed_trips_and_revenue())
         self.table.replace_partitions(current.hint("rebalance", "first_day"), load_id=load_id)
 
@@ -115,7 +115,7 @@ class ZoneBusySpells(StreamJob):
         reached = F.explode(F.sequence(self._unit_at("first_pickup", -gap), self._unit_at("last_pickup", gap)))
         around = {f"{level}-{unit >> level}" for unit in distinct_labels(arrived, reached) for level in _BLOCK_LEVELS}
         blocks = [(block,) for (block,) in self.table.partitions() if block in around]
-        stored = self.table.read().where(F.col("block").isin([block for (block,) in blocks])).drop("block")
+        stored = self.table.read_partitions(blocks).drop("block")
 
         first, last = self._unit_at("first_pickup"), self._unit_at("last_pickup")
         level = F.when(first == last, 0).otherwise(F.length(F.bin(first.bitwiseXOR(last))))

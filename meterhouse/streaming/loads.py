@@ -147,9 +147,9 @@ class TripDeduplication(StreamJob):
         """The stored trips that have to be compared with ``arrived``: every equal one, and few others."""
         partition = self.storage.partition_of()
         stored_partitions = {value for (value,) in self.table.partitions()}
-        days = arrived.select(calendar_date(), partition).distinct().collect()
+        days = arrived.select(calendar_date().cast("string"), partition).distinct().collect()
         revisited = {day: label for day, label in days if label in stored_partitions}
         same_day = F.col("pickup_date").isin([day for day in revisited if day]) | F.isnull("pickup_date")
-        stored = self.table.read().where(F.col("first_day").isin(*set(revisited.values())) & same_day)
+        stored = self.table.read_partitions((label,) for label in revisited.values()).where(same_day)
         late = arrived.where(partition.isin(*set(revisited.values())))
         return probably_among(stored.select(*TRIP_COLUMNS), late, F.xxhash64(*TRIP_COLUMNS))
