@@ -25,8 +25,8 @@ def test_fact_rows_are_built_from_pruned_partitions_without_a_shuffle(spark, war
     trips = filter_periods(warehouse.raw_trips.read(file_position=True), [Period(2015, 2)])
     upsert_dimensions(warehouse, trips)
     plan = plan_of(build_fact_rows(warehouse, trips))
-    # One join per dimension, and two that give each file its block of trip keys.
-    assert shuffles(plan) == 0 and plan.count("BroadcastHashJoin") == 6
+    # One join per dimension, and one that gives each file its block of trip keys.
+    assert shuffles(plan) == 0 and plan.count("BroadcastHashJoin") == 5
     assert "PartitionFilters: [isnotnull(source_year" in plan
 
 
