@@ -75,7 +75,9 @@ def read(texts: Sequence[str]) -> tuple[Reading, Reading]:
     listed, listed_types, needs_number = _lexicon()
     slots = (hashes % np.uint64(len(listed))).view(np.int64)
     found = np.flatnonzero(listed[slots] == hashes)
-    found = found[~needs_number[slots[found]] | (types[found - 1] == NUMBER)]
+    follows_number = np.append(False, types == NUMBER)
+    follows_number[bounds] = False
+    found = found[~needs_number[slots[found]] | follows_number[found]]
     types[found] = listed_types[slots[found]]
 
     # Slots of one type with a single blank or hyphen between them are one slot, as in "twenty-five".

@@ -23,6 +23,12 @@ def test_numbers_names_and_units_become_typed_slots():
     assert template.symbols[8:].tolist() == literal.symbols[10:].tolist()
 
 
+def test_a_texts_template_does_not_depend_on_the_text_before_it():
+    for first, second in [("about 5", "m is a letter"), ("ask Mary", "Ann is here")]:
+        together, alone = templates.read([first, second])[1], templates.read([second])[1]
+        assert together.symbols[together.bounds[1] :].tolist() == alone.symbols.tolist()
+
+
 def test_quoted_and_reparameterised_items_are_caught(spark):
     passage, short = prose("passage", 80), "name the largest living reptile"
     leaks = {
