@@ -36,7 +36,7 @@ def encode_texts(
 
     A null or empty text has no ids, and a special token's string is ordinary text. Of equal merges the
     leftmost goes first. Time is near-linear in a pre-token's length, however long it is. Every row is
-    returned, repeated ones too, and an added column replaces an input column of its name.
+    returned, repeated ones too, and none for an empty table. An added column replaces one of its name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -63,7 +63,7 @@ def find_contamination(
     ``rule.min_item_tokens`` tokens, null and empty ones included, is too unspecific to leak. Items with
     the same text are one, named by the smallest id. Null and empty documents are clean, as are all if
     the benchmark is empty. Every row is returned, repeated ones and null ids too, with its other columns
-    unless a result has their name.
+    unless a result has their name, and none for an empty table.
     """
     items = store(
         benchmark.groupBy(text_of(item_text_col).alias("text"))

@@ -97,7 +97,8 @@ def identify_languages(
     rejected if that is below ``min_margin``, but still gets its best language. Ties go to the first
     language by name, with score 0. A text that is null, empty or without a letter is ``und`` and rejected,
     as is every text if no language was learned; a single learned language always wins with score 1.
-    Every row is returned, repeated ones too, and an added column replaces an input column of its name.
+    A long text is judged on all its blocks. Every row is returned, repeated ones too, and none for an empty
+    table. An added column replaces one of its name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 

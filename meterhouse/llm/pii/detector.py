@@ -56,7 +56,8 @@ def fit_personal_data_model(
 
     The texts' candidates are labelled by whether they cover such a span, and at most ``max_candidates`` of
     them, chosen by hash, are used. Two thirds of the texts grow the trees. The others calibrate them, and
-    set each kind's threshold as low as ``precision`` allows.
+    set each kind's threshold as low as ``precision`` allows. Null texts and spans count as empty. A table
+    too small to learn from, such as an empty one, is refused.
     """
     examples = labelled.select(text_of(text_col).alias("text"), column(spans_col).alias("spans"))
     fields = "digest long, start int, kind string, label boolean, features array<double>"
@@ -84,7 +85,7 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel, *, text_col: s
     Redaction puts one ``[KIND]`` in place of each run of overlapping spans.
 
     A null text is empty and has no spans. Time is linear in a text's length. Every row is returned,
-    repeated ones too, and an added column replaces an input column of its name.
+    repeated ones too, and none for an empty table. An added column replaces one of its name.
     """
 
     def find(texts: list[str]) -> list[tuple]:

@@ -43,8 +43,9 @@ def remove_repeated_substrings(
     text or another. All occurrences go, overlapping ones too, and strings never cross texts. Spans are
     maximal byte ranges with exclusive ends. ``kept`` is binary, since a span may end inside a character.
 
-    A null text is empty, and a short one stays whole. Repeated rows are copies like any other, and ids may
-    be null or shared. Every row is returned, with its other columns unless a result has their name.
+    A null text is empty, a short one stays whole, and a long one is searched to its end. Repeated rows are
+    copies like any other, and ids may be null or shared. Every row is returned, with its other columns unless
+    a result has their name, and none for an empty table.
     """
     if not 1 <= min_bytes <= _SHARD_BYTES // 2:
         raise ConfigurationError(f"min_bytes must be from 1 to {_SHARD_BYTES // 2}")
