@@ -3,6 +3,10 @@
 Run it as ``spark-submit corpus_pipeline.py INPUT OUTPUT``, where the folder INPUT holds ``documents.parquet``
 and ``benchmark.parquet``. Every stage's result is written to the shared folder and read again, so that a
 lost executor costs part of one stage. All stages but the last return the columns that they were given.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. Where one of several
+equals stays, it is that with the smallest ``doc_id``, and null ids come last. Further columns pass through
+under any name, except that the last stage's results replace columns of their names.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Learn the languages from the documents that have a ``lang``, and drop those that are clearly in none.
 
     Texts that are null or have no letter go. A null ``lang`` does not, unless no document has one.
+    A tie between two languages is a rejection, and repeated rows share their fate.
     """
     identified = identify_languages(pack(docs, F.col("text")), fit_language_dictionaries(docs))
     return unpack(identified.where(~F.col("rejected")))
@@ -47,19 +52,25 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints link. All wordless texts are one group."""
+    """Keep one document of each group whose SimHash fingerprints link.
+
+    Repeated rows are in one group, and so are all null and wordless texts.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, as it is or re-parameterised. Null texts stay."""
+    """Drop the documents that hold a benchmark item, as it is or re-parameterised.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, Snapshot(spark, sf_dir).read("benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` and ``n_tokens`` in place of each text, and say whether the ids decode to it again.
 
-    A null text has no ids.
+    A null or empty text has no ids, and repeated rows are each encoded.
     """
     encoded = encode_texts(docs, Tokenizer.from_file(), round_trip=True)
     return encoded.withColumn("lossless", F.col("decoded") == text_of("text").cast("binary")).drop("text", "decoded")
