@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import struct
-from collections import defaultdict
+from collections.abc import Iterator
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,8 @@ from meterhouse.llm.tasks import annotate
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_CACHED_PRETOKENS = 400_000
+_BITS = [1 << bit for bit in range(256)]
+_CACHED_PRETOKENS = 690_000
 _LONGEST_CACHED_PRETOKEN = 40
 _UNKNOWN_ID = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -104,48 +105,38 @@ class Tokenizer:
 
 
 class RankQueue:
-    """Positions that wait to be merged, in one bucket per rank under a hierarchy of 64-bit bitmaps.
+    """Positions that wait to be merged, in one bucket per rank under a bitmap of two levels.
 
-    A bit of the lowest level says that a bucket is occupied, and a bit higher up that a word below it
-    is not zero. So the lowest occupied rank is one find-first-set per level away.
+    A bit in one of the 256-bit words says that a bucket is occupied, and a bit in the summary that a word is
+    not zero. So the lowest occupied rank is one find-first-set per level away.
     """
 
     def __init__(self, ranks: int) -> None:
-        self._buckets: defaultdict[int, list[int]] = defaultdict(list)
-        self._levels: list[list[int]] = []
-        while not self._levels or ranks > 1:
-            ranks = (ranks + 63) >> 6
-            self._levels.append([0] * ranks)
-
-    def __bool__(self) -> bool:
-        return self._levels[-1][0] != 0
+        self._buckets: list[list[int]] = [[] for _ in range(ranks)]
+        self._words = [0] * ((ranks >> 8) + 1)
+        self._summary = 0
 
     def push(self, rank: int, position: int) -> None:
         """Queue ``position`` under ``rank``."""
-        heapq.heappush(self._buckets[rank], position)
-        for words in self._levels:
-            before = words[rank >> 6]
-            words[rank >> 6] = before | 1 << (rank & 63)
-            if before:
-                break
-            rank >>= 6
-
-    def pop(self) -> tuple[int, int]:
-        """Take the lowest rank's leftmost position."""
-        rank = 0
-        for words in reversed(self._levels):
-            word = words[rank]
-            rank = (rank << 6) + (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            index = rank
-            for words in self._levels:
-                index >>= 6
-                words[index] &= words[index] - 1
-                if words[index]:
-                    break
-        return rank, position
+        heappush(self._buckets[rank], position)
+        self._words[rank >> 8] |= _BITS[rank & 255]
+        self._summary |= 1 << (rank >> 8)
+
+    def drain(self) -> Iterator[tuple[int, int]]:
+        """Take the lowest rank's leftmost position until none is left, counting those pushed meanwhile."""
+        buckets, words = self._buckets, self._words
+        while summary := self._summary:
+            word_bit = summary & -summary
+            index = word_bit.bit_length() - 1
+            word = words[index]
+            bucket_bit = word & -word
+            rank = (index << 8) + bucket_bit.bit_length() - 1
+            position = heappop(buckets[rank])
+            if not buckets[rank]:
+                words[index] = word ^ bucket_bit
+                if word == bucket_bit:
+                    self._summary = summary ^ word_bit
+            yield rank, position
 
 
 class _EncodedPretokens(dict):
@@ -162,7 +153,9 @@ class _EncodedPretokens(dict):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(pretoken) <= _LONGEST_CACHED_PRETOKEN:
             if len(self) >= _CACHED_PRETOKENS:
-                self.clear()
+                # Frequent pre-tokens were met early, so it is the latest that make room.
+                for _ in range(_CACHED_PRETOKENS // 4):
+                    self.popitem()
             self[pretoken] = packed
         return packed
 
@@ -170,7 +163,7 @@ class _EncodedPretokens(dict):
         """Merge neighbours in a linked list of parts, each known by the offset of its first byte."""
         ranks, queue, size = self._ranks, self._queue, len(content)
         following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        pair_rank: list[int | None] = [None] * size
+        pair_rank = [*(ranks.get(content[left : left + 2]) for left in range(size - 1)), None]
 
         def offer(left: int) -> None:
             right = following[left]
@@ -178,10 +171,10 @@ class _EncodedPretokens(dict):
             if rank is not None:
                 queue.push(rank, left)
 
-        for position in range(size - 1):
-            offer(position)
-        while queue:
-            rank, left = queue.pop()
+        for left, rank in enumerate(pair_rank):
+            if rank is not None:
+                queue.push(rank, left)
+        for rank, left in queue.drain():
             if pair_rank[left] != rank:
                 continue  # Stale: one of the two parts has been merged with another since.
             right = following[left]

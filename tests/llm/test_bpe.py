@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterhouse.errors import ConfigurationError
+from meterhouse.llm import bpe
 from meterhouse.llm.bpe import MULTILINGUAL_RANKS, SPLIT_PATTERN, RankQueue, Tokenizer, decode_tokens, encode_texts
 from tests.llm.support import assert_clashing_columns_survive, documents, plan_of, prose, with_clashing_columns
 
@@ -53,7 +54,13 @@ def test_the_queue_yields_by_rank_then_position():
     entries = [(chance.choice([0, 63, 64, 4096, 299_999, chance.randrange(300_000)]), -at) for at in range(500)]
     for entry in entries:
         queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries) and not queue
+    assert list(queue.drain()) == sorted(entries) and not list(queue.drain())
+
+
+def test_a_full_cache_changes_no_result(expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_PRETOKENS", 40)
+    text = prose(3, 200) * 3
+    assert ids_of(Tokenizer.from_file(), text) == expected_ids(text)
 
 
 def test_a_vocabulary_without_all_bytes_is_refused():
