@@ -6,10 +6,9 @@ A document is identified by its id and its text together, so ids may be null or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.scratch import materialize
@@ -51,18 +50,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each action inside when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
+def store(frame: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Write one step's result to the shared folder, where it outlives any executor.
 
-def store(frame: DataFrame) -> DataFrame:
-    """Write one step's result to the shared folder, where it outlives any executor, and free its shuffles."""
-    with releasing_shuffles(frame.sparkSession):
+    The step's shuffle files are freed when it ends, not at some later garbage collection. Any further
+    ``settings`` also hold for this step only.
+    """
+    session, settings = frame.sparkSession.conf, {_SHUFFLE_CLEANUP: "true", **(settings or {})}
+    before = {key: session.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            session.set(key, value)
         return materialize(frame)
+    finally:
+        for key, value in before.items():
+            session.set(key, value)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.errors import ConfigurationError
-from meterhouse.llm.frames import column, releasing_shuffles, store, text_of
+from meterhouse.llm.frames import column, store, text_of
 from meterhouse.llm.maxent import BRANCHES, HashedMaxent, WordClasses
 from meterhouse.llm.tasks import map_batches
 
@@ -131,8 +131,7 @@ def _mix(texts: DataFrame, words: pa.Array, start: HashedMaxent) -> HashedMaxent
     changes = map_batches(texts, lambda batches: _learn(batches, shared), _CHANGES, _TEXT_BYTES_AT_ONCE)
     for keys in (["senders", "block"], ["block"]):
         changes = map_batches(changes.repartition(*keys), _sum_blocks, _CHANGES)
-    with releasing_shuffles(texts.sparkSession):
-        blocks = changes.collect()
+    blocks = store(changes).collect()
     shared.destroy()
 
     sums = np.zeros((len(start.weights), BRANCHES + 1), np.float32)
