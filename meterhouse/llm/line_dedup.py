@@ -23,6 +23,8 @@ _CHAR_BYTES = 4
 # With this many hashes for each slot of a signature, under 2% of the slots stay empty.
 _HASHES_PER_SLOT = 4
 _ROUNDING = 1e-9
+# Every shingle looks up its group, and Spark's quick lookup table holds only 65,536 groups by default.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def deduplicate_lines(
             F.posexplode(F.split(text_of(text_col), "\n")).alias("number", "line"),
         )
         .where(~_is_blank(F.col("line")))
-        .withColumn("line", F.lower(F.btrim("line", F.lit(_WHITE_SPACE))))
+        .withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
         .withColumn("line_id", F.xxhash64("line"))
     )
     forest = _group_similar_lines(lines.select("line_id", "line"), similarity)
@@ -86,13 +88,14 @@ def _group_similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFr
     family of variants in linear time. Only where that leaves some outside the pivot's component are other
     pairs looked for, and an exact filter narrows those down.
     """
-    compared = _compare_with_pivots(_pair_with_pivots(_band_hashes(lines, similarity)), lines, similarity)
+    members = store(_band_hashes(lines, similarity), _MANY_GROUPS)
+    compared = _compare_with_pivots(_pair_with_pivots(members), lines, similarity)
     is_similar = (F.col("size") - F.size("added")) / (F.col("size") + F.size("dropped")) >= similarity.threshold
     forest = components.union(compared.where(is_similar).select("line_id", "pivot").toDF("a", "b"))
 
     rooted = components.find(compared, "line_id", forest, "root")
     divided = rooted.groupBy("pivot").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
-    unsettled = store(rooted.join(divided, "pivot", "left_semi"))
+    unsettled = store(rooted.join(broadcast_if_small(store(divided)), "pivot", "left_semi"))
     others = _pairs_across_components(unsettled, similarity.threshold)
     return components.union(_verify(others, unsettled, similarity.threshold), forest)
 
@@ -112,7 +115,7 @@ def _band_hashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # Flipping the slot's bits to zero puts its entries before all others.
     minima = [F.min(F.col("entry").bitwiseXOR(number << 48)) for number in slots]
     return (
-        lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
+        lines.select("line_id", F.encode(F.lower("line"), "UTF-32").alias("chars"))
         .withColumn("pass", F.explode(F.sequence(F.lit(1), passes)))
         .withColumn("start", F.explode(starts))
         .withColumn("hash", F.xxhash64(F.substring(chars, "start", similarity.shingle_chars * _CHAR_BYTES), "pass"))
@@ -128,7 +131,6 @@ def _pair_with_pivots(members: DataFrame) -> DataFrame:
 
     A pivot is the line that shares the most buckets with others, which in a family is usually the original.
     """
-    members = store(members)
     sizes = store(members.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0))
     shared = store(members.join(broadcast_if_small(sizes), "bucket"))
     pivots = (
@@ -183,21 +185,31 @@ def _pairs_across_components(compared: DataFrame, threshold: float) -> DataFrame
         # This holds for the smaller line of a similar pair.
         .withColumn("early", F.col("remaining") >= 2 * share * F.col("size"))
     )
+    holders = F.bit_xor(F.xxhash64("line_id"))
     # A pair across components has a line outside the shingle's largest one, so only those lines probe.
     contested = store(
         prefixes.groupBy("pivot", "shingle", "root")
-        .agg(F.count("*").alias("lines"), F.bool_or("early").alias("early"))
+        .agg(F.count("*").alias("lines"), F.bool_or("early").alias("early"), holders.alias("holders"))
         .groupBy("pivot", "shingle")
-        .agg(F.max_by("root", "lines").alias("largest"), (F.bool_or("early") & (F.count("*") > 1)).alias("contested"))
+        .agg(
+            F.max(F.struct("lines", "root"))["root"].alias("largest"),
+            F.bit_xor("holders").alias("holders"),
+            (F.bool_or("early") & (F.count("*") > 1)).alias("contested"),
+        )
         .where("contested")
     )
-    entries = store(prefixes.join(broadcast_if_small(contested), ["pivot", "shingle"]))
+    # The shingles of one edit are held by the same lines, and would each pair them again. The first will do.
+    entries = store(
+        prefixes.join(broadcast_if_small(contested), ["pivot", "shingle"])
+        .groupBy(*line, "holders", "largest")
+        .agg(F.max("remaining").alias("remaining"))
+    )
     needed = share * (F.col("probe.size") + F.col("other.size"))
     ends = "probe.line_id", "other.line_id"
     return (
         entries.where(F.col("root") != F.col("largest"))
         .alias("probe")
-        .join(entries.alias("other"), ["pivot", "shingle"])
+        .join(entries.alias("other"), ["pivot", "holders"])
         .where((F.col("probe.root") != F.col("other.root")) & (F.least("probe.remaining", "other.remaining") >= needed))
         .select("pivot", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
@@ -234,7 +246,7 @@ def _rebuild(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> Da
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(f"[^{_WHITE_SPACE}]")
+    return F.ltrim(line, F.lit(_WHITE_SPACE)) == ""
 
 
 def _shingle_set(line: str, similarity: LineSimilarity) -> Column:
@@ -245,7 +257,7 @@ def _shingle_set(line: str, similarity: LineSimilarity) -> Column:
         starts = _shingle_starts(chars, width)
         return F.transform(starts, lambda start: F.xxhash64(F.substring(chars, start, width * _CHAR_BYTES)))
 
-    return F.array_distinct(let(F.encode(line, "UTF-32"), cut))
+    return F.array_distinct(let(F.encode(F.lower(line), "UTF-32"), cut))
 
 
 def _shingle_starts(chars: Column, width: int) -> Column:
