@@ -22,7 +22,7 @@ _WHITE_SPACE = " \t\r\x0b\x0c"
 _CHAR_BYTES = 4
 # With this many hashes for each slot of a signature, under 2% of the slots stay empty.
 _HASHES_PER_SLOT = 4
-_ROUNDING = 1e-9
+_ROUNDING = 1e-6
 # Every shingle looks up its group, and Spark's quick lookup table holds only 65,536 groups by default.
 _MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
@@ -68,7 +68,9 @@ def deduplicate_lines(
         .withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
         .withColumn("line_id", F.xxhash64("line"))
     )
-    forest = _group_similar_lines(lines.select("line_id", "line"), similarity)
+    pairs = _pair_with_pivots(store(_band_hashes(lines, similarity), _MANY_GROUPS))
+    lines = _forget_unpaired_texts(lines, pairs)
+    forest = _unite(_compare_with_pivots(pairs, lines, similarity), similarity.threshold)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *DOCUMENT_KEY, "number")
     kept = store(
         components.find(lines.drop("line"), "line_id", forest, "root")
@@ -81,25 +83,6 @@ def deduplicate_lines(
     return _rebuild(docs, kept, id_col, text_col)
 
 
-def _group_similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The union-find forest over ``line_id`` in which any two similar lines that share a band are united.
-
-    A bucket's lines are never all paired. Each is compared with one of them, the pivot, which settles a
-    family of variants in linear time. Only where that leaves some outside the pivot's component are other
-    pairs looked for, and an exact filter narrows those down.
-    """
-    members = store(_band_hashes(lines, similarity), _MANY_GROUPS)
-    compared = _compare_with_pivots(_pair_with_pivots(members), lines, similarity)
-    is_similar = (F.col("size") - F.size("added")) / (F.col("size") + F.size("dropped")) >= similarity.threshold
-    forest = components.union(compared.where(is_similar).select("line_id", "pivot").toDF("a", "b"))
-
-    rooted = components.find(compared, "line_id", forest, "root")
-    divided = rooted.groupBy("pivot").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
-    unsettled = store(rooted.join(broadcast_if_small(store(divided)), "pivot", "left_semi"))
-    others = _pairs_across_components(unsettled, similarity.threshold)
-    return components.union(_verify(others, unsettled, similarity.threshold), forest)
-
-
 def _band_hashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """One row per distinct line and band of its MinHash signature: ``line_id`` and ``bucket``.
 
@@ -129,7 +112,8 @@ def _band_hashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _pair_with_pivots(members: DataFrame) -> DataFrame:
     """The distinct pairs of a ``line_id`` and the ``pivot`` of one of its buckets.
 
-    A pivot is the line that shares the most buckets with others, which in a family is usually the original.
+    A bucket's lines are never all paired. Its pivot is the line that shares the most buckets with others,
+    which in a family of variants is one of the least changed.
     """
     sizes = store(members.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0))
     shared = store(members.join(broadcast_if_small(sizes), "bucket"))
@@ -142,75 +126,93 @@ def _pair_with_pivots(members: DataFrame) -> DataFrame:
     return store(pairs.select("line_id", "pivot").distinct())
 
 
-def _compare_with_pivots(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Add a line's ``size`` in shingles, and those that it has ``added`` to and ``dropped`` from the pivot's.
+def _forget_unpaired_texts(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Store all lines, but with a null ``line`` unless it has to be compared."""
+    paired = store(pairs.select(F.explode(F.array("line_id", "pivot")).alias("paired")).distinct())
+    marked = lines.join(broadcast_if_small(paired), F.col("line_id") == F.col("paired"), "left")
+    return store(marked.withColumn("line", F.when(F.isnotnull("paired"), F.col("line"))).drop("paired"))
 
-    ``retained`` holds the smallest of its other shingles, as many as it takes after the added ones to make a
-    prefix: a share of a line so large that two lines cannot be similar unless their prefixes meet.
-    """
-    involved = store(pairs.select(F.explode(F.array("line_id", "pivot")).alias("line_id")).distinct())
-    texts = store(lines.join(broadcast_if_small(involved), "line_id", "left_semi").distinct())
-    size = F.size("own")
-    prefix_length = (size - F.ceil((similarity.threshold - _ROUNDING) * size) + 1).cast("int")
-    lacking = F.greatest(prefix_length - F.size("added"), F.lit(0))
+
+def _compare_with_pivots(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Add the ``pivot_size`` in shingles, and the shingles that the line has ``added`` and ``dropped``."""
+    texts = store(lines.where(F.isnotnull("line")).select("line_id", "line").distinct())
     return store(
         pairs.join(texts.toDF("pivot", "pivot_line"), "pivot")
         .join(texts, "line_id")
-        .withColumns({"own": _shingle_set("line", similarity), "theirs": _shingle_set("pivot_line", similarity)})
-        .withColumns({"added": F.array_except("own", "theirs"), "dropped": F.array_except("theirs", "own")})
-        .withColumns({"size": size, "retained": F.slice(F.sort_array(F.array_except("own", "added")), 1, lacking)})
-        .select("line_id", "pivot", "size", "added", "dropped", "retained")
+        .withColumns({"own": _shingles("line", similarity), "theirs": _shingles("pivot_line", similarity)})
+        .select(
+            "line_id",
+            "pivot",
+            F.size(F.array_distinct("theirs")).alias("pivot_size"),
+            F.array_except("own", "theirs").alias("added"),
+            F.array_except("theirs", "own").alias("dropped"),
+        )
     )
 
 
+def _unite(compared: DataFrame, threshold: float) -> DataFrame:
+    """The union-find forest over ``line_id`` in which any two similar lines that share a band are united.
+
+    Links to pivots settle most families in linear time. Only where they leave a pivot's lines in several
+    components are links between those lines looked for.
+    """
+    jaccard = (F.col("pivot_size") - F.size("dropped")) / (F.col("pivot_size") + F.size("added"))
+    forest = components.union(compared.where(jaccard >= threshold).select("line_id", "pivot").toDF("a", "b"))
+
+    rooted = components.find(compared, "line_id", forest, "root")
+    divided = store(rooted.groupBy("pivot").agg((F.min("root") < F.max("root")).alias("divided")).where("divided"))
+    unsettled = store(rooted.join(broadcast_if_small(divided), "pivot", "left_semi"))
+    return components.union(_verify(_pairs_across_components(unsettled, threshold), unsettled, threshold), forest)
+
+
 def _pairs_across_components(compared: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a``, ``b`` of one ``pivot``'s lines with different roots, among them all that are similar.
 
-    A prefix has a line's added shingles, rarest first, and then the retained ones. The first shingle that two
-    similar lines share comes so early in both that enough are left to reach the threshold. Lines that merely
-    fill one template start with what only they added, and never meet.
+    Two lines are similar exactly if they share as many differences from the pivot as their ``need`` adds up
+    to, and that sum is positive unless both are similar to the pivot. This is prefix filtering on those
+    differences: taken rarest first, the first shared one must leave enough ``remaining`` in both lines.
+    Lines that merely fill one template fail that, and never meet.
     """
-    share = (threshold - _ROUNDING) / (1 + threshold)
-    line = ["line_id", "pivot", "root", "size"]
-    added = compared.select(*line, F.explode("added").alias("shingle"))
-    rarest_first = Window.partitionBy("line_id", "pivot").orderBy("count", "shingle")
-    ranked = added.join(added.groupBy("pivot", "shingle").count(), ["pivot", "shingle"]).select(
-        *line, "shingle", (F.row_number().over(rarest_first) - 1).alias("position")
+    change = F.size("dropped") + threshold * F.size("added")
+    need = (change - (1 - threshold) * F.col("pivot_size") / 2) / (1 + threshold) - _ROUNDING
+    differences = compared.select(
+        "line_id", "pivot", "root", need.alias("need"), F.explode(F.concat("added", "dropped")).alias("shingle")
     )
-    retained = compared.select(*line, F.size("added").alias("first"), F.posexplode("retained").alias("at", "shingle"))
-    prefixes = store(
-        ranked.union(retained.select(*line, "shingle", F.col("first") + F.col("at")))
-        .withColumn("remaining", F.col("size") - F.col("position"))
-        .where(F.col("remaining") >= (threshold - _ROUNDING) * F.col("size"))
-        # This holds for the smaller line of a similar pair.
-        .withColumn("early", F.col("remaining") >= 2 * share * F.col("size"))
-    )
-    holders = F.bit_xor(F.xxhash64("line_id"))
-    # A pair across components has a line outside the shingle's largest one, so only those lines probe.
+    # The shingles of one edit are held by the same lines, and would each pair them again. So they count as one.
     contested = store(
-        prefixes.groupBy("pivot", "shingle", "root")
-        .agg(F.count("*").alias("lines"), F.bool_or("early").alias("early"), holders.alias("holders"))
-        .groupBy("pivot", "shingle")
+        differences.groupBy("pivot", "shingle")
         .agg(
-            F.max(F.struct("lines", "root"))["root"].alias("largest"),
-            F.bit_xor("holders").alias("holders"),
-            (F.bool_or("early") & (F.count("*") > 1)).alias("contested"),
+            F.bit_xor(F.xxhash64("pivot", "line_id")).alias("edit"),
+            F.count("*").alias("frequency"),
+            (F.min("root") < F.max("root")).alias("contested"),
         )
         .where("contested")
     )
-    # The shingles of one edit are held by the same lines, and would each pair them again. The first will do.
-    entries = store(
-        prefixes.join(broadcast_if_small(contested), ["pivot", "shingle"])
-        .groupBy(*line, "holders", "largest")
-        .agg(F.max("remaining").alias("remaining"))
+    commonest_first = Window.partitionBy("line_id", "pivot").orderBy(F.desc("frequency"), "edit")
+    edits = store(
+        differences.join(broadcast_if_small(contested), ["pivot", "shingle"])
+        .groupBy("line_id", "pivot", "root", "need", "edit", "frequency")
+        .agg(F.sum(F.count("*")).over(commonest_first).alias("remaining"))
+        .withColumn("previous", F.coalesce(F.lead("edit").over(commonest_first), "line_id"))
+    )
+    # The line with the smaller need of a similar pair has twice that remaining, and one of the two lies
+    # outside the edit's largest component. Only such lines look for partners.
+    promising = (
+        edits.groupBy("edit", "root")
+        .agg(F.count("*").alias("lines"), F.bool_or(F.col("remaining") >= 2 * F.col("need")).alias("promising"))
+        .groupBy("edit")
+        .agg(F.max(F.struct("lines", "root"))["root"].alias("largest"), F.bool_or("promising").alias("promising"))
+        .where("promising")
     )
-    needed = share * (F.col("probe.size") + F.col("other.size"))
+    probes = store(edits.join(promising, "edit").where(F.col("root") != F.col("largest")))
+    has_enough = F.least("probe.remaining", "other.remaining") >= F.col("probe.need") + F.col("other.need")
+    # Of two probes only one finds the other, and not again if they also share the previous edit.
+    is_partner = (F.col("other.root") == F.col("largest")) | (F.col("probe.root") < F.col("other.root"))
     ends = "probe.line_id", "other.line_id"
     return (
-        entries.where(F.col("root") != F.col("largest"))
-        .alias("probe")
-        .join(entries.alias("other"), ["pivot", "holders"])
-        .where((F.col("probe.root") != F.col("other.root")) & (F.least("probe.remaining", "other.remaining") >= needed))
+        probes.alias("probe")
+        .join(edits.alias("other"), ["pivot", "edit"])
+        .where(is_partner & has_enough & (F.col("probe.previous") != F.col("other.previous")))
         .select("pivot", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )
@@ -219,18 +221,21 @@ def _pairs_across_components(compared: DataFrame, threshold: float) -> DataFrame
 def _verify(pairs: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose exact Jaccard similarity, known from how both differ from their pivot, is high enough."""
     for end in "ab":
-        differences = F.struct("size", "added", "dropped").alias(f"of_{end}")
+        differences = F.struct("pivot_size", "added", "dropped").alias(f"of_{end}")
         pairs = pairs.join(compared.select("pivot", F.col("line_id").alias(end), differences), ["pivot", end])
     a, b = F.col("of_a"), F.col("of_b")
-    only_in_a = F.size(F.array_except(a.added, b.added)) + F.size(F.array_except(b.dropped, a.dropped))
-    return pairs.where((a["size"] - only_in_a) / (b["size"] + only_in_a) >= threshold).select("a", "b")
+    shared = F.size(F.array_intersect(a.added, b.added)) + F.size(F.array_intersect(a.dropped, b.dropped))
+    in_both = a.pivot_size - F.size(a.dropped) - F.size(b.dropped) + shared
+    in_either = a.pivot_size + F.size(a.added) + F.size(b.added) - shared
+    return pairs.where(in_both / in_either >= threshold).select("a", "b")
 
 
 def _rebuild(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Join each document's blank lines and its ``kept`` line numbers into its new text."""
     lines, numbers = F.col("lines"), F.coalesce("kept", F.array().cast("array<int>"))
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda number: _is_blank(lines[number]))
-    text = F.array_join(F.transform(F.sort_array(F.concat(numbers, "blank")), lambda number: lines[number]), "\n")
+    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
+    staying = F.sort_array(F.concat(numbers, "blank"))
+    text = F.array_join(let(lines, lambda bound: F.transform(staying, lambda number: bound[number])), "\n")
     filled = (F.size(lines) - F.size("blank")).cast("long")
     joined = (
         pack(docs, *document_key(id_col, text_col))
@@ -249,15 +254,15 @@ def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(_WHITE_SPACE)) == ""
 
 
-def _shingle_set(line: str, similarity: LineSimilarity) -> Column:
-    """The distinct hashes of a line's shingles."""
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
+    """The hash of each shingle of a line."""
     width = similarity.shingle_chars
 
     def cut(chars: Column) -> Column:
         starts = _shingle_starts(chars, width)
         return F.transform(starts, lambda start: F.xxhash64(F.substring(chars, start, width * _CHAR_BYTES)))
 
-    return F.array_distinct(let(F.encode(F.lower(line), "UTF-32"), cut))
+    return let(F.encode(F.lower(line), "UTF-32"), cut)
 
 
 def _shingle_starts(chars: Column, width: int) -> Column:

@@ -1,15 +1,17 @@
 import random
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.errors import ConfigurationError
-from meterhouse.llm import line_dedup
+from meterhouse.llm import frames, line_dedup
 from meterhouse.llm.line_dedup import LineSimilarity, deduplicate_lines
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
+    plan_of,
     prose,
     smallest_reachable,
     with_clashing_columns,
@@ -51,7 +53,7 @@ def test_each_component_of_similar_lines_keeps_its_first(spark):
 def test_the_prefix_filter_loses_no_pair_and_skips_a_shared_template(spark):
     template = prose("template", 12)
     lines = drifting_lines(9, 120) + [f"{template} {prose(seed, 4)}" for seed in range(300)]
-    roots = {at: min(at, 20) if at < 60 else at for at in range(len(lines))}
+    roots = smallest_reachable(range(len(lines)), [pair for pair in similar_pairs(lines) if pair[0] in (0, 120)])
     pairs = spark.createDataFrame([(at, 0 if at < 120 else 120) for at in roots], "line_id long, pivot long")
     texts = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     compared = line_dedup._compare_with_pivots(pairs, texts, LineSimilarity())
@@ -95,8 +97,12 @@ def test_odd_rows(spark):
     assert_clashing_columns_survive(found)
 
 
-def test_an_empty_table(spark):
-    assert deduplicate_lines(documents(spark, [])).collect() == []
+def test_an_empty_table_and_no_python_in_any_step(spark):
+    with mock.patch.object(frames, "materialize", wraps=frames.materialize) as stored:
+        result = deduplicate_lines(documents(spark, []))
+    plans = "".join(map(plan_of, [result, *(call.args[0] for call in stored.call_args_list)]))
+    assert result.collect() == [] and "HashAggregate" in plans
+    assert not any(name in plans for name in ("EvalPython", "InArrow", "InPandas"))
 
 
 def test_the_default_bands_have_a_high_recall():
