@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.errors import ConfigurationError
 from meterhouse.llm import frames, line_dedup
 from meterhouse.llm.line_dedup import LineSimilarity, deduplicate_lines
+from meterhouse.operators import joins
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
@@ -105,6 +106,19 @@ def test_an_empty_table_and_no_python_in_any_step(spark):
     assert not any(name in plans for name in ("EvalPython", "InArrow", "InPandas"))
 
 
+def test_without_broadcasts_only_the_numbers_of_the_kept_lines_stay_on_disk(spark, monkeypatch, stored_results):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    lines = drifting_lines(3, 30)
+    roots = smallest_reachable(range(len(lines)), similar_pairs(lines))
+    docs = frames.store(documents(spark, enumerate(lines)))
+    before = stored_results()
+
+    result = deduplicate_lines(docs)
+
+    assert before < stored_results() and len(stored_results() - before) == 1
+    assert {row.doc_id for row in result.collect() if row.text} == set(roots.values())
+
+
 def test_the_default_bands_have_a_high_recall():
     assert LineSimilarity().recall(0.8) > 0.99
     with pytest.raises(ConfigurationError):
