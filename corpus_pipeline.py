@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meterhouse import build_session
 from meterhouse.llm.bpe import Tokenizer, encode_texts
 from meterhouse.llm.decontamination import drop_contaminated
-from meterhouse.llm.frames import pack, store, text_of, unpack
+from meterhouse.llm.frames import pack, stored_step, text_of, unpack
 from meterhouse.llm.language_id import fit_language_dictionaries, identify_languages
 from meterhouse.llm.line_dedup import deduplicate_lines
 from meterhouse.llm.simhash import drop_near_duplicates
@@ -86,11 +86,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a snapshot folder."""
-    docs = Snapshot(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the ``documents`` of a snapshot folder. A stage's files go once the next has its result."""
+
+    @stored_step
+    def result_of(number: int) -> DataFrame:
+        _, stage = STAGES[number]
+        return stage(spark, result_of(number - 1) if number else Snapshot(spark, sf_dir).read("documents"), sf_dir)
+
+    return result_of(len(STAGES) - 1)
 
 
 if __name__ == "__main__":

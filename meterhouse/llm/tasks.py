@@ -40,9 +40,12 @@ def batch_function(spark: SparkSession, function: Callable[[list], list], fields
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
+    # Each piece's results leave at once. Those of a whole batch can be several times as large as the batch.
     @F.arrow_udf(schema)
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(function(piece.to_pylist()), arrow_type) for piece in pieces(values)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for piece in pieces(values):
+                yield pa.array(function(piece.to_pylist()), arrow_type)
 
     # Otherwise the optimiser copies the call into any filter on its result, and it runs twice.
     return apply.asNondeterministic()

@@ -57,6 +57,17 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     assert_clashing_columns_survive(encoded)
 
 
+def test_only_the_last_stage_stays_on_disk(spark, folder, stored_results):
+    rows = [(key, text(key % 3), "aa", "web", None) for key in range(5)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
+
+    result = run(spark, folder)
+
+    assert len(stored_results()) == 1
+    assert sorted(row.doc_id for row in result.collect()) == [0, 1, 2]
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 5
+
+
 def test_an_empty_corpus(spark, folder):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert run(spark, folder).collect() == []
