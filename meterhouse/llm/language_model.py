@@ -144,7 +144,7 @@ def _mix(texts: DataFrame, words: pa.Array, start: HashedMaxent) -> HashedMaxent
 
 def _learn(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[dict]:
     words, start = shared.value
-    local = replace(start, weights=start.weights.copy(), updates=start.updates.copy())
+    local = start.working_copy()
     for batch in batches:
         tokens, lengths = _tokenize(batch["text"])
         local.learn(_word_ids(tokens, words), lengths)
@@ -171,8 +171,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[dict]:
     """Scores in which each rare word still stands for its whole class, and those words."""
-    words, masses, maxent = shared.value
-    unigram = np.log10(masses / masses.sum())
+    words, masses, trained = shared.value
+    maxent, unigram = trained.working_copy(), np.log10(masses / masses.sum())
     for batch in batches:
         tokens, lengths = _tokenize(batch["text"])
         ids, starts = _word_ids(tokens, words), np.cumsum(lengths) - lengths

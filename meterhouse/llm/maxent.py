@@ -23,6 +23,7 @@ _TOKENS_PER_STEP = 2048
 # A row's step size is _RATE / (_PRIOR_UPDATES + its updates so far), as under a Gaussian prior.
 _RATE, _PRIOR_UPDATES = 4.0, 200.0
 _MAX_LOGIT = 20.0
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -79,28 +80,37 @@ class HashedMaxent:
         """A model that ignores the context."""
         return cls(classes, np.zeros((1 << table_bits, BRANCHES), np.float32), np.zeros(1 << table_bits))
 
+    def working_copy(self) -> HashedMaxent:
+        """A copy in which each row of weights fills one cache line, so that reading it does not fetch two."""
+        room = np.empty(self.weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+        weights[:] = self.weights
+        return HashedMaxent(self.classes, weights, self.updates.copy())
+
     def log10_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each token's log probability, where ``ids`` holds texts of these ``lengths`` one after another."""
         logs = []
-        for tokens, _, chosen, probabilities in self._steps(ids, lengths):
-            logs.append(np.bincount(tokens, np.log10(probabilities.ravel()[chosen])))
+        for tokens, _, chosen, odds, totals in self._steps(ids, lengths):
+            logs.append(np.bincount(tokens, np.log10(odds.take(chosen) / totals)))
         return np.concatenate(logs)
 
     def learn(self, ids: np.ndarray, lengths: np.ndarray) -> None:
         """Take gradient steps on the log-likelihood of these texts, touching only their features' rows."""
         # Adding complex numbers adds two weights at a time, which halves the scattered writes.
-        pairs = self.weights.view(np.complex64).ravel()
-        columns = np.arange(BRANCHES // 2)
-        for _, features, chosen, errors in self._steps(ids, lengths):
-            errors.ravel()[chosen] -= 1
+        columns = self.weights.view(np.complex64).T
+        for _, features, chosen, odds, totals in self._steps(ids, lengths):
+            odds /= totals[:, None]
+            odds.ravel()[chosen] -= 1
+            # Column by column, the rows' numbers are the only index needed.
+            errors = odds.view(np.complex64).T.copy().view(np.float32)
             for rows in features:
                 np.add.at(self.updates, rows, 1.0)
-                rates = (-_RATE / (_PRIOR_UPDATES + self.updates[rows])).astype(np.float32)
-                cells = (rows * len(columns))[:, None] + columns
-                np.add.at(pairs, cells.ravel(), (errors * rates[:, None]).view(np.complex64).ravel())
+                rates = (-_RATE / (_PRIOR_UPDATES + self.updates.take(rows))).astype(np.float32).repeat(2)
+                for column, error in zip(columns, errors):
+                    np.add.at(column, rows, (error * rates).view(np.complex64))
 
     def _steps(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Per slice of the tokens, each choice's token, feature rows, place of the branch taken and softmax."""
+        """Per slice of the tokens, each choice's token, feature rows, place of the branch taken, odds and their sum."""
         shift = np.uint64(65 - len(self.weights).bit_length())
         earlier_tokens = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         for first in range(0, len(ids), _TOKENS_PER_STEP):
@@ -110,10 +120,14 @@ class HashedMaxent:
                 ((context[tokens] + classes.view(np.uint64)) * np.uint64(BASE) >> shift).view(np.int64)
                 for context in _context_hashes(ids, places, earlier_tokens[places])
             ]
-            logits = sum(self.weights.take(rows, axis=0) for rows in features).clip(-_MAX_LOGIT, _MAX_LOGIT)
-            odds = np.exp(logits + self.classes.biases.take(classes, axis=0))
-            odds /= (odds @ np.ones(BRANCHES, np.float32))[:, None]
-            yield tokens, features, np.arange(len(tokens)) * BRANCHES + branches, odds
+            logits = self.weights.take(features[0], axis=0)
+            for rows in features[1:]:
+                logits += self.weights.take(rows, axis=0)
+            logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+            logits += self.classes.biases.take(classes, axis=0)
+            odds = np.exp(logits, out=logits)
+            chosen = np.arange(len(tokens)) * BRANCHES + branches
+            yield tokens, features, chosen, odds, odds @ np.ones(BRANCHES, np.float32)
 
 
 def _context_hashes(ids: np.ndarray, places: np.ndarray, earlier_tokens: np.ndarray) -> Iterator[np.ndarray]:

@@ -28,6 +28,21 @@ def unigram_scorer(training_texts):
     return score, counts.total()
 
 
+def test_a_working_copy_is_aligned_and_learns_like_its_original_without_changing_it():
+    original = HashedMaxent.untrained(WordClasses.from_masses(np.arange(1, 301)), 14)
+    ids, lengths = np.tile(np.arange(300), 20), np.full(20, 300)
+    untrained = original.log10_probabilities(ids, lengths).sum()
+
+    copy = original.working_copy()
+    copy.learn(ids, lengths)
+
+    assert copy.weights.ctypes.data % 64 == 0
+    assert not original.weights.any() and not original.updates.any()
+    assert copy.log10_probabilities(ids, lengths).sum() > untrained
+    original.learn(ids, lengths)
+    assert np.array_equal(copy.weights, original.weights)
+
+
 @pytest.mark.parametrize("words", [1, 2, 16, 17, 300])
 def test_probabilities_sum_to_one_in_any_context(words):
     chance = np.random.default_rng(words)
