@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -20,6 +21,7 @@ BRANCHES = 16
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _TOKENS_PER_STEP = 2048
+_TOKENS_HASHED_AT_ONCE = 8 * _TOKENS_PER_STEP
 # A row's step size is _RATE / (_PRIOR_UPDATES + its updates so far), as under a Gaussian prior.
 _RATE, _PRIOR_UPDATES = 4.0, 200.0
 _MAX_LOGIT = 20.0
@@ -58,13 +60,23 @@ class WordClasses:
 
     def choices(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every choice on the way to each word: the word's index in ``ids``, the class and the branch taken."""
-        tokens, members, levels = np.arange(len(ids)), ids, []
-        while len(tokens):
-            classes = self.parents[members]
-            levels.append((tokens, classes, self.branches[members]))
-            nested = np.flatnonzero(classes < len(self.biases) - 1)
-            tokens, members = tokens[nested], classes[nested] + self.words
-        return tuple(map(np.concatenate, zip(*levels)))
+        levels = self._paths.take(ids, axis=0).T.ravel()
+        made = np.flatnonzero(levels >= 0)
+        choices = levels.take(made).astype(np.int64)
+        classes = choices // BRANCHES
+        return made - made // len(ids) * len(ids), classes, choices - classes * BRANCHES
+
+    @cached_property
+    def _paths(self) -> np.ndarray:
+        """Per word, its choices as ``class * BRANCHES + branch`` from the innermost outwards, filled up with -1."""
+        choices = (self.parents * BRANCHES + self.branches).astype(np.int32)
+        enclosing = self.parents + self.words
+        choices[-1], enclosing[-1] = -1, len(choices) - 1
+        members, levels = np.arange(self.words), []
+        while (level := choices.take(members)).max() >= 0:
+            levels.append(level)
+            members = enclosing.take(members)
+        return np.column_stack(levels)
 
 
 @dataclass(frozen=True)
@@ -85,56 +97,77 @@ class HashedMaxent:
         room = np.empty(self.weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
         weights = np.ndarray(self.weights.shape, np.float32, room, -room.ctypes.data % _CACHE_LINE_BYTES)
         weights[:] = self.weights
-        return HashedMaxent(self.classes, weights, self.updates.copy())
+        # A plain copy would keep an unpickled array's own dtype object, with which np.add.at skips its fast loop.
+        return HashedMaxent(self.classes, weights, self.updates.astype(np.float64))
 
     def log10_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each token's log probability, where ``ids`` holds texts of these ``lengths`` one after another."""
         logs = []
-        for tokens, _, chosen, odds, totals in self._steps(ids, lengths):
+        for tokens, _, branches, odds, totals in self._steps(ids, lengths):
+            chosen = np.arange(len(tokens)) * BRANCHES + branches
             logs.append(np.bincount(tokens, np.log10(odds.take(chosen) / totals)))
         return np.concatenate(logs)
 
     def learn(self, ids: np.ndarray, lengths: np.ndarray) -> None:
         """Take gradient steps on the log-likelihood of these texts, touching only their features' rows."""
         # Adding complex numbers adds two weights at a time, which halves the scattered writes.
-        columns = self.weights.view(np.complex64).T
-        for _, features, chosen, odds, totals in self._steps(ids, lengths):
-            odds /= totals[:, None]
-            odds.ravel()[chosen] -= 1
+        columns = list(self.weights.view(np.complex64).T)
+        for _, features, branches, odds, totals in self._steps(ids, lengths):
             # Column by column, the rows' numbers are the only index needed.
             errors = odds.view(np.complex64).T.copy().view(np.float32)
+            errors /= _twice(totals)
+            chosen_pairs = (branches >> 1) * len(odds) + np.arange(len(odds))
+            errors.ravel()[2 * chosen_pairs + (branches & 1)] -= 1
             for rows in features:
                 np.add.at(self.updates, rows, 1.0)
-                rates = (-_RATE / (_PRIOR_UPDATES + self.updates.take(rows))).astype(np.float32).repeat(2)
+                rates = _twice(-_RATE / (_PRIOR_UPDATES + self.updates.take(rows)))
                 for column, error in zip(columns, errors):
                     np.add.at(column, rows, (error * rates).view(np.complex64))
 
     def _steps(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Per slice of the tokens, each choice's token, feature rows, place of the branch taken, odds and their sum."""
+        """Per slice of the tokens, each choice's token, feature rows, branch taken, odds and their sum."""
         shift = np.uint64(65 - len(self.weights).bit_length())
-        earlier_tokens = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        for first in range(0, len(ids), _TOKENS_PER_STEP):
-            places = np.arange(first, min(first + _TOKENS_PER_STEP, len(ids)))
-            tokens, classes, branches = self.classes.choices(ids[places])
-            features = [
-                ((context[tokens] + classes.view(np.uint64)) * np.uint64(BASE) >> shift).view(np.int64)
-                for context in _context_hashes(ids, places, earlier_tokens[places])
-            ]
+        for words, contexts in _slices(ids, lengths):
+            tokens, classes, branches = self.classes.choices(words)
+            hashes = contexts.take(tokens, axis=1)
+            hashes += classes.view(np.uint64)
+            hashes *= np.uint64(BASE)
+            hashes >>= shift
+            features = hashes.view(np.int64)
             logits = self.weights.take(features[0], axis=0)
             for rows in features[1:]:
                 logits += self.weights.take(rows, axis=0)
             logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
             logits += self.classes.biases.take(classes, axis=0)
             odds = np.exp(logits, out=logits)
-            chosen = np.arange(len(tokens)) * BRANCHES + branches
-            yield tokens, features, chosen, odds, odds @ np.ones(BRANCHES, np.float32)
+            yield tokens, features, branches, odds, odds @ np.ones(BRANCHES, np.float32)
+
+
+def _twice(values: np.ndarray) -> np.ndarray:
+    """Each value twice in a row, in 32 bits. This is faster than ``repeat``."""
+    return (values.astype(np.float32) * np.complex64(1 + 1j)).view(np.float32)
+
+
+def _slices(ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words of each step, and their context hashes."""
+    earlier_tokens = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    for first in range(0, len(ids), _TOKENS_HASHED_AT_ONCE):
+        last = min(first + _TOKENS_HASHED_AT_ONCE, len(ids))
+        words, contexts = ids[first:last], _context_hashes(ids, np.arange(first, last), earlier_tokens[first:last])
+        for step in range(0, len(words), _TOKENS_PER_STEP):
+            yield words[step : step + _TOKENS_PER_STEP], contexts[:, step : step + _TOKENS_PER_STEP]
 
 
-def _context_hashes(ids: np.ndarray, places: np.ndarray, earlier_tokens: np.ndarray) -> Iterator[np.ndarray]:
+def _context_hashes(ids: np.ndarray, places: np.ndarray, earlier_tokens: np.ndarray) -> np.ndarray:
     """For each feature, a hash of its words before each place. Before a text's start the word is -1."""
+    words = {
+        distance: np.where(earlier_tokens >= distance, ids.take(places - distance, mode="clip"), -1).astype(np.uint64)
+        for distance in set().union(*FEATURES)
+    }
+    contexts = np.empty((len(FEATURES), len(places)), np.uint64)
     for feature, distances in enumerate(FEATURES, 1):
-        hashes = np.full(len(places), feature << 32, np.uint64)
+        hashes = np.uint64(feature << 32)
         for distance in distances:
-            words = np.where(earlier_tokens >= distance, ids[np.maximum(places - distance, 0)], -1)
-            hashes = scramble(hashes + words.astype(np.uint64))
-        yield hashes
+            hashes = scramble(hashes + words[distance])
+        contexts[feature - 1] = hashes
+    return contexts

@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import re
 import zlib
@@ -43,6 +44,29 @@ def test_a_working_copy_is_aligned_and_learns_like_its_original_without_changing
     assert np.array_equal(copy.weights, original.weights)
 
 
+def test_a_model_sent_to_a_task_gets_the_dtypes_that_numpy_scatters_into_quickly():
+    sent = HashedMaxent.untrained(WordClasses.from_masses(np.arange(1, 301)), 10)
+    sent.learn(np.arange(300), np.array([300]))
+
+    received = pickle.loads(pickle.dumps(sent)).working_copy()
+
+    # np.add.at asks for these very objects. With merely equal ones it is many times slower.
+    assert received.updates.dtype is np.dtype(np.float64)
+    assert received.weights.dtype is np.dtype(np.float32)
+    assert np.array_equal(received.updates, sent.updates) and np.array_equal(received.weights, sent.weights)
+
+
+def test_a_text_scores_alike_wherever_it_lies_in_a_long_batch():
+    model = HashedMaxent.untrained(WordClasses.from_masses(np.arange(1, 301) ** 3), 12)
+    text, copies = np.random.default_rng(0).integers(300, size=101), 400
+    ids, lengths = np.tile(text, copies), np.full(copies, len(text))
+    model.learn(ids, lengths)
+
+    alone = model.log10_probabilities(text, lengths[:1])
+
+    assert np.allclose(model.log10_probabilities(ids, lengths), np.tile(alone, copies), rtol=0, atol=1e-6)
+
+
 @pytest.mark.parametrize("words", [1, 2, 16, 17, 300])
 def test_probabilities_sum_to_one_in_any_context(words):
     chance = np.random.default_rng(words)
